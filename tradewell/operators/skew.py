@@ -1,0 +1,49 @@
+"""Hot-key detection and skew-safe joins.
+
+A single key (a placeholder waybill, an unpacked-parcel sentinel) may hold a large
+share of all rows.  Operators that would send every row of a key to one task first
+find the hot keys with a partially aggregated count, then route those rows through a
+path that spreads them over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+HOT_KEY_CONF = "spark.tradewell.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 10_000
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """Rows per key above which a key is treated as hot (session setting)."""
+    return int(spark.conf.get(HOT_KEY_CONF, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(df: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+    """Keys with more than ``threshold`` rows.
+
+    The result has at most ``rows / threshold`` rows, which is the bound that makes
+    broadcasting it safe.
+    """
+    return (df.groupBy(*keys).count().where(F.col("count") > threshold).drop("count"))
+
+
+def split_hot(df: DataFrame, hot: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of hot keys and the rest (NULL keys fall in the rest)."""
+    hot_b = F.broadcast(hot)
+    return df.join(hot_b, keys, "left_semi"), df.join(hot_b, keys, "left_anti")
+
+
+def join_hot_aware(big: DataFrame, small_unique: DataFrame, keys: list[str], hot: DataFrame,
+                   how: str = "inner") -> DataFrame:
+    """Join a large side to a side with one row per key, spreading hot keys.
+
+    Hot-key rows of the large side join a broadcast of the matching small-side rows
+    (at most one per hot key); the remaining rows use a regular shuffle join.
+    """
+    big_hot, big_rest = split_hot(big, hot, keys)
+    small_hot = small_unique.join(F.broadcast(hot), keys, "left_semi")
+    joined_hot = big_hot.join(F.broadcast(small_hot), keys, how)
+    joined_rest = big_rest.join(small_unique, keys, how)
+    return joined_hot.unionByName(joined_rest)
