@@ -3,7 +3,7 @@
 Ordinary keys use one window (one shuffle, one sort).  Hot keys - keys with more rows
 than one task should sort - are range-partitioned over the full ordering so their rows
 spread over many tasks; each task numbers its slice, and per-slice offsets (a table of
-at most ``slices`` rows per hot key) turn local numbers into the key's sequence.
+at most ``slices + len(hot)`` rows) turn local numbers into the key's sequence.
 Neighbours of hot-key rows come from an equi-join on ``(key, seq +- 1)``, which has no
 hot key.  The ordering must be total within a key so numbering is deterministic and
 retried tasks reproduce it.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewell.operators.skew import hot_keys, split_hot
+from tradewell.operators.skew import split_hot
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -36,37 +36,34 @@ def _number_hot(df: DataFrame, key: str, order: list[Column], seq: str, slices:
 
 
 def number_per_key(df: DataFrame, key: str, order: list[Column], seq: str = "seq",
-                   hot_threshold: int | None = None, slices: int = 64) -> DataFrame:
-    """Add ``seq`` = 1..n per ``key`` under ``order`` (which must be total per key)."""
+                   hot: list | None = None, slices: int = 64) -> DataFrame:
+    """Add ``seq`` = 1..n per ``key`` under ``order`` (which must be total per key).
+
+    ``hot`` lists keys too large for one task; they take the range-partitioned path.
+    """
     w = Window.partitionBy(key).orderBy(*order)
-    if hot_threshold is None:
+    if not hot:
         return df.withColumn(seq, F.row_number().over(w).cast("long"))
-    hot = hot_keys(df, [key], hot_threshold)
-    hot_rows, rest = split_hot(df, hot, [key])
+    hot_rows, rest = split_hot(df, key, hot)
     numbered_rest = rest.withColumn(seq, F.row_number().over(w).cast("long"))
     return numbered_rest.unionByName(_number_hot(hot_rows, key, order, seq, slices))
 
 
-def with_neighbours(df: DataFrame, key: str, seq: str, cols: list[str],
-                    hot_threshold: int | None = None) -> DataFrame:
+def with_neighbours(df: DataFrame, key: str, seq: str, cols: list[str], hot: list | None = None) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` from rows ``seq - 1`` and ``seq + 1`` of the key."""
     def by_window(frame: DataFrame) -> DataFrame:
         w = Window.partitionBy(key).orderBy(seq)
-        out = frame
+        extra = []
         for c in cols:
-            out = (out.withColumn(f"prev_{c}", F.lag(c).over(w))
-                   .withColumn(f"next_{c}", F.lead(c).over(w)))
-        return out
+            extra += [F.lag(c).over(w).alias(f"prev_{c}"), F.lead(c).over(w).alias(f"next_{c}")]
+        return frame.select("*", *extra)
 
-    if hot_threshold is None:
+    if not hot:
         return by_window(df)
-    hot = hot_keys(df, [key], hot_threshold)
-    hot_rows, rest = split_hot(df, hot, [key])
+    hot_rows, rest = split_hot(df, key, hot)
     side = hot_rows.select(key, seq, *cols)
-    prev = side.select(F.col(key), (F.col(seq) + 1).alias(seq),
-                       *[F.col(c).alias(f"prev_{c}") for c in cols])
-    nxt = side.select(F.col(key), (F.col(seq) - 1).alias(seq),
-                      *[F.col(c).alias(f"next_{c}") for c in cols])
+    prev = side.select(F.col(key), (F.col(seq) + 1).alias(seq), *[F.col(c).alias(f"prev_{c}") for c in cols])
+    nxt = side.select(F.col(key), (F.col(seq) - 1).alias(seq), *[F.col(c).alias(f"next_{c}") for c in cols])
     joined = hot_rows.join(prev, [key, seq], "left").join(nxt, [key, seq], "left")
     ordered = [*hot_rows.columns] + [x for c in cols for x in (f"prev_{c}", f"next_{c}")]
     return by_window(rest).unionByName(joined.select(*ordered))

@@ -4,15 +4,21 @@ A single key (a placeholder waybill, an unpacked-parcel sentinel) may hold a lar
 share of all rows.  Operators that would send every row of a key to one task first
 find the hot keys with a partially aggregated count, then route those rows through a
 path that spreads them over many tasks.
+
+The hot-key set is collected to the driver as a literal list.  Its size is bounded by
+``rows / threshold`` and additionally capped at ``MAX_HOT_KEYS``; beyond the cap the
+remaining keys simply take the ordinary path (Spark's adaptive skew handling still
+applies to joins there).  When no key is hot, the hot path adds no work at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_CONF = "spark.tradewell.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -20,30 +26,36 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(df: DataFrame, keys: list[str], threshold: int) -> DataFrame:
-    """Keys with more than ``threshold`` rows.
+def hot_key_values(df: DataFrame, key: str, threshold: int) -> list:
+    """The (at most ``MAX_HOT_KEYS``) non-NULL keys with more than ``threshold`` rows,
+    largest first."""
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
+              .where(F.col("count") > threshold).orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS))
+    return [r[key] for r in counts.collect()]
 
-    The result has at most ``rows / threshold`` rows, which is the bound that makes
-    broadcasting it safe.
-    """
-    return (df.groupBy(*keys).count().where(F.col("count") > threshold).drop("count"))
+
+def is_hot(key: str, hot: list) -> Column:
+    return F.col(key).isin(hot) if hot else F.lit(False)
 
 
-def split_hot(df: DataFrame, hot: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def split_hot(df: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
     """Rows of hot keys and the rest (NULL keys fall in the rest)."""
-    hot_b = F.broadcast(hot)
-    return df.join(hot_b, keys, "left_semi"), df.join(hot_b, keys, "left_anti")
+    flag = F.coalesce(is_hot(key, hot), F.lit(False))
+    return df.where(flag), df.where(~flag)
 
 
-def join_hot_aware(big: DataFrame, small_unique: DataFrame, keys: list[str], hot: DataFrame,
+def join_hot_aware(big: DataFrame, small_unique: DataFrame, key: str, hot: list,
                    how: str = "inner") -> DataFrame:
     """Join a large side to a side with one row per key, spreading hot keys.
 
     Hot-key rows of the large side join a broadcast of the matching small-side rows
-    (at most one per hot key); the remaining rows use a regular shuffle join.
+    (at most one per hot key, so at most ``len(hot)`` rows); the remaining rows use a
+    regular join.
     """
-    big_hot, big_rest = split_hot(big, hot, keys)
-    small_hot = small_unique.join(F.broadcast(hot), keys, "left_semi")
-    joined_hot = big_hot.join(F.broadcast(small_hot), keys, how)
-    joined_rest = big_rest.join(small_unique, keys, how)
+    if not hot:
+        return big.join(small_unique, key, how)
+    big_hot, big_rest = split_hot(big, key, hot)
+    small_hot = small_unique.where(is_hot(key, hot))
+    joined_hot = big_hot.join(F.broadcast(small_hot), key, how)
+    joined_rest = big_rest.join(small_unique, key, how)
     return joined_hot.unionByName(joined_rest)
