@@ -10,7 +10,6 @@ from tradewell.functions.keys import valid_key
 from tradewell.functions.numbers import MONEY, WORK, money, zero_if_null
 from tradewell.functions.text import first_han_run
 from tradewell.operators.allocation import RATE, allocate_exact, allocate_physical, allocate_rounded, share
-from tradewell.operators.joins import enrich
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.orders import current_order_lines_from, order_snapshot_from
 from tradewell.plans.parcels import FEES, newest_parcels
@@ -92,11 +91,17 @@ def gmv_per_line_from(src: Sources, bizdate: str) -> DataFrame:
         F.col("id").alias("_ds_id"), F.col("del_flag").alias("ds_del_flag"), F.col("status").alias("ds_status"))
     parcels = newest_parcels(src.parcel).select(F.col("pkg_no").alias("_pkg"), "pay_status", "bag_status")
 
-    df = lines.join(alloc, "item_no", "left")
-    df = enrich(df, orders, F.col("order_no"), "_order_no")
-    df = enrich(df, ds_lines, F.col("plugin_line_id"), "_ds_id")
-    df = enrich(df, parcels, F.when(valid_key(F.col("package_no"), ("-99",)), F.col("package_no")), "_pkg")
-    df = df.join(returned_lines(src.ord_op, bizdate), F.col("item_no") == F.col("_ret_item"), "left")
+    # Each lookup with a often-NULL or sentinel key is resolved on a narrow (item_no, key)
+    # frame that drops unusable keys before its shuffle, then joined back on item_no,
+    # which is unique and never NULL.
+    ds_flags = (lines.where(F.col("plugin_line_id").isNotNull()).select("item_no", "plugin_line_id")
+                .join(ds_lines, F.col("plugin_line_id") == F.col("_ds_id")).select("item_no", "ds_del_flag", "ds_status"))
+    pkg_flags = (lines.where(valid_key(F.col("package_no"), ("-99",))).select("item_no", "package_no")
+                 .join(parcels, F.col("package_no") == F.col("_pkg")).select("item_no", "pay_status", "bag_status"))
+    df = (lines.join(alloc, "item_no", "left")
+          .join(orders, F.col("order_no") == F.col("_order_no"), "left").drop("_order_no")
+          .join(ds_flags, "item_no", "left").join(pkg_flags, "item_no", "left")
+          .join(returned_lines(src.ord_op, bizdate), F.col("item_no") == F.col("_ret_item"), "left"))
 
     tests = [
         (F.col("ds_del_flag") == 1) | F.col("ds_status").isin(*codes.ABNORMAL_DS_STATUS),
