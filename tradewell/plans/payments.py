@@ -11,7 +11,9 @@ from tradewell.operators.joins import flag_exists
 from tradewell.plans.publish import publish_day
 from tradewell.sources.tables import day_start, max_value, read_current
 
-PAY_TIME = F.coalesce(F.col("trade_time"), F.col("notify_time"), F.col("update_time"), F.col("create_time"))
+def pay_time():
+    """First non-NULL of trade, notify, update and create time."""
+    return F.coalesce(F.col("trade_time"), F.col("notify_time"), F.col("update_time"), F.col("create_time"))
 
 
 def succeeded(pay_txn: DataFrame, record_type: int) -> DataFrame:
@@ -21,7 +23,7 @@ def succeeded(pay_txn: DataFrame, record_type: int) -> DataFrame:
 
 def payment_records_from(pay_txn: DataFrame, bizdate: str) -> DataFrame:
     """Successful order payments whose payment time falls on ``bizdate``, classified by source."""
-    pays = succeeded(pay_txn, 1).withColumn("pay_time", PAY_TIME).where(
+    pays = succeeded(pay_txn, 1).withColumn("pay_time", pay_time()).where(
         (F.col("pay_time") >= day_start(bizdate)) & (F.col("pay_time") < day_start(bizdate, 1)))
     topups = succeeded(pay_txn, 3).where(F.col("trade_no").isNotNull())
     pays = flag_exists(pays, topups, F.col("trade_no"), "trade_no", "is_rechg_pay")
@@ -38,7 +40,7 @@ def payment_records_from(pay_txn: DataFrame, bizdate: str) -> DataFrame:
 
 def latest_payment_day(pay_txn: DataFrame) -> str:
     """Day of the newest successful order payment: the default business date."""
-    return max_value(succeeded(pay_txn, 1).select(day_text(PAY_TIME).alias("d")), "d")
+    return max_value(succeeded(pay_txn, 1).select(day_text(pay_time()).alias("d")), "d")
 
 
 def build_payment_records(spark: SparkSession, src_dir: str, bizdate: str | None = None,

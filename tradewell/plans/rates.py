@@ -67,8 +67,12 @@ def attach_rate(df: DataFrame, ccy: Column, rates: DataFrame) -> DataFrame:
 
 
 def to_cny(amount: Column, rate: Column) -> Column:
-    """``round(amount * rate, 4)`` half-up (J13)."""
-    return money(amount.cast("decimal(28,8)") * rate)
+    """``round(amount * rate, 4)`` half-up (J13).
+
+    The amount is narrowed to the 4-decimal money scale first so that
+    ``decimal(18,4) * decimal(18,6)`` keeps all 10 decimals and the one rounding is exact.
+    """
+    return money(amount.cast("decimal(18,4)") * rate.cast("decimal(18,6)"))
 
 
 def ds_lines_as_of(ds_line: DataFrame, bizdate: str) -> DataFrame:
