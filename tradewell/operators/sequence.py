@@ -67,3 +67,27 @@ def with_neighbours(df: DataFrame, key: str, seq: str, cols: list[str], hot: lis
     joined = hot_rows.join(prev, [key, seq], "left").join(nxt, [key, seq], "left")
     ordered = [*hot_rows.columns] + [x for c in cols for x in (f"prev_{c}", f"next_{c}")]
     return by_window(rest).unionByName(joined.select(*ordered))
+
+
+def _link_by_join(df: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
+    side = df.select(key, seq, *cols)
+    prev = side.select(F.col(key), (F.col(seq) + 1).alias(seq), *[F.col(c).alias(f"prev_{c}") for c in cols])
+    nxt = side.select(F.col(key), (F.col(seq) - 1).alias(seq), *[F.col(c).alias(f"next_{c}") for c in cols])
+    ordered = [*df.columns] + [x for c in cols for x in (f"prev_{c}", f"next_{c}")]
+    return df.join(prev, [key, seq], "left").join(nxt, [key, seq], "left").select(*ordered)
+
+
+def sequence_per_key(df: DataFrame, key: str, order: list[Column], seq: str, cols: list[str],
+                     hot: list | None = None, slices: int = 64) -> DataFrame:
+    """Number rows per key and attach neighbours, splitting hot keys off only once.
+
+    Ordinary keys: one window sort gives numbers and neighbours.  Hot keys: range
+    partitioning with slice offsets gives numbers, an equi-join on ``(key, seq +- 1)``
+    gives neighbours.
+    """
+    if not hot:
+        return with_neighbours(number_per_key(df, key, order, seq), key, seq, cols)
+    hot_rows, rest = split_hot(df, key, hot)
+    plain = with_neighbours(number_per_key(rest, key, order, seq), key, seq, cols)
+    spread = _link_by_join(_number_hot(hot_rows, key, order, seq, slices), key, seq, cols)
+    return plain.unionByName(spread.select(*plain.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradewell.functions.codes import decode, PARCEL_STATUS, UNKNOWN, size_class
 from tradewell.functions.text import is_blank, mask_pii
 from tradewell.functions.times import elapsed, format_time, parse_event_time
-from tradewell.operators.sequence import number_per_key, with_neighbours
+from tradewell.operators.sequence import sequence_per_key
 from tradewell.operators.skew import hot_key_rows, hot_key_values, join_hot_aware
 from tradewell.plans.inputs import Sources
 from tradewell.plans.publish import publish_table
@@ -66,8 +66,7 @@ def sequence_events(clean: DataFrame, hot: list | None = None) -> DataFrame:
     order = [F.col("event_time").asc_nulls_last(), F.col("create_time").asc_nulls_first(),
              F.col("change_time").asc_nulls_first(), F.col("description").asc_nulls_first(),
              F.col("position").asc_nulls_first()]
-    numbered = number_per_key(timed, "express_no", order, "event_seq", hot)
-    linked = with_neighbours(numbered, "express_no", "event_seq", ["event_time", "description"], hot)
+    linked = sequence_per_key(timed, "express_no", order, "event_seq", ["event_time", "description"], hot)
     gap = F.when(F.col("prev_event_time").isNotNull() & F.col("event_time").isNotNull(),
                  elapsed(F.col("prev_event_time"), F.col("event_time"), "hour"))
     return linked.withColumn("gap_hours", gap.cast("decimal(18,2)")).select(*SEQUENCED_COLUMNS)
