@@ -1,4 +1,4 @@
-"""Status code labels and other fixed decodes (P7, P8, P10)."""
+"""Status code labels and other fixed decodes."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Country and province reference values and free-text location matching (J11, J17)."""
+"""Country and province reference values and free-text location matching."""
 
 from __future__ import annotations
 

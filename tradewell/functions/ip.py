@@ -1,4 +1,4 @@
-"""IP address expressions (F14 and the key of the range join J16)."""
+"""IP address expressions: IPv4 text to a number, private-range flags and range-join buckets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Key predicates and surrogate keys (P3, F12)."""
+"""Key predicates and surrogate keys."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Money and measure expressions (F5, F13)."""
+"""Money and measure expressions."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ VOLUME_PATTERN = r"([0-9.]+)\*([0-9.]+)\*([0-9.]+)"
 
 
 def parse_volume(col: Column) -> Column:
-    """``L*W*H`` text to a volume, half-up to 4 places (F5).
+    """``L*W*H`` text to a volume, half-up to 4 places.
 
     The first ``digits*digits*digits`` match counts and surrounding text is ignored.
     No match, NULL or blank gives 0; a matched run that is not a number gives NULL.

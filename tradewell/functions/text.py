@@ -1,4 +1,4 @@
-"""Text cleaning and personal-data masking (F6, F8, Q10)."""
+"""Text cleaning and personal-data masking."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ MASK_RULES: list[tuple[str, str]] = [
 
 
 def mask_pii(col: Column, rules: list[tuple[str, str]] | None = None) -> Column:
-    """Collapse white space, then apply the masking rules in order (F8).
+    """Collapse white space, then apply the masking rules in order.
 
     Each rule is one ``regexp_replace``; the fold stays a single JVM expression
     inside whole-stage code generation.

@@ -1,4 +1,4 @@
-"""Time conversions (F9-F11).  Every result is ``timestamp_ntz`` (wall-clock, no zone)."""
+"""Time conversions.  Every result is ``timestamp_ntz`` (wall-clock, no zone)."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ def from_epoch(col: Column, unit: str = "ms", positive_only: bool = True) -> Col
 
 
 def parse_event_time(col: Column) -> Column:
-    """First 19 characters read strictly as ``yyyy-MM-dd HH:mm:ss``; else NULL (F10).
+    """First 19 characters read strictly as ``yyyy-MM-dd HH:mm:ss``; else NULL.
 
     Parsed with an explicit UTC offset and rebuilt from epoch seconds, so the result
     does not depend on the session time zone.
@@ -49,7 +49,7 @@ def format_time(col: Column) -> Column:
 
 
 def elapsed(start: Column, end: Column, unit: str = "hour", floor_zero: bool = False) -> Column:
-    """Time from ``start`` to ``end`` in hours or days, half-up to 2 places (F11).
+    """Time from ``start`` to ``end`` in hours or days, half-up to 2 places.
 
     Uses the exact difference in microseconds.
     """

@@ -1,4 +1,4 @@
-"""Allocating parcel fees to lines (W5-W8).
+"""Allocating parcel fees to lines.
 
 Two rules exist.  ``allocate_rounded``: each line gets ``round(share, 4) * fee``, parts
 need not add up.  ``allocate_exact``: every line but the last (by a text order) gets
@@ -23,20 +23,20 @@ def _zero(dtype: str = MONEY) -> Column:
 
 
 def share(weight: Column, total: Column) -> Column:
-    """``round(weight / total, 4)`` half-up; 0 when the total is 0 or NULL (W5)."""
+    """``round(weight / total, 4)`` half-up; 0 when the total is 0 or NULL."""
     ratio = F.try_divide(weight.cast(WORK), total.cast("decimal(30,8)"))
     return F.when(F.coalesce(total, _zero(WORK)) == 0, _zero(RATE)).otherwise(money(ratio)).cast(RATE)
 
 
 def allocate_rounded(df: DataFrame, rate: Column, fees: list[str], prefix: str = "alloc_") -> DataFrame:
-    """``alloc_F = round(rate * F, 4)`` with NULL fees as 0 (W6)."""
+    """``alloc_F = round(rate * F, 4)`` with NULL fees as 0."""
     return df.select("*", *[money(rate.cast(RATE) * zero_if_null(F.col(f), MONEY)).alias(f"{prefix}{f}")
                             for f in fees])
 
 
 def allocate_exact(df: DataFrame, group: str, weight: Column, order: Column, fees: list[str],
                    prefix: str = "alloc_") -> DataFrame:
-    """Exact allocation within ``group`` (W7); adds ``alloc_rate`` and ``alloc_<fee>``."""
+    """Exact allocation within ``group``; adds ``alloc_rate`` and ``alloc_<fee>``."""
     whole = Window.partitionBy(group)
     ordered = Window.partitionBy(group).orderBy(order)
     w = zero_if_null(weight)
@@ -61,7 +61,7 @@ def allocate_exact(df: DataFrame, group: str, weight: Column, order: Column, fee
 
 def allocate_physical(rate: Column, weight: Column, volume_on: Column) -> tuple[Column, Column]:
     """Allocated weight when the parcel bills by weight, allocated volume when it bills by
-    volume (``volume_on`` = 1); the other is 0 (W8)."""
+    volume (``volume_on`` = 1); the other is 0."""
     product = money(rate.cast(RATE) * zero_if_null(weight, MONEY))
     by_volume = F.coalesce(volume_on, F.lit(0)) == 1
     return (F.when(by_volume, _zero()).otherwise(product), F.when(by_volume, product).otherwise(_zero()))

@@ -1,4 +1,4 @@
-"""Join helpers (J1-J7) that keep hot NULL keys out of shuffles."""
+"""Join helpers that keep hot NULL keys out of shuffles."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def enrich(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
            drop_key: bool = True) -> DataFrame:
-    """Left join on one key; rows whose key is NULL skip the shuffle (J1).
+    """Left join on one key; rows whose key is NULL skip the shuffle.
 
     ``right_key`` names a column of ``right`` that does not occur in ``left``.
 
@@ -25,7 +25,7 @@ def enrich(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
 
 
 def flag_exists(df: DataFrame, keys: DataFrame, on_left: Column, key_col: str, name: str) -> DataFrame:
-    """Add a 0/1 column telling whether the row's key is in ``keys`` (J5)."""
+    """Add a 0/1 column telling whether the row's key is in ``keys``."""
     k = keys.select(F.col(key_col).alias("_k")).distinct().withColumn("_hit", F.lit(1))
     return (df.join(k, on_left == F.col("_k"), "left")
             .withColumn(name, F.coalesce(F.col("_hit"), F.lit(0)).cast("long")).drop("_k", "_hit"))

@@ -1,4 +1,4 @@
-"""Snapshot merges (J8, A5) and per-column latest values."""
+"""Snapshot merges and per-column latest values."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def merge_snapshot(delta: DataFrame, previous: DataFrame, keys: list[str],
                    columns: list[str] | None = None) -> DataFrame:
-    """Full outer merge: per column, today's non-NULL value wins over yesterday's (J8).
+    """Full outer merge: per column, today's non-NULL value wins over yesterday's.
 
     Rows are never deleted and a set value never returns to NULL.
     """
@@ -27,7 +27,7 @@ def latest_non_null(col: str, order: list[Column]) -> Column:
 
 
 def merge_max(delta: DataFrame, previous: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Full outer merge keeping the greater of the two values per column (A5)."""
+    """Full outer merge keeping the greater of the two values per column."""
     d, p = delta.alias("d"), previous.alias("p")
     cond = [F.col(f"d.{k}") == F.col(f"p.{k}") for k in keys]
     out = d.join(p, cond, "full_outer")

@@ -1,4 +1,4 @@
-"""Numbering events per key in order, with neighbours (W4), skew-safe.
+"""Numbering events per key in order, with neighbours, skew-safe.
 
 Ordinary keys use one window (one shuffle, one sort).  Hot keys - keys with more rows
 than one task should sort - are range-partitioned over the full ordering so their rows

@@ -1,4 +1,4 @@
-"""Product catalogue: category tree and recent sales statistics (M7, M12, J10, A9)."""
+"""Product catalogue: category tree and recent sales statistics."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ STOCK_IN_LABELS = ["仓库已入库", "系统入库"]
 
 def flatten_hierarchy(nodes: DataFrame, depth: int = 4) -> DataFrame:
     """One row per node reachable from a root within ``depth`` levels, with its
-    ancestors from the root down (J10).
+    ancestors from the root down.
 
     Each level is one equi-join of the nodes to the previous level's frontier, so the
     work is ``depth - 1`` joins; orphans, NULL parents and deeper nodes never join.
@@ -64,7 +64,7 @@ def product_id() -> F.Column:
 
 
 def eligible_sales_lines(src: Sources, bizdate: str, days: int = 180) -> DataFrame:
-    """Paid, stocked-in lines created in the ``days`` days up to ``bizdate`` (P5, P6)."""
+    """Paid, stocked-in lines created in the ``days`` days up to ``bizdate``."""
     lines = current_order_lines_from(src.ord_line, bizdate).where(
         (F.col("create_time") >= day_start(bizdate, -days)) & (F.col("create_time") < day_start(bizdate, 1))
         & F.col("goods_status").isNotNull() & ~F.col("goods_status").isin(34, 38))
@@ -76,7 +76,7 @@ def eligible_sales_lines(src: Sources, bizdate: str, days: int = 180) -> DataFra
 
 
 def trending_product_stats(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
-    """Per product: paid, stocked-in lines and unit-price range over 180 days (A9)."""
+    """Per product: paid, stocked-in lines and unit-price range over 180 days."""
     src = Sources(spark, src_dir)
     lines = eligible_sales_lines(src, resolve_bizdate(src, bizdate))
     return lines.groupBy(product_id().alias("product_id")).agg(
@@ -86,7 +86,7 @@ def trending_product_stats(spark: SparkSession, src_dir: str, bizdate: str | Non
 
 def build_trending_product_pool(spark: SparkSession, src_dir: str, bizdate: str | None = None,
                                 table_dir: str | None = None) -> DataFrame:
-    """Pool of recently sold products with a trend score; rewrites the whole pool table (M12).
+    """Pool of recently sold products with a trend score; rewrites the whole pool table.
 
     The trend score compares the last 30 days' line rate with the 180-day rate; price
     range, quantity, buyers and a representative name and category come with it.

@@ -1,4 +1,4 @@
-"""App and web events: landing nested exports and flattening them (M4, M5, S9, F2, F9)."""
+"""App and web events: landing nested exports and flattening them."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ class LoadCountMismatch(RuntimeError):
 
 def landed_columns(df: DataFrame, ds: Column, synced_at: str) -> list[Column]:
     """Scalars kept (NULL text as '', NULL numbers as 0, the USD value as is), nested
-    fields as JSON text with every field present, the whole row as JSON (S9)."""
+    fields as JSON text with every field present, the whole row as JSON."""
     return ([F.coalesce(F.col(c), F.lit("")).alias(c) if c in TEXT_FIELDS
              else F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
              for c in ["event_date", "event_timestamp", "event_name", "user_pseudo_id", "user_id", "platform",
@@ -91,13 +91,13 @@ def event_fields() -> list[Column]:
 
 
 def extract_event_params(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Typed session, page, engagement and search fields plus event time and hour (F2, F9)."""
+    """Typed session, page, engagement and search fields plus event time and hour."""
     return Sources(spark, src_dir).app_event.select(*event_fields())
 
 
 def flatten_behavior_events(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Daily behaviour-event fact: one row per event of the day with session, page,
-    campaign, device, geography and basket fields flattened (M5)."""
+    campaign, device, geography and basket fields flattened."""
     events = Sources(spark, src_dir).app_event
     day = bizdate or max_value(events, "event_date")
     rows = events.where(F.col("event_date") == day)

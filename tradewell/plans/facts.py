@@ -1,4 +1,4 @@
-"""Fact and wide tables composed from the other jobs (M21, M25-M27, M30, M31, P7)."""
+"""Fact and wide tables composed from the other jobs."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def _line_parcels(lines: DataFrame, parcel: DataFrame, cols: list[str]) -> DataF
 
 
 def decode_line_status(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
-    """Current native lines with readable labels of line, order, parcel, payment and bag status (P7)."""
+    """Current native lines with readable labels of line, order, parcel, payment and bag status."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
     lines = current_order_lines_from(src.ord_line, day)
@@ -50,7 +50,7 @@ def decode_line_status(spark: SparkSession, src_dir: str, bizdate: str | None =
 
 def build_parcel_fact(spark: SparkSession, src_dir: str) -> DataFrame:
     """Current parcels with fees, sizes, decoded statuses, resolved country, tracking times
-    and the waybill's latest valid tracking event (M21)."""
+    and the waybill's latest valid tracking event."""
     src = Sources(spark, src_dir)
     parcels = newest_parcels(src.parcel).where(F.col("del_flag") == 0)
     parcels = resolve_country(parcels, "rcv_cntry", "rcv_cntry_cd").drop("_key", "_pri")
@@ -94,7 +94,7 @@ def _order_line_base(src: Sources, day: str) -> DataFrame:
 
 def build_order_line_fact(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Native line fact: current line, decoded status, drop-ship link, business manager and
-    latest parcel (M25)."""
+    latest parcel."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
     df = _order_line_base(src, day)
@@ -111,7 +111,7 @@ def build_order_line_fact(spark: SparkSession, src_dir: str, bizdate: str | None
 
 def build_order_line_wide(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Wide native line table: line fact columns, exact fee allocation, weight or volume
-    allocation within the parcel, abnormal flag, GMV and milestone times (M30)."""
+    allocation within the parcel, abnormal flag, GMV and milestone times."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
     base = _order_line_base(src, day)
@@ -144,7 +144,7 @@ def _ds_base(src: Sources, day: str) -> DataFrame:
 
 def build_ds_line_fact(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Drop-ship line fact: current record with shop, purchase amount in CNY, business
-    manager and the order's newest parcel (M27)."""
+    manager and the order's newest parcel."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
     df = _ds_base(src, day)
@@ -161,7 +161,7 @@ def build_ds_line_fact(spark: SparkSession, src_dir: str, bizdate: str | None =
 
 def build_ds_order_header(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Drop-ship orders as of ``bizdate``: line totals, parcel summary with the newest
-    parcel's fields, and a size classification (M26, A8, P10)."""
+    parcel's fields, and a size classification."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
     lines = _ds_base(src, day)
@@ -182,7 +182,7 @@ def build_ds_order_header(spark: SparkSession, src_dir: str, bizdate: str | None
 
 def build_ds_line_wide(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Wide drop-ship line table: rounded fee allocation from the order's newest parcel,
-    GMV, the latest native line bought for it and that line's milestones (M31)."""
+    GMV, the latest native line bought for it and that line's milestones."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
     base = _ds_base(src, day)

@@ -1,4 +1,4 @@
-"""Parcel fee allocation and GMV (M29, M30 core, W5-W8, P11)."""
+"""Parcel fee allocation and GMV."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ RETURN_LABELS = ["申请退货", "退货完成", "订单退款"]
 
 
 def exact_fees_from(lines: DataFrame, parcel: DataFrame) -> DataFrame:
-    """Exact allocation of each parcel's eleven fees over its native lines (W7).
+    """Exact allocation of each parcel's eleven fees over its native lines.
 
     Lines without a real parcel number (NULL, blank, '-99') share one hot key; they get
     rate 0 directly and never enter the per-parcel window.
@@ -82,7 +82,7 @@ def returned_lines(ord_op: DataFrame, bizdate: str) -> DataFrame:
 
 
 def gmv_per_line_from(src: Sources, bizdate: str) -> DataFrame:
-    """Abnormal flag and order, parcel and total GMV per native line (P11)."""
+    """Abnormal flag and order, parcel and total GMV per native line."""
     lines = current_order_lines_from(src.ord_line, bizdate)
     alloc = exact_fees_from(lines, src.parcel).select("item_no", "alloc_tot_pre_amt")
     orders = order_snapshot_from(src.ord_header, bizdate).select(

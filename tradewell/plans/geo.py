@@ -1,4 +1,4 @@
-"""Countries, IP geolocation and users (M1, M3, M6, J11, J14-J17, F14, S10)."""
+"""Countries, IP geolocation and users."""
 
 from __future__ import annotations
 
@@ -17,13 +17,13 @@ BUCKET_BITS = 16
 
 
 def country_table(spark: SparkSession) -> DataFrame:
-    """The country reference rows (S5)."""
+    """The country reference rows."""
     return spark.createDataFrame(geo.COUNTRIES, geo.COUNTRY_SCHEMA)
 
 
 def country_aliases(countries: DataFrame) -> DataFrame:
     """Match key -> alpha-2, keeping the best source per key: alpha-2, alpha-3, English
-    name, Chinese name, then hand-kept aliases (W2)."""
+    name, Chinese name, then hand-kept aliases."""
     spark = countries.sparkSession
     keys = (countries.select(F.upper(F.trim("cntry_cd")).alias("match_key"), "cntry_cd", F.lit(1).alias("pri"))
             .unionByName(countries.select(F.upper(F.trim("iso_alpha3_cd")).alias("match_key"), "cntry_cd",
@@ -37,7 +37,7 @@ def country_aliases(countries: DataFrame) -> DataFrame:
 
 
 def resolve_country(df: DataFrame, text: str, out: str = "cntry_cd") -> DataFrame:
-    """Free-text country to alpha-2, ``UNKNOWN`` on a miss (J11).
+    """Free-text country to alpha-2, ``UNKNOWN`` on a miss.
 
     The alias table has a few hundred rows at most, so it is broadcast.
     """
@@ -79,7 +79,7 @@ def distinct_ips(user_acct: DataFrame) -> DataFrame:
 
 
 def flag_private_ips(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Registration IPs flagged private or reserved by text prefix, with users per IP (F14)."""
+    """Registration IPs flagged private or reserved by text prefix, with users per IP."""
     users = Sources(spark, src_dir).user_acct.select("user_id", F.trim("reg_ip").alias("ip"))
     return (users.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
             .groupBy("ip").agg(F.countDistinct("user_id").alias("n_users"))
@@ -87,7 +87,7 @@ def flag_private_ips(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def range_join(ips: DataFrame, ranges: DataFrame, num: str = "ip_num") -> DataFrame:
-    """Attach the range containing each IPv4 number (J16).
+    """Attach the range containing each IPv4 number.
 
     Ranges are cut into /16 buckets so the join is an equi-join on the bucket plus a
     ``between`` test, never a cross product.  Each range contributes one row per bucket
@@ -117,7 +117,7 @@ def geolocate_ips(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def export_unresolved_ips(spark: SparkSession, src_dir: str, path: str | None = None) -> DataFrame:
-    """Public IPs no range resolves, written as one quoted CSV file for outside lookup (S10)."""
+    """Public IPs no range resolves, written as one quoted CSV file for outside lookup."""
     src = Sources(spark, src_dir)
     located = geolocate_from(distinct_ips(src.user_acct), src.ip_block)
     rows = (located.where((F.col("is_hit") == 0) & (is_private_ip(F.col("ip")) == 0))
@@ -128,7 +128,7 @@ def export_unresolved_ips(spark: SparkSession, src_dir: str, path: str | None =
 
 
 def parse_location(location, detail):
-    """Country, province and city from IP-database texts (J17).
+    """Country, province and city from IP-database texts.
 
     The longest province name contained wins (country CN, remainder is the city, or the
     detail text when that is no operator name); else the longest Chinese country name
@@ -174,7 +174,7 @@ def ip_geo_from(ips: DataFrame, ip_block: DataFrame) -> DataFrame:
 
 def refresh_ip_geo(spark: SparkSession, src_dir: str, bizdate: str | None = None,
                    table_dir: str | None = None) -> DataFrame:
-    """Append sign-up IPs not yet in the IP table with their location (J15, S8).
+    """Append sign-up IPs not yet in the IP table with their location.
 
     Only distinct non-empty IPs absent from every earlier partition are resolved, so
     private and unresolved IPs, stored as unknown, are never retried.  Returns the rows
@@ -201,7 +201,7 @@ def current_users(user_acct: DataFrame) -> DataFrame:
 
 
 def fill_location(users: DataFrame, ip_geo: DataFrame) -> DataFrame:
-    """Declared country, province and city win unless NULL or blank; else the IP's (J14)."""
+    """Declared country, province and city win unless NULL or blank; else the IP's."""
     g = ip_geo.select(F.col("reg_ip").alias("_ip"), F.col("cntry_cd").alias("_cc"),
                       F.col("prov").alias("_pv"), F.col("city").alias("_ct"))
     joined = users.join(g, F.trim(F.col("reg_ip")) == F.col("_ip"), "left")
@@ -224,7 +224,7 @@ def fill_user_location(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def build_user_dim(spark: SparkSession, src_dir: str) -> DataFrame:
     """User dimension: level, tags, referral, business manager, completed location and first
-    sign-up platform (default EMAIL) (M6)."""
+    sign-up platform (default EMAIL)."""
     src = Sources(spark, src_dir)
     users = current_users(src.user_acct)
     first = pick_per_key(src.user_acct, ["user_id"], [F.col("create_time").asc(), F.col("update_time").asc_nulls_last()])

@@ -1,4 +1,4 @@
-"""Order-line operation log and lifecycle milestones (M23, M28, A4, A5)."""
+"""Order-line operation log and lifecycle milestones."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def milestone_aggs(label: Column, ts: Column) -> list[Column]:
 
 
 def pivot_milestones(ops: DataFrame) -> DataFrame:
-    """Latest time per milestone per line (A4): one partially aggregated ``groupBy``."""
+    """Latest time per milestone per line: one partially aggregated ``groupBy``."""
     rows = ops.where(F.col("item_id").isNotNull() & F.col("create_time").isNotNull())
     return rows.groupBy(F.col("item_id").alias("ord_line_no")).agg(
         *milestone_aggs(first_han_run(F.col("op_type")), F.col("create_time")))
@@ -78,7 +78,7 @@ def milestones_upto(ord_op: DataFrame, bizdate: str) -> DataFrame:
 
 
 def advance_milestones(ord_op: DataFrame, previous: DataFrame, day: str) -> DataFrame:
-    """Pivot day ``day`` and merge it over the previous partition (A5)."""
+    """Pivot day ``day`` and merge it over the previous partition."""
     today = pivot_milestones(operations_of_day(ord_op, day))
     return merge_max(today, previous.select("ord_line_no", *MILESTONE_COLUMNS), ["ord_line_no"], MILESTONE_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Native orders and lines: current versions, snapshots and roll-ups (M24, M25, A1)."""
+"""Native orders and lines: current versions, snapshots and roll-ups."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def order_delta(ord_header: DataFrame, day: str) -> DataFrame:
 
 
 def merge_order_day(ord_header: DataFrame, previous: DataFrame, day: str) -> DataFrame:
-    """Snapshot(day) = delta(day) merged over Snapshot(day - 1) (J8)."""
+    """Snapshot(day) = delta(day) merged over Snapshot(day - 1)."""
     merged = merge_snapshot(order_delta(ord_header, day), previous.select("order_no", *ORDER_COLUMNS),
                             ["order_no"], ORDER_COLUMNS)
     return merged.withColumn("ds", F.lit(day))
@@ -98,7 +98,7 @@ def merge_order_header_snapshot(spark: SparkSession, src_dir: str, bizdate: str
 
 
 def goods_rollup(lines: DataFrame, keys: list[str], with_orders: bool = False) -> DataFrame:
-    """Quantity, distinct SKUs (all NULL SKUs count as one), goods value and discount (A1)."""
+    """Quantity, distinct SKUs (all NULL SKUs count as one), goods value and discount."""
     amount = F.col("unit_price").cast(WORK) * F.col("nums").cast("decimal(18,0)")
     aggs = [F.count(F.lit(1)).alias("line_cnt")]
     if with_orders:

@@ -1,4 +1,4 @@
-"""Parcels: current versions, per-order summaries, goods value and order times (M21, M22, A2, A8)."""
+"""Parcels: current versions, per-order summaries, goods value and order times."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def newest_parcels(parcel: DataFrame) -> DataFrame:
 
 
 def latest_parcel_per_order_from(parcel: DataFrame) -> DataFrame:
-    """Per native order: parcel count, sorted list and the newest parcel's fields (A8)."""
+    """Per native order: parcel count, sorted list and the newest parcel's fields."""
     parcels = newest_parcels(parcel.where(F.col("order_no").isNotNull()))
     newest = F.struct(F.col("create_time"), F.col("pkg_no"), F.col("trk_no"), F.col("exprs_nm"),
                       F.col("pkg_status"))
@@ -54,7 +54,7 @@ def packed_lines(lines: DataFrame, parcel: DataFrame, extra_sentinels=()) -> Dat
 
 
 def parcel_goods_value(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
-    """Per parcel: goods value, quantity, distinct SKUs and line and order counts (A2)."""
+    """Per parcel: goods value, quantity, distinct SKUs and line and order counts."""
     src = Sources(spark, src_dir)
     lines = packed_lines(current_order_lines_from(src.ord_line, resolve_bizdate(src, bizdate)), src.parcel)
     out = goods_rollup(lines, ["package_no"], with_orders=True)
@@ -76,7 +76,7 @@ def build_parcel_order_times(spark: SparkSession, src_dir: str, bizdate: str | N
 
 
 def parcel_tracking_times(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Tracking epoch-millisecond times of every parcel row as timestamps and hour (F9)."""
+    """Tracking epoch-millisecond times of every parcel row as timestamps and hour."""
     p = Sources(spark, src_dir).parcel
     crt = from_epoch(F.col("trk_crt_time"), "ms")
     return p.select("pkg_no", "update_time", crt.alias("trk_crt_ts"),

@@ -1,4 +1,4 @@
-"""Payments and top-ups (M14, M15, P4, P10)."""
+"""Payments and top-ups."""
 
 from __future__ import annotations
 

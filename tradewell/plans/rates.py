@@ -1,4 +1,4 @@
-"""Exchange-rate dimension and currency conversion (M13, P9, J13)."""
+"""Exchange-rate dimension and currency conversion."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def _positive(c: Column) -> Column:
 def preferred_rate(pub: Column, fin: Column, blended: Column, ccy: Column) -> tuple[Column, Column]:
     """First positive of public, finance and blended rate; else a fallback constant; else 0.
 
-    Returns the rate and its source tag PUB, FIN, RATE, FALLBACK or NONE (P9).
+    Returns the rate and its source tag PUB, FIN, RATE, FALLBACK or NONE.
     """
     fallback = F.create_map(*[x for k, v in FALLBACK_RATES.items() for x in (F.lit(k), F.lit(v).cast(RATE6))])
     fb = F.try_element_at(fallback, ccy)
@@ -67,7 +67,7 @@ def attach_rate(df: DataFrame, ccy: Column, rates: DataFrame) -> DataFrame:
 
 
 def to_cny(amount: Column, rate: Column) -> Column:
-    """``round(amount * rate, 4)`` half-up (J13).
+    """``round(amount * rate, 4)`` half-up.
 
     The amount is narrowed to the 4-decimal money scale first so that
     ``decimal(18,4) * decimal(18,6)`` keeps all 10 decimals and the one rounding is exact.

@@ -1,5 +1,4 @@
-"""Reporting marts: undelivered-parcel monitor and native/drop-ship line pairing
-(M32, M33, J9, F11, F12)."""
+"""Reporting marts: undelivered-parcel monitor and native/drop-ship line pairing."""
 
 from __future__ import annotations
 
@@ -54,7 +53,7 @@ def monitor_undelivered_parcels(spark: SparkSession, src_dir: str, follow_up: Da
 
 def line_pairs(native: DataFrame, ds_lines: DataFrame) -> DataFrame:
     """Native lines paired with the drop-ship line they were bought for, unmatched lines of
-    both sides kept (J9).  Native lines with no link skip the outer join's shuffle."""
+    both sides kept.  Native lines with no link skip the outer join's shuffle."""
     n = native.select("item_no", F.col("order_no").alias("native_order_no"), "plugin_line_id")
     d = ds_lines.select(F.col("id").alias("ds_line_id"), F.col("order_id").alias("ds_order_id"))
     linked = n.where(F.col("plugin_line_id").isNotNull())
@@ -78,7 +77,7 @@ def native_ds_line_pairs(spark: SparkSession, src_dir: str, bizdate: str | None
 
 
 def reconcile_native_ds_lines(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
-    """Native/drop-ship line pairs with column precedence between the systems (M32, J9).
+    """Native/drop-ship line pairs with column precedence between the systems.
 
     Shared columns come from the native side when present, else the drop-ship side;
     GMV takes the drop-ship purchase amount when a drop-ship line exists, zeroed when

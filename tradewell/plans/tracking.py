@@ -1,5 +1,5 @@
 """Carrier tracking: newest snapshots, parcel join, de-duplication, sequencing,
-per-waybill summaries, route profiles and samples (M34-M39, W3, W4, A10-A12, T1-T3).
+per-waybill summaries, route profiles and samples.
 
 One placeholder waybill may carry a large share of all events.  Every step that groups
 by waybill either aggregates partially (counts, min/max, struct max) or routes hot
@@ -41,7 +41,7 @@ def newest_parcel_per_waybill(parcel: DataFrame) -> DataFrame:
 
 
 def join_events_to_parcels(events: DataFrame, parcel: DataFrame, hot: list) -> DataFrame:
-    """Inner join of events to their waybill's newest parcel, exact key match (J2)."""
+    """Inner join of events to their waybill's newest parcel, exact key match."""
     parcels = newest_parcel_per_waybill(parcel).select(
         F.col("trk_no").alias("express_no"), *PARCEL_ATTRS, "pkg_status")
     joined = join_hot_aware(events.where(F.col("express_no").isNotNull()), parcels, "express_no", hot)
@@ -49,7 +49,7 @@ def join_events_to_parcels(events: DataFrame, parcel: DataFrame, hot: list) -> D
 
 
 def dedupe_events(joined: DataFrame) -> DataFrame:
-    """One row per event identity, NULL equal to NULL: earliest ``create_time``, then feed (W3).
+    """One row per event identity, NULL equal to NULL: earliest ``create_time``, then feed.
 
     A partially aggregated ``min`` over a struct, so a hot identity never lands whole
     in one task.
@@ -60,7 +60,7 @@ def dedupe_events(joined: DataFrame) -> DataFrame:
 
 
 def sequence_events(clean: DataFrame, hot: list | None = None) -> DataFrame:
-    """Number each waybill's events by time and attach neighbours and gaps (W4)."""
+    """Number each waybill's events by time and attach neighbours and gaps."""
     timed = clean.withColumn("event_time", parse_event_time(F.col("change_time"))).withColumn(
         "invalid_event_time", F.when(F.col("event_time").isNull(), 1).otherwise(0).cast("long"))
     order = [F.col("event_time").asc_nulls_last(), F.col("create_time").asc_nulls_first(),
@@ -80,7 +80,7 @@ def waybill_conflicts(parcel: DataFrame) -> DataFrame:
 
 
 def summarize(clean: DataFrame, raw: DataFrame, parcel: DataFrame) -> DataFrame:
-    """One row per waybill of the sequenced events (A10)."""
+    """One row per waybill of the sequenced events."""
     valid = F.col("invalid_event_time") == 0
     agg = clean.groupBy("express_no").agg(
         F.min(F.struct("event_seq", *PARCEL_ATTRS, "pkg_status")).alias("_first"),
@@ -120,7 +120,7 @@ class TrackingChain:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """Each feed's newest snapshot partition (S4); older days are not read."""
+        """Each feed's newest snapshot partition; older days are not read."""
         return read_latest_per(self.src.trk_event, "feed").select(
             "feed", "express_no", "position", "description", "change_time", "create_time", "ds")
 
@@ -202,7 +202,7 @@ def waybill_timeline(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def check_event_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Waybills whose event numbering is not exactly 1..n (Q9); empty when correct."""
+    """Waybills whose event numbering is not exactly 1..n; empty when correct."""
     seq = TrackingChain(spark, src_dir).sequenced
     agg = seq.groupBy("express_no").agg(
         F.min("event_seq").alias("min_seq"), F.max("event_seq").alias("max_seq"),
@@ -212,7 +212,7 @@ def check_event_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def control_totals_from(summary: DataFrame) -> DataFrame:
-    """Control totals of the waybill summary (Q8)."""
+    """Control totals of the waybill summary."""
     return summary.agg(
         F.count(F.lit(1)).alias("waybill_cnt"),
         F.coalesce(F.sum("node_count"), F.lit(0)).cast("long").alias("node_total"),
@@ -233,7 +233,7 @@ class StageBalanceError(RuntimeError):
 
 def reconcile_stage_counts(spark: SparkSession, src_dir: str) -> DataFrame:
     """Row counts per tracking stage; fails when clean + removed != joined or the
-    summary does not cover exactly the clean waybills (Q7)."""
+    summary does not cover exactly the clean waybills."""
     chain = TrackingChain(spark, src_dir)
     counts = (chain.latest.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("raw"))
               .unionByName(chain.joined.agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("joined")))
@@ -253,7 +253,7 @@ def reconcile_stage_counts(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def profile_tracking_cardinality(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Row count and exact distinct counts of tracking columns and of the event identity (Q1)."""
+    """Row count and exact distinct counts of tracking columns and of the event identity."""
     df = TrackingChain(spark, src_dir).latest
     return df.agg(F.count(F.lit(1)).alias("row_cnt"),
                   *[F.countDistinct(c).alias(f"{c}_cnt") for c in ["express_no", "position", "description", "change_time"]],
@@ -261,7 +261,7 @@ def profile_tracking_cardinality(spark: SparkSession, src_dir: str) -> DataFrame
 
 
 def profile_tracking_blanks(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Per tracking column: NULL-or-blank count and percentage of the joined events (Q2)."""
+    """Per tracking column: NULL-or-blank count and percentage of the joined events."""
     cols = ["express_no", "exprs_nm", "line_nm", "rcv_cntry", "position", "description", "change_time"]
     df = TrackingChain(spark, src_dir).joined
     wide = df.agg(F.count(F.lit(1)).alias("row_cnt"), *[F.count_if(is_blank(F.col(c))).alias(c) for c in cols])
@@ -274,7 +274,7 @@ def profile_tracking_blanks(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def profile_tracking_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Duplicate groups, surplus rows and rows involved among identical events (Q3)."""
+    """Duplicate groups, surplus rows and rows involved among identical events."""
     groups = TrackingChain(spark, src_dir).latest.groupBy(*IDENTITY).count().where(F.col("count") > 1)
     return groups.agg(F.count(F.lit(1)).alias("dup_groups"),
                       F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("surplus_rows"),
@@ -282,7 +282,7 @@ def profile_tracking_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def profile_waybill_conflicts(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Waybills whose parcel rows disagree on carrier, line or country (Q4)."""
+    """Waybills whose parcel rows disagree on carrier, line or country."""
     per = waybill_conflicts(Sources(spark, src_dir).parcel)
     any_conflict = F.greatest(*[F.col(f"{a}_n") for a in PARCEL_ATTRS]) > 1
     wide = per.agg(F.count(F.lit(1)).alias("key_cnt"),
@@ -294,7 +294,7 @@ def profile_waybill_conflicts(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def profile_event_times(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Counts of valid, invalid and missing tracking time texts (Q5)."""
+    """Counts of valid, invalid and missing tracking time texts."""
     df = TrackingChain(spark, src_dir).latest
     missing = is_blank(F.col("change_time"))
     valid = ~missing & parse_event_time(F.col("change_time")).isNotNull()
@@ -308,7 +308,7 @@ def _waybill_sizes(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def profile_waybill_sizes(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Rows per waybill: count, min, exact interpolated P50/P90/P99, max (Q6)."""
+    """Rows per waybill: count, min, exact interpolated P50/P90/P99, max."""
     return _waybill_sizes(spark, src_dir).agg(
         F.count(F.lit(1)).alias("waybill_cnt"), F.min("n").alias("min_rows"),
         *[F.percentile(F.col("n"), p).alias(name) for name, p in [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]],
@@ -329,7 +329,7 @@ ROUTE = ["exprs_nm", "line_nm", "rcv_cntry"]
 
 def route_profile_from(summary: DataFrame, exact: bool = True) -> DataFrame:
     """Per carrier, line and country: volumes, delivered and conflict counts, node and
-    transit-hour percentiles and a size class (A11, P10)."""
+    transit-hour percentiles and a size class."""
     hours = F.col("total_elapsed_hours").cast("double")
     nodes = F.col("node_count").cast("double")
     if exact:
@@ -356,7 +356,7 @@ def approx_route_percentiles(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def top_routes_from(profile: DataFrame, k: int = 3) -> DataFrame:
-    """Top ``k`` routes by waybill volume within each size class (T2)."""
+    """Top ``k`` routes by waybill volume within each size class."""
     w = Window.partitionBy("size_class").orderBy(
         F.col("waybill_cnt").desc(), *[F.col(c).asc_nulls_first() for c in ROUTE])
     return (profile.withColumn("route_rank", F.row_number().over(w).cast("long"))
@@ -373,7 +373,7 @@ SAMPLE_QUOTAS = {"HIGH": (3, 2), "MEDIUM": (2, 1), "LOW": (1, 1), "SPARSE": (1,
 
 
 def sample_from(summary: DataFrame, sequenced: DataFrame, routes: DataFrame) -> DataFrame:
-    """Deterministic stratified sample of whole waybills from the chosen routes (T3)."""
+    """Deterministic stratified sample of whole waybills from the chosen routes."""
     r = routes.select(*[F.col(c).alias(f"_r_{c}") for c in ROUTE], F.col("size_class").alias("sample_level"))
     cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in ROUTE]
     typed = summary.withColumn("sample_type", F.when(F.col("pkg_status") == 20, "RECEIVED")
@@ -397,7 +397,7 @@ def sample_waybills(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def top_tracking_positions(spark: SparkSession, src_dir: str, n: int = 20) -> DataFrame:
-    """The ``n`` most frequent trimmed positions with row and distinct-waybill counts (T1)."""
+    """The ``n`` most frequent trimmed positions with row and distinct-waybill counts."""
     df = TrackingChain(spark, src_dir).latest
     value = F.when(is_blank(F.col("position")), F.lit(None)).otherwise(F.trim("position"))
     counts = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("row_cnt"),
@@ -409,7 +409,7 @@ def top_tracking_positions(spark: SparkSession, src_dir: str, n: int = 20) -> Da
 
 
 def scan_residual_pii(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Per feed: texts still matching the e-mail or phone patterns (Q10)."""
+    """Per feed: texts still matching the e-mail or phone patterns."""
     from tradewell.functions.text import EMAIL_PATTERN, INTL_PHONE_PATTERN, LONG_NUMBER_PATTERN, matches
     df = TrackingChain(spark, src_dir).latest
     e, p, n = (matches(F.col("description"), x) for x in (EMAIL_PATTERN, INTL_PHONE_PATTERN, LONG_NUMBER_PATTERN))
@@ -419,7 +419,7 @@ def scan_residual_pii(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def clean_tracking_events(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Masked, de-duplicated, sequenced events with decoded parcel status (M35).
+    """Masked, de-duplicated, sequenced events with decoded parcel status.
 
     De-duplication compares the raw text; only the masked text is output.
     """
@@ -434,7 +434,7 @@ def clean_tracking_events(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def mask_tracking_text(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Every event of the newest snapshots with its description masked (F8)."""
+    """Every event of the newest snapshots with its description masked."""
     df = TrackingChain(spark, src_dir).latest
     return df.select("feed", "express_no", "position", "change_time", "create_time",
                      mask_pii(F.col("description")).alias("description_masked"), "ds")
@@ -442,7 +442,7 @@ def mask_tracking_text(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def build_description_dictionary(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per masked description: frequency, distinct carriers, lines and countries, first and
-    last seen and example values (A12)."""
+    last seen and example values."""
     chain = TrackingChain(spark, src_dir)
     df = chain.sequenced.withColumn("description_masked", mask_pii(F.col("description")))
     nonblank = lambda c: F.countDistinct(F.when(~is_blank(F.col(c)), F.trim(F.col(c))))

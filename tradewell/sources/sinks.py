@@ -1,4 +1,4 @@
-"""Writers (S6-S8, S10): idempotent partition overwrite, table overwrite, append, CSV."""
+"""Writers: idempotent partition overwrite, table overwrite, append, CSV."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ def partition_path(table_dir: str, ds: str) -> str:
 
 
 def overwrite_partition(df: DataFrame, table_dir: str, ds: str) -> int:
-    """Replace partition ``ds`` of a table folder and return the rows written (S6).
+    """Replace partition ``ds`` of a table folder and return the rows written.
 
     The ``ds=`` folder itself is overwritten, so an empty input leaves an empty
     partition and other days stay as they are.  Rerunning a day is idempotent.
@@ -23,12 +23,12 @@ def overwrite_partition(df: DataFrame, table_dir: str, ds: str) -> int:
 
 
 def overwrite_table(df: DataFrame, table_dir: str) -> None:
-    """Replace a whole unpartitioned table (S7)."""
+    """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").parquet(table_dir)
 
 
 def append_partition(df: DataFrame, table_dir: str, ds: str) -> None:
-    """Add rows to partition ``ds`` (S8)."""
+    """Add rows to partition ``ds``."""
     out = df.drop("ds") if "ds" in df.columns else df
     out.write.mode("append").parquet(partition_path(table_dir, ds))
 
@@ -60,7 +60,7 @@ def written_days(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write one CSV file with a header line and every field in double quotes (S10).
+    """Write one CSV file with a header line and every field in double quotes.
 
     Inner quotes are doubled.  One file means one writing task, so only use this for
     exports meant for people or outside tools.

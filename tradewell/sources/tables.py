@@ -1,4 +1,4 @@
-"""Scans of source tables (S1-S4).
+"""Scans of source tables.
 
 A source folder holds one Parquet dataset per table, named ``<table>.parquet`` (a file
 or a folder).  Daily tables carry a ``ds`` column (``yyyyMMdd`` text).  Filters on
@@ -18,22 +18,22 @@ def table_path(src_dir: str, name: str) -> str:
 
 
 def read_current(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
-    """Full scan of one source table (S1)."""
+    """Full scan of one source table."""
     return spark.read.parquet(table_path(src_dir, name))
 
 
 def read_snapshot(df: DataFrame, ds: str, offset_days: int = 0) -> DataFrame:
-    """One daily partition; ``offset_days=-1`` reads the day before (S2)."""
+    """One daily partition; ``offset_days=-1`` reads the day before."""
     return df.where(F.col("ds") == shift_day(ds, offset_days))
 
 
 def read_history(df: DataFrame, upto: str | None = None) -> DataFrame:
-    """All partitions up to and including ``upto``, or all partitions (S3)."""
+    """All partitions up to and including ``upto``, or all partitions."""
     return df if upto is None else df.where(F.col("ds") <= F.lit(upto))
 
 
 def read_latest_per(df: DataFrame, group: str | None = None) -> DataFrame:
-    """Newest ``ds`` partition, per value of ``group`` when given (S4).
+    """Newest ``ds`` partition, per value of ``group`` when given.
 
     The newest day per group is found by a small aggregate and joined back on
     ``(group, ds)``; at most one row per group value is broadcast.
@@ -66,7 +66,7 @@ def latest_day(spark: SparkSession, src_dir: str, name: str = "ord_header") -> s
 
 
 def pick_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key under ``order`` (W1).
+    """Keep the first row per key under ``order``.
 
     ``row_number() == 1`` lets Spark insert a per-partition top-1 before the
     shuffle, so only one candidate per key and map task crosses the network.
