@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewell.llm.graph import connected_components
-from tradewell.llm.tables import stored
+from tradewell.llm.tables import row_key, stored
 from tradewell.llm.textblocks import LOWER, PrefixHash, blocks, find_words, mix
 
 PERCENT = 80
@@ -246,8 +246,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
     of NULL ids only has a NULL id.  An empty table gives no rows; other columns are ignored.
     N-grams are compared by 64-bit hashes.
     """
-    row_key = F.xxhash64(F.col("doc_id").cast("string"), "text")
-    texts = docs.select(row_key.alias("row_key"), "text")
+    texts = docs.select(row_key(), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +264,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
                 "node": pa.array(node, mask=size == 0),
                 "keys": pa.ListArray.from_arrays(pa.array(at), pa.array(key[order].view(np.int64)))})
 
-    signed = stored(docs.select("doc_id", row_key.alias("row_key"), "text").mapInArrow(
+    signed = stored(docs.select("doc_id", row_key(), "text").mapInArrow(
         sign, f"doc_id {id_type}, row_key long, n_shingles long, node long, keys array<long>"), "set_signatures")
     keys = signed.select(F.explode("keys").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -290,6 +289,14 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
         "row_key", F.coalesce("first.key", "row_key").alias("first_key"))
 
 
+def keep_one_each(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
+    """Those rows of ``docs`` that stand for their component: the smallest id, of repeated rows one."""
+    joined = join_similar(docs, percent, words)
+    first = joined.where(F.col("row_key") == F.col("first_key")).select("row_key").distinct()
+    whole = docs.select(row_key(), F.struct("*").alias("doc")).join(first, "row_key", "left_semi")
+    return whole.dropDuplicates(["row_key"]).select("doc.*")
+
+
 def near_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return join_similar(spark.read.parquet(f"{src_dir}/documents.parquet"), percent=90, words=3).select(

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tradewell.session import ensure_checkpoint_dir, scratch_path
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text`` that tells rows apart however ids are missing or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("string"), "text").alias("row_key")
+
+
 def literal_table(spark: SparkSession, rows: list[tuple[int, ...]], columns: list[str]) -> DataFrame:
     """A table of a bounded number of rows of integers, built on the JVM side from one literal."""
     parsed = F.from_json(F.lit(json.dumps(rows, separators=(",", ":"))), "array<array<bigint>>")
