@@ -204,9 +204,10 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts:
     in a string of ``min_bytes`` that begins anywhere else too.
     """
     all_stretches = stored(stretches(docs, min_bytes), "stretches")
-    anchors = (all_stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
-                                                   F.max("content").alias("high")).where("n > 1")
-               .select("anchor", (F.col("low") < F.col("high")).alias("mixed")))
+    # Stored, so that the join with it is one whose large partitions Spark can split.
+    anchors = stored(all_stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
+                                                         F.max("content").alias("high")).where("n > 1")
+                     .select("anchor", (F.col("low") < F.col("high")).alias("mixed")), "shared_anchors")
     shared = stored(all_stretches.join(anchors, "anchor"), "shared_stretches")
     contents = stored(shared.groupBy("anchor", "content", "mixed").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "first", "size")).alias("place")), "stretch_contents")
