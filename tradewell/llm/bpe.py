@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,6 +133,21 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], vocab: Vocabulary, column:
         yield rows, *_spread(ids, index, row, rows.num_rows)
 
 
+def _pack_words(words: list[tuple[bytes, bytes]]) -> bytes:
+    """Words and their ids in few bytes: their lengths, then their contents, compressed."""
+    sizes = np.array([[len(w), len(i)] for w, i in words], "<u4").T
+    return zstandard.compress(np.uint32(len(words)).tobytes() + sizes.tobytes() + b"".join(w for w, _ in words)
+                              + b"".join(i for _, i in words))
+
+
+def _unpack_words(packed: bytes) -> Iterator[tuple[bytes, bytes]]:
+    raw = zstandard.decompress(packed)
+    count = int.from_bytes(raw[:4], "little")
+    ends = np.cumsum(np.frombuffer(raw, "<u4", 2 * count, 4).astype(np.int64)) + 4 + 8 * count
+    parts = [raw[a:b] for a, b in zip([4 + 8 * count, *ends[:-1].tolist()], ends.tolist())]
+    return zip(parts[:count], parts[count:])
+
+
 def _lots(batches: Iterator[pa.RecordBatch], lot_bytes: int) -> Iterator[tuple[int, pa.Table]]:
     """Group a task's rows into numbered lots of about ``lot_bytes`` of text."""
     part, number, held, size = TaskContext.get().partitionId() << 32, 0, [], 0
@@ -171,16 +187,16 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = 24 << 20) -> DataF
             yield from (asked.slice(k, ANSWER_ROWS) for k in range(0, len(words), ANSWER_ROWS))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words come sorted: each is encoded when it first appears."""
+        """The words come sorted: each is encoded when it first appears, and goes back lot by lot."""
         vocab, last, ids = vocabulary(definition), None, b""
         for batch in batches:
-            out = []
-            for word in batch.column("word").to_pylist():
+            by_lot: dict[int, list[tuple[bytes, bytes]]] = {}
+            for lot, word in zip(batch.column("lot").to_pylist(), batch.column("word").to_pylist()):
                 if word != last:
                     last, ids = word, _ids_of(vocab, word).tobytes()
-                out.append(ids)
-            yield pa.record_batch({"lot": batch.column("lot"), "word": batch.column("word"),
-                                   "word_ids": pa.array(out, pa.binary())})
+                by_lot.setdefault(lot, []).append((word, ids))
+            yield pa.record_batch({"lot": pa.array(list(by_lot), pa.int64()),
+                                   "words": pa.array([_pack_words(w) for w in by_lot.values()], pa.binary())})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot, table in _lots(batches, lot_bytes):
@@ -191,7 +207,7 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = 24 << 20) -> DataF
 
     def place(packed: pa.Table, words: pa.Table) -> pa.Table:
         vocab = vocabulary(definition)
-        ids_of = dict(zip(words.column("word").to_pylist(), words.column("word_ids").to_pylist()))
+        ids_of = dict(pair for packed_words in words.column("words").to_pylist() for pair in _unpack_words(packed_words))
         out = [pa.record_batch({"doc_id": pa.array([], id_type), "ids": pa.array([], pa.binary())})]
         for texts in packed.column("texts").to_pylist():
             for batch, data, offsets in blocks(iter(pa.ipc.open_stream(texts).read_all().to_batches())):
@@ -206,7 +222,7 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = 24 << 20) -> DataF
 
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
     answers = (rows.mapInArrow(ask, "lot long, word binary").repartition("word").sortWithinPartitions("word")
-               .mapInArrow(answer, "lot long, word binary, word_ids binary"))
+               .mapInArrow(answer, "lot long, words binary"))
     packed = rows.mapInArrow(pack, "lot long, texts binary")
     spark_type = docs.schema["doc_id"].dataType.simpleString()
     return packed.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(place, f"doc_id {spark_type}, ids binary")
