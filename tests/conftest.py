@@ -10,7 +10,6 @@ import tempfile
 
 import pytest
 
-from tradewell.operators.skew import HOT_KEY_CONF
 from tradewell.session import build_session
 
 
@@ -26,8 +25,7 @@ def spark():
     session = build_session("local[8]", app="tradewell-tests", shuffle_partitions=8,
                             checkpoint_dir=tempfile.mkdtemp(prefix="tradewell-tests-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.conf.unset(HOT_KEY_CONF)
+    return session
 
 
 @pytest.fixture(scope="session")

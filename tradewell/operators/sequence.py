@@ -1,12 +1,10 @@
-"""Numbering events per key in order, with neighbours, skew-safe.
+"""Numbering rows per key in order, with neighbours, however many rows a key has.
 
-Ordinary keys use one window (one shuffle, one sort).  Hot keys - keys with more rows
-than one task should sort - are range-partitioned over the full ordering so their rows
-spread over many tasks; each task numbers its slice, and per-slice offsets (a table of
-at most ``slices + len(hot)`` rows) turn local numbers into the key's sequence.
-Neighbours of hot-key rows come from an equi-join on ``(key, seq +- 1)``, which has no
-hot key.  The ordering must be total within a key so numbering is deterministic and
-retried tasks reproduce it.
+Rows are range-partitioned over the full ordering and stored with their slice and position,
+so every later step sees the same slices.  Within a slice one window gives numbers and
+neighbours.  A key that goes on from one slice to the next - there are fewer of these than
+slices - takes its offset and its neighbours across the cut from a small table.
+The ordering must be total within a key, so that retried tasks reproduce it.
 """
 
 from __future__ import annotations
@@ -14,80 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewell.operators.skew import split_hot
+from tradewell.session import cut_lineage
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _number_hot(df: DataFrame, key: str, order: list[Column], seq: str, slices: int) -> DataFrame:
-    ranged = (df.repartitionByRange(slices, F.col(key), *order)
-              .sortWithinPartitions(F.col(key), *order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_slice", F.shiftright("_mid", LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))))
-    blocks = ranged.groupBy(key, "_slice").agg(F.min("_local").alias("_first"),
-                                                F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (ranged.join(F.broadcast(blocks.select(key, "_slice", "_first", "_offset")),
-                        [key, "_slice"])
-            .withColumn(seq, (F.col("_local") - F.col("_first") + F.col("_offset") + 1).cast("long"))
-            .drop("_mid", "_slice", "_local", "_first", "_offset"))
-
-
-def number_per_key(df: DataFrame, key: str, order: list[Column], seq: str = "seq",
-                   hot: list | None = None, slices: int = 64) -> DataFrame:
-    """Add ``seq`` = 1..n per ``key`` under ``order`` (which must be total per key).
-
-    ``hot`` lists keys too large for one task; they take the range-partitioned path.
-    """
-    w = Window.partitionBy(key).orderBy(*order)
-    if not hot:
-        return df.withColumn(seq, F.row_number().over(w).cast("long"))
-    hot_rows, rest = split_hot(df, key, hot)
-    numbered_rest = rest.withColumn(seq, F.row_number().over(w).cast("long"))
-    return numbered_rest.unionByName(_number_hot(hot_rows, key, order, seq, slices))
-
-
-def with_neighbours(df: DataFrame, key: str, seq: str, cols: list[str], hot: list | None = None) -> DataFrame:
-    """Add ``prev_<c>`` and ``next_<c>`` from rows ``seq - 1`` and ``seq + 1`` of the key."""
-    def by_window(frame: DataFrame) -> DataFrame:
-        w = Window.partitionBy(key).orderBy(seq)
-        extra = []
-        for c in cols:
-            extra += [F.lag(c).over(w).alias(f"prev_{c}"), F.lead(c).over(w).alias(f"next_{c}")]
-        return frame.select("*", *extra)
-
-    if not hot:
-        return by_window(df)
-    hot_rows, rest = split_hot(df, key, hot)
-    side = hot_rows.select(key, seq, *cols)
-    prev = side.select(F.col(key), (F.col(seq) + 1).alias(seq), *[F.col(c).alias(f"prev_{c}") for c in cols])
-    nxt = side.select(F.col(key), (F.col(seq) - 1).alias(seq), *[F.col(c).alias(f"next_{c}") for c in cols])
-    joined = hot_rows.join(prev, [key, seq], "left").join(nxt, [key, seq], "left")
-    ordered = [*hot_rows.columns] + [x for c in cols for x in (f"prev_{c}", f"next_{c}")]
-    return by_window(rest).unionByName(joined.select(*ordered))
-
-
-def _link_by_join(df: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
-    side = df.select(key, seq, *cols)
-    prev = side.select(F.col(key), (F.col(seq) + 1).alias(seq), *[F.col(c).alias(f"prev_{c}") for c in cols])
-    nxt = side.select(F.col(key), (F.col(seq) - 1).alias(seq), *[F.col(c).alias(f"next_{c}") for c in cols])
-    ordered = [*df.columns] + [x for c in cols for x in (f"prev_{c}", f"next_{c}")]
-    return df.join(prev, [key, seq], "left").join(nxt, [key, seq], "left").select(*ordered)
-
-
 def sequence_per_key(df: DataFrame, key: str, order: list[Column], seq: str, cols: list[str],
-                     hot: list | None = None, slices: int = 64) -> DataFrame:
-    """Number rows per key and attach neighbours, splitting hot keys off only once.
+                     slices: int | None = None) -> DataFrame:
+    """Add ``seq`` = 1..n per ``key``, and ``prev_<c>`` and ``next_<c>`` of the rows next to it.
 
-    Ordinary keys: one window sort gives numbers and neighbours.  Hot keys: range
-    partitioning with slice offsets gives numbers, an equi-join on ``(key, seq +- 1)``
-    gives neighbours.
+    NULL keys form one key.  ``slices`` defaults to the session's shuffle partitions.
     """
-    if not hot:
-        return with_neighbours(number_per_key(df, key, order, seq), key, seq, cols)
-    hot_rows, rest = split_hot(df, key, hot)
-    plain = with_neighbours(number_per_key(rest, key, order, seq), key, seq, cols)
-    spread = _link_by_join(_number_hot(hot_rows, key, order, seq, slices), key, seq, cols)
-    return plain.unionByName(spread.select(*plain.columns))
+    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at = F.monotonically_increasing_id()
+    sliced = cut_lineage(df.repartitionByRange(slices, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+                         .withColumn("_at", at).withColumn("_slice", F.shiftright("_at", LOCAL_BITS)))
+    here = Window.partitionBy(key, "_slice").orderBy("_at")
+    rows = sliced.withColumn("_n", F.row_number().over(here)).select(
+        "*", *[F.lag(c).over(here).alias(f"prev_{c}") for c in cols], *[F.lead(c).over(here).alias(f"next_{c}") for c in cols])
+
+    values = F.struct(F.lit(1).alias("_one"), *cols)
+    parts = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"), F.min_by(values, "_at").alias("_first"),
+                                              F.max_by(values, "_at").alias("_last"))
+    across = Window.partitionBy(key).orderBy("_slice")
+    cuts = parts.select(
+        F.col(key).alias("_key"), F.col("_slice").alias("_part"), "_size",
+        F.coalesce(F.sum("_size").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
+    cuts = cuts.where(F.col("_before").isNotNull() | F.col("_after").isNotNull())  # two rows a slice at most
+    joined = rows.join(F.broadcast(cuts), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_part")), "left")
+    starts, ends = F.col("_n") == 1, F.col("_n") == F.col("_size")
+    return joined.select(
+        *df.columns, (F.col("_n") + F.coalesce("_offset", F.lit(0))).cast("long").alias(seq),
+        *[x for c in cols for x in (F.when(starts, F.col(f"_before.{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}"),
+                                    F.when(ends, F.col(f"_after.{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}"))])

@@ -17,7 +17,6 @@ from tradewell.functions.codes import decode, PARCEL_STATUS, UNKNOWN, size_class
 from tradewell.functions.text import is_blank, mask_pii
 from tradewell.functions.times import elapsed, format_time, parse_event_time
 from tradewell.operators.sequence import sequence_per_key
-from tradewell.operators.skew import hot_key_rows, hot_key_values, join_hot_aware
 from tradewell.plans.inputs import Sources
 from tradewell.plans.publish import publish_table
 from tradewell.session import cut_lineage
@@ -40,11 +39,14 @@ def newest_parcel_per_waybill(parcel: DataFrame) -> DataFrame:
                         [F.col("update_time").desc(), F.col("create_time").desc(), F.col("pkg_no").desc()])
 
 
-def join_events_to_parcels(events: DataFrame, parcel: DataFrame, hot: list) -> DataFrame:
-    """Inner join of events to their waybill's newest parcel, exact key match."""
+def join_events_to_parcels(events: DataFrame, parcel: DataFrame) -> DataFrame:
+    """Inner join of events to their waybill's newest parcel, exact key match.
+
+    Spark's adaptive skew handling splits waybills with very many events.
+    """
     parcels = newest_parcel_per_waybill(parcel).select(
         F.col("trk_no").alias("express_no"), *PARCEL_ATTRS, "pkg_status")
-    joined = join_hot_aware(events.where(F.col("express_no").isNotNull()), parcels, "express_no", hot)
+    joined = events.where(F.col("express_no").isNotNull()).join(parcels, "express_no")
     return joined.select(*JOINED_COLUMNS)
 
 
@@ -59,14 +61,14 @@ def dedupe_events(joined: DataFrame) -> DataFrame:
         *IDENTITY, *[F.col(f"_k.{c}").alias(c) for c in ["create_time", "feed", *PARCEL_ATTRS, "pkg_status", "ds"]])
 
 
-def sequence_events(clean: DataFrame, hot: list | None = None) -> DataFrame:
+def sequence_events(clean: DataFrame, slices: int | None = None) -> DataFrame:
     """Number each waybill's events by time and attach neighbours and gaps."""
     timed = clean.withColumn("event_time", parse_event_time(F.col("change_time"))).withColumn(
         "invalid_event_time", F.when(F.col("event_time").isNull(), 1).otherwise(0).cast("long"))
     order = [F.col("event_time").asc_nulls_last(), F.col("create_time").asc_nulls_first(),
              F.col("change_time").asc_nulls_first(), F.col("description").asc_nulls_first(),
              F.col("position").asc_nulls_first()]
-    linked = sequence_per_key(timed, "express_no", order, "event_seq", ["event_time", "description"], hot)
+    linked = sequence_per_key(timed, "express_no", order, "event_seq", ["event_time", "description"], slices)
     gap = F.when(F.col("prev_event_time").isNotNull() & F.col("event_time").isNotNull(),
                  elapsed(F.col("prev_event_time"), F.col("event_time"), "hour"))
     return linked.withColumn("gap_hours", gap.cast("decimal(18,2)")).select(*SEQUENCED_COLUMNS)
@@ -113,10 +115,9 @@ class TrackingChain:
     several later stages read them.
     """
 
-    def __init__(self, spark: SparkSession, src_dir: str, hot_threshold: int | None = None):
+    def __init__(self, spark: SparkSession, src_dir: str):
         self.spark = spark
         self.src = Sources(spark, src_dir)
-        self.hot_threshold = hot_threshold if hot_threshold is not None else hot_key_rows(spark)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -124,18 +125,13 @@ class TrackingChain:
         return read_latest_per(self.src.trk_event, "feed").select(
             "feed", "express_no", "position", "description", "change_time", "create_time", "ds")
 
-    @cached_property
-    def hot(self) -> list:
-        """Waybills of the newest snapshots with more events than one task should hold."""
-        return hot_key_values(self.latest, "express_no", self.hot_threshold)
-
     @cached_property
     def joined(self) -> DataFrame:
-        return join_events_to_parcels(self.latest, self.src.parcel, self.hot)
+        return join_events_to_parcels(self.latest, self.src.parcel)
 
     @cached_property
     def sequenced(self) -> DataFrame:
-        return cut_lineage(sequence_events(dedupe_events(self.joined), self.hot))
+        return cut_lineage(sequence_events(dedupe_events(self.joined)))
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -35,14 +35,16 @@ def read_history(df: DataFrame, upto: str | None = None) -> DataFrame:
 def read_latest_per(df: DataFrame, group: str | None = None) -> DataFrame:
     """Newest ``ds`` partition, per value of ``group`` when given.
 
-    The newest day per group is found by a small aggregate and joined back on
-    ``(group, ds)``; at most one row per group value is broadcast.
+    The newest days, one per group value, are looked up first and become literals in the
+    filter, so older partitions aren't read.  Group values are few (feeds, sources).
     """
     if group is None:
-        newest = df.agg(F.max("ds").alias("ds"))
-        return df.join(F.broadcast(newest), "ds", "left_semi")
-    newest = df.groupBy(group).agg(F.max("ds").alias("ds"))
-    return df.join(F.broadcast(newest), [group, "ds"], "left_semi")
+        return df.where(F.col("ds") == F.lit(max_value(df, "ds")))
+    newest = [(r[group], r["ds"]) for r in df.groupBy(group).agg(F.max("ds").alias("ds")).collect()]
+    chosen = F.lit(False)
+    for value, ds in newest:
+        chosen = chosen | (F.col(group).eqNullSafe(F.lit(value)) & (F.col("ds") == F.lit(ds)))
+    return df.where(F.col("ds").isin(sorted({ds for _, ds in newest if ds is not None})) & chosen)
 
 
 def shift_day(ds: str, days: int) -> str:
