@@ -17,7 +17,7 @@ LINE_STATUS = {
     37: "等待出库", 38: "退款审核中", 39: "拒签商品", 40: "拒签完成", 41: "异常未入", 42: "异常已入",
     50: "强制完成", 23: "处理中", -2: "支付中", 45: "已签收待处理", 46: "巴拿马待生成",
     47: "巴拿马待支付", 21: "换货作废", 49: "放弃商品", 51: "等待卖家同意退货", 53: "退包作废",
-    52: "等待卖家同意换货", 54: "1688待生成", 55: "1688待支付", 56: "yino待生成", 57: "yino待支付",
+    52: "等待卖家同意换货", 54: "1688待生成", 55: "1688待支付", 56: "采购待生成", 57: "采购待支付",
     58: "仓库处理中",
 }
 LINE_STATUS_DEFAULT = "未知状态"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Countries: ISO alpha-2, ISO alpha-3, English name, Chinese name, UN region, UN sub-region,
@@ -74,14 +76,30 @@ MUNICIPALITIES = ["北京", "上海", "天津", "重庆"]
 AUTONOMOUS = {"广西": "广西壮族自治区", "内蒙古": "内蒙古自治区", "新疆": "新疆维吾尔自治区",
               "西藏": "西藏自治区", "宁夏": "宁夏回族自治区"}
 
-# Words that mark an IP-database detail text as a network operator rather than a city.
-ISP_WORDS = ["公司", "网络", "电信", "联通", "移动", "网通", "铁通", "DNS", "服务器", "信息", "科技", "互联",
-             "通讯", "数据中心", "ADSL", "CZ88", "ISP", "Hosting", "Cloud", "Internet", "Broadband", "Mobile",
-             "Telecom", "Networks", "Limited", "LLC", "Inc", "Corp", "GmbH"]
+# A settlement or district at the end of a detail text, after the operator's name if any.
+PLACE_PATTERN = r"(?:^|\s)([\u4E00-\u9FA5]{2,}(?:市|区|县|州|盟|旗|镇|乡|岛|府))\s*$"
 # Location texts that name no place.
 RESERVED_LOCATIONS = ["IANA", "保留地址", "本机地址", "局域网", "未知", "共享地址"]
 
 
+@lru_cache(maxsize=1)
+def all_countries() -> list[tuple]:
+    """Every ISO 3166 country: ``COUNTRIES``, and the others by code and name.
+
+    Codes and names of the others come from the Java runtime that Spark runs on; their regions,
+    income groups and memberships are NULL.
+    """
+    util = SparkSession.active()._jvm.java.util
+    known = {c[0] for c in COUNTRIES}
+    found = list(COUNTRIES)
+    for code in util.Locale.getISOCountries():
+        if code not in known:
+            country = util.Locale.Builder().setRegion(code).build()
+            names = [country.getDisplayCountry(language) for language in (util.Locale.ENGLISH, util.Locale.SIMPLIFIED_CHINESE)]
+            found.append((code, country.getISO3Country(), *names, *[None] * 8))
+    return found
+
+
 def province_keys() -> list[tuple[str, str]]:
     """(text to look for, province) pairs, longest text first."""
     pairs = []
@@ -98,7 +116,7 @@ def province_keys() -> list[tuple[str, str]]:
 
 def country_name_keys() -> list[tuple[str, str]]:
     """(Chinese country name, alpha-2) pairs, longest name first."""
-    return sorted([(c[3], c[0]) for c in COUNTRIES], key=lambda kv: (-len(kv[0]), kv[0]))
+    return sorted([(c[3], c[0]) for c in all_countries()], key=lambda kv: (-len(kv[0]), kv[0]))
 
 
 def _pairs_literal(pairs: list[tuple[str, str]]) -> Column:
@@ -117,8 +135,11 @@ def country_match_key(text: Column) -> Column:
     return F.when(key == "", F.trim(text)).otherwise(key)
 
 
-def has_any(text: Column, words: list[str]) -> Column:
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | (F.instr(text, w) > 0)
-    return F.coalesce(cond, F.lit(False))
+def is_place(detail: Column, location: Column) -> Column:
+    """Whether a detail text names a place and not who runs the network.
+
+    Chinese texts name a place if they end like one.  Abroad, where cities have no such ending,
+    any single Chinese name of three characters or more counts; operators' short names have two.
+    """
+    abroad = ~location.rlike("[省市]") & detail.rlike("^[\u4E00-\u9FA5·]{3,}$") & ~detail.rlike("中心$|公司$")
+    return F.coalesce(detail.rlike(PLACE_PATTERN) | abroad, F.lit(False))

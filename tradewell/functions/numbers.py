@@ -33,11 +33,10 @@ def parse_volume(col: Column) -> Column:
 
     The first ``digits*digits*digits`` match counts and surrounding text is ignored.
     No match, NULL or blank gives 0; a matched run that is not a number gives NULL.
-    Each side is read as a decimal below 10^8, rounded to 4 places.
+    A volume too large for the money type gives NULL.
     """
     whole = F.regexp_extract(col, VOLUME_PATTERN, 0)
-    sides = [F.round(F.regexp_extract(col, VOLUME_PATTERN, i).try_cast("decimal(38,10)"), 4)
-             .try_cast("decimal(12,4)") for i in (1, 2, 3)]
-    product = F.round(sides[0] * sides[1] * sides[2], 4).cast(MONEY)
+    sides = [F.regexp_extract(col, VOLUME_PATTERN, i).try_cast("decimal(22,8)") for i in (1, 2, 3)]
+    product = F.round(F.try_multiply(F.try_multiply(sides[0], sides[1]), sides[2]), 4).try_cast(MONEY)
     return (F.when(col.isNull() | (whole == ""), F.lit(0).cast(MONEY))
             .otherwise(product))

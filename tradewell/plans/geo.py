@@ -9,7 +9,7 @@ from tradewell.functions import geo
 from tradewell.functions.ip import ip_bucket, ipv4_to_long, is_private_ip
 from tradewell.functions.text import UNKNOWN, is_blank
 from tradewell.plans.inputs import Sources
-from tradewell.session import scratch_path
+from tradewell.session import cut_lineage, scratch_path
 from tradewell.sources.sinks import append_partition, export_csv, read_partitioned
 from tradewell.sources.tables import pick_per_key
 
@@ -18,7 +18,7 @@ BUCKET_BITS = 16
 
 def country_table(spark: SparkSession) -> DataFrame:
     """The country reference rows."""
-    return spark.createDataFrame(geo.COUNTRIES, geo.COUNTRY_SCHEMA)
+    return spark.createDataFrame(geo.all_countries(), geo.COUNTRY_SCHEMA)
 
 
 def country_aliases(countries: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def export_unresolved_ips(spark: SparkSession, src_dir: str, path: str | None =
             .select("ip").orderBy("ip"))
     target = path or scratch_path(spark, "unresolved_ips_csv")
     export_csv(rows, target)
-    return spark.read.option("header", True).csv(target).select("ip")
+    return spark.read.option("header", True).option("escape", '"').csv(target).select("ip")
 
 
 def parse_location(location, detail):
@@ -138,7 +138,9 @@ def parse_location(location, detail):
     det = F.trim(F.coalesce(detail, F.lit("")))
     prov = geo.longest_contained(loc, geo.province_keys())
     cntry = geo.longest_contained(loc, geo.country_name_keys())
-    det_is_city = (det != "") & ~geo.has_any(det, geo.ISP_WORDS)
+    place = F.regexp_extract(det, geo.PLACE_PATTERN, 1)
+    det = F.when(place != "", place).otherwise(det)
+    det_is_city = geo.is_place(det, loc)
     cn_rest = F.trim(F.replace(loc, prov["k"], F.lit("")))
     cn_city = (F.when(cn_rest != "", cn_rest).when(det_is_city, det).otherwise(F.lit(UNKNOWN)))
     fx_rest = F.trim(F.replace(loc, cntry["k"], F.lit("")))
@@ -190,9 +192,9 @@ def refresh_ip_geo(spark: SparkSession, src_dir: str, bizdate: str | None = None
     except Exception as exc:  # first run: the table folder does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    fresh = ip_geo_from(new_ips, src.ip_block)
+    fresh = cut_lineage(ip_geo_from(new_ips, src.ip_block))
     append_partition(fresh, target, day)
-    return read_partitioned(spark, target).where(F.col("ds") == day).select("reg_ip", "cntry_cd", "prov", "city", "ds")
+    return fresh.select("reg_ip", "cntry_cd", "prov", "city", F.lit(day).alias("ds"))
 
 
 def current_users(user_acct: DataFrame) -> DataFrame:
