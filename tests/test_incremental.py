@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.compare import norm_rows
-from tradewell.operators.skew import HOT_KEY_CONF
 from tradewell.plans import operations, orders, tracking
 from tradewell.plans.inputs import Sources
 from tradewell.sources.tables import shift_day
@@ -60,19 +59,42 @@ def test_streamed_milestones_equal_batch(spark, small_dir):
     assert norm_rows(streamed.collect()) == norm_rows(batch.select(*streamed.columns).collect())
 
 
-def test_tracking_skew_path_matches_plain_path(spark, small_dir):
-    plain = tracking.sequence_tracking_events(spark, small_dir).collect()
-    spark.conf.set(HOT_KEY_CONF, "50")
-    try:
-        chain = tracking.TrackingChain(spark, small_dir)
-        assert chain.hot, "expected hot waybills at this threshold"
-        skewed = chain.sequenced.collect()
-        timeline = tracking.timeline_from(chain.sequenced, chunk=7).collect()
-    finally:
-        spark.conf.unset(HOT_KEY_CONF)
-    assert norm_rows(plain) == norm_rows(skewed)
-    reference = tracking.timeline_from(tracking.TrackingChain(spark, small_dir).sequenced).collect()
-    assert norm_rows(timeline) == norm_rows(reference)
+def test_tracking_sequence_is_the_same_for_any_slices(spark, small_dir):
+    chain = tracking.TrackingChain(spark, small_dir)
+    clean = tracking.dedupe_events(chain.joined)
+    assert norm_rows(tracking.sequence_events(clean, slices=61).collect()) == norm_rows(chain.sequenced.collect())
+    timeline = [norm_rows(tracking.timeline_from(chain.sequenced, **kw).collect()) for kw in ({}, {"chunk": 7})]
+    assert timeline[0] == timeline[1]
+
+
+def test_daily_milestones_include_operations_that_land_late(spark, small_dir, tmp_path):
+    ops = Sources(spark, small_dir).ord_op
+    days = sorted(r["ds"] for r in ops.select("ds").distinct().collect())[-7:]
+    for day in days:
+        landed = ops.where(F.col("ds") <= day)
+        last = operations.run_milestones(spark, landed, str(tmp_path / "milestones"), day)
+    full = operations.milestones_upto(ops, days[-1])
+    assert norm_rows(last.drop("ds").collect()) == norm_rows(full.collect())
+
+
+def test_newest_snapshot_is_a_literal_partition_filter(spark, small_dir, tmp_path):
+    events = Sources(spark, small_dir).trk_event
+    events.write.partitionBy("ds").parquet(str(tmp_path / "trk_event.parquet"))
+    latest = tracking.latest_tracking_snapshot(spark, str(tmp_path))
+    assert latest.count() == tracking.latest_tracking_snapshot(spark, small_dir).count()
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "2026" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_streams_follow_folder_tables(spark, small_dir, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    ops = Sources(spark, small_dir).ord_op
+    early = F.col("ds") <= "20260601"
+    ops.where(early).write.parquet(f"{src}/ord_op.parquet")
+    jobs.stream_item_milestones(spark, src, work)
+    ops.where(~early).write.mode("append").parquet(f"{src}/ord_op.parquet")
+    streamed = jobs.stream_item_milestones(spark, src, work)
+    assert norm_rows(streamed.collect()) == norm_rows(operations.pivot_milestones(ops).select(*streamed.columns).collect())
 
 
 def test_stage_counts_balance(spark, small_dir):

@@ -7,6 +7,7 @@ import random
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tradewell.functions.codes import size_class
@@ -15,11 +16,10 @@ from tradewell.functions.text import mask_pii
 from tradewell.functions.times import parse_event_time
 from tradewell.operators.allocation import allocate_exact, allocate_rounded, share
 from tradewell.operators.merge import merge_snapshot
-from tradewell.operators.sequence import number_per_key, with_neighbours
-from tradewell.operators.skew import join_hot_aware
+from tradewell.operators.sequence import sequence_per_key
 from tradewell.plans.catalog import category_dim_from
 from tradewell.plans.geo import parse_location, resolve_country
-from tradewell.plans.rates import exch_rate_dim_from
+from tradewell.plans.rates import exch_rate_dim_from, to_cny
 from tradewell.plans.tracking import sequence_events
 from tradewell.sources.sinks import overwrite_partition, read_partitioned
 
@@ -110,23 +110,29 @@ def test_preferred_rate_and_fallback(spark):
 
 def test_volume_parsing(spark):
     df = spark.createDataFrame([("10*20*3.5",), ("未知",), (None,), ("box 10*20*3.5 cm",), ("10x20x3",), ("",),
-                                ("1.2.3*1*1",), (".*1*1",)], "v string")
+                                ("1.2.3*1*1",), (".*1*1",),
+                                ("100000000*1*1",), ("99999*99999*99999",)], "v string")
     out = {r["v"]: r["vol"] for r in df.select("v", parse_volume(F.col("v")).alias("vol")).collect()}
     assert out["10*20*3.5"] == D("700.0000") and out["box 10*20*3.5 cm"] == D("700.0000")
     assert out["未知"] == out[None] == out["10x20x3"] == out[""] == D("0.0000")
     assert out["1.2.3*1*1"] is None and out[".*1*1"] is None
+    assert out["100000000*1*1"] == D("100000000.0000") and out["99999*99999*99999"] is None
 
 
 def test_masking(spark):
     # Names, addresses and contacts below are made up for the test.
     df = spark.createDataFrame([("Signed by Jo Doe, mail a@example.com",), ("call +44 7700 900-123 now",),
-                                ("签收人：张三丰 已签收",), ("Delivered to 12 Baker Street, London",), (None,)], "t string")
+                                ("签收人：张三丰 已签收",), ("Delivered to 12 Baker Street, London",), (None,),
+                                ("Collected by Mrs Ana de Souza at the depot",), ("Arrived at Paris hub, sorted by machine",),
+                                ("收货地址：幸福路18号2栋；已派送",)], "t string")
     out = [r[0] for r in df.select(mask_pii(F.col("t"))).collect()]
-    assert out[0] == "signed by [NAME], mail [EMAIL]"
+    assert out[0] == "Signed by [NAME], mail [EMAIL]"
     assert out[1] == "call [PHONE] now"
     assert out[2].startswith("签收人：[NAME]")
     assert "[ADDRESS]" in out[3]
     assert out[4] is None
+    assert out[5] == "Collected by Mrs [NAME] at the depot" and out[6] == "Arrived at Paris hub, sorted by machine"
+    assert out[7] == "收货地址：[ADDRESS]；已派送"
 
 
 def test_event_time_parsing(spark):
@@ -159,26 +165,35 @@ def _random_events(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "k string, t int, d string, p string")
 
 
-def test_hot_key_numbering_equals_window(spark):
+def test_sequence_equals_one_window(spark):
     df = _random_events(spark)
-    order = [F.col("t").asc_nulls_last(), F.col("d").asc()]
-    plain = number_per_key(df, "k", order, "seq")
-    skewed = number_per_key(df, "k", order, "seq", hot=["HOT"], slices=7)
-    a = plain.select("k", "d", "seq").collect()
-    b = skewed.select("k", "d", "seq").collect()
-    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
-    n1 = with_neighbours(plain, "k", "seq", ["d", "p"])
-    n2 = with_neighbours(skewed, "k", "seq", ["d", "p"], hot=["HOT"])
-    cols = ["k", "seq", "prev_d", "next_d", "prev_p", "next_p"]
-    assert sorted(map(tuple, n1.select(*cols).collect()), key=repr) == sorted(map(tuple, n2.select(*cols).collect()), key=repr)
-
-
-def test_hot_key_join_equals_join(spark):
-    big = _random_events(spark, 500)
-    small = spark.createDataFrame([("HOT", 1), ("K1", 2), ("K2", 3)], "k string, v int")
-    a = big.join(small, "k").collect()
-    b = join_hot_aware(big, small, "k", ["HOT"]).collect()
-    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), F.col("d"))
+    plain = df.select("*", F.row_number().over(w).alias("seq"), *[f(c).over(w) for c in ("d", "p") for f in (F.lag, F.lead)])
+    for slices in (1, 7, 200):
+        got = sequence_per_key(df, "k", [F.col("t").asc_nulls_last(), F.col("d").asc()], "seq", ["d", "p"], slices)
+        assert got.columns == ["k", "t", "d", "p", "seq", "prev_d", "next_d", "prev_p", "next_p"]
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_one_key_with_over_a_million_rows_is_numbered_without_gaps(spark):
+    n = 1_200_000
+    df = spark.range(0, n, 1, 12).select(F.lit("K").alias("k"), ((F.col("id") * 7919) % n).alias("t"), F.lit("x").alias("more"))
+    got = sequence_per_key(df, "k", [F.col("t").asc()], "seq", ["t"])
+    right = ((F.col("seq") == F.col("t") + 1) & F.col("prev_t").eqNullSafe(F.when(F.col("t") > 0, F.col("t") - 1))
+             & F.col("next_t").eqNullSafe(F.when(F.col("t") < n - 1, F.col("t") + 1)))
+    assert got.where(right).count() == n
+
+
+def test_amounts_keep_all_decimals_until_the_product(spark):
+    df = spark.createDataFrame([(D("1.00005"), D("7.000000")), (D("-2.000049999"), D("3.5")), (D("99999999.123456789"), D("7.1"))],
+                               "a decimal(38,18), r decimal(18,6)")
+    got = [r[0] for r in df.select(to_cny(F.col("a"), F.col("r"))).collect()]
+    assert got == [D("7.0004"), D("-7.0002"), D("709999993.7765")]
+
+
+def test_countries_beyond_the_main_markets(spark):
+    df = spark.createDataFrame([("Denmark",), ("greece",), ("FI",), ("MAR",), ("丹麦",)], "t string")
+    assert [r["cntry_cd"] for r in resolve_country(df, "t").orderBy("t").collect()] == ["DK", "FI", "MA", "GR", "DK"]
 
 
 def test_size_classes(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewell.functions import codes
@@ -81,6 +81,11 @@ def returned_lines(ord_op: DataFrame, bizdate: str) -> DataFrame:
             .select(F.col("item_id").alias("_ret_item")).distinct().withColumn("_returned", F.lit(True)))
 
 
+def ds_line_abnormal(del_flag: Column, status: Column) -> Column:
+    """Whether a drop-ship line was deleted or has a status without turnover."""
+    return F.coalesce(del_flag == 1, F.lit(False)) | F.coalesce(status.isin(*codes.ABNORMAL_DS_STATUS), F.lit(False))
+
+
 def gmv_per_line_from(src: Sources, bizdate: str) -> DataFrame:
     """Abnormal flag and order, parcel and total GMV per native line."""
     lines = current_order_lines_from(src.ord_line, bizdate)
@@ -104,7 +109,7 @@ def gmv_per_line_from(src: Sources, bizdate: str) -> DataFrame:
           .join(returned_lines(src.ord_op, bizdate), F.col("item_no") == F.col("_ret_item"), "left"))
 
     tests = [
-        (F.col("ds_del_flag") == 1) | F.col("ds_status").isin(*codes.ABNORMAL_DS_STATUS),
+        ds_line_abnormal(F.col("ds_del_flag"), F.col("ds_status")),
         F.col("order_status").isin(*codes.ABNORMAL_ORDER_STATUS),
         F.col("goods_status").isin(*codes.ABNORMAL_LINE_STATUS),
         F.col("pay_status").isin(*codes.ABNORMAL_PAY_STATUS) | F.col("bag_status").isin(*codes.ABNORMAL_BAG_STATUS),

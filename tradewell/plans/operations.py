@@ -78,8 +78,13 @@ def milestones_upto(ord_op: DataFrame, bizdate: str) -> DataFrame:
 
 
 def advance_milestones(ord_op: DataFrame, previous: DataFrame, day: str) -> DataFrame:
-    """Pivot day ``day`` and merge it over the previous partition."""
-    today = pivot_milestones(operations_of_day(ord_op, day))
+    """Pivot what landed on ``day`` or later and merge it over the previous partition.
+
+    Operations land up to days after they happened; a run takes those that the runs before
+    it can't have seen, whenever they were created up to the end of ``day``.
+    """
+    landed = (F.col("ds") >= day) & (F.col("create_time") < day_start(day, 1))
+    today = pivot_milestones(ord_op.where(landed))
     return merge_max(today, previous.select("ord_line_no", *MILESTONE_COLUMNS), ["ord_line_no"], MILESTONE_COLUMNS)
 
 

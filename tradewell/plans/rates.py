@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewell.functions.numbers import money
 from tradewell.plans.inputs import Sources, resolve_bizdate
+from tradewell.plans.publish import publish_day
 from tradewell.sources.tables import pick_per_key
 
 RATE6 = "decimal(18,6)"
@@ -51,10 +52,12 @@ def exch_rate_dim_from(fx_rate: DataFrame, bizdate: str) -> DataFrame:
         F.col("update_time").alias("upd_time"), F.lit(bizdate).alias("ds"))
 
 
-def build_exch_rate_dim(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
+def build_exch_rate_dim(spark: SparkSession, src_dir: str, bizdate: str | None = None,
+                        table_dir: str | None = None) -> DataFrame:
     """Daily currency dimension: newest rate row per currency and its preferred rate to CNY."""
     src = Sources(spark, src_dir)
-    return exch_rate_dim_from(src.fx_rate, resolve_bizdate(src, bizdate))
+    day = resolve_bizdate(src, bizdate)
+    return publish_day(exch_rate_dim_from(src.fx_rate, day), "exchange_rates", day, table_dir)
 
 
 def attach_rate(df: DataFrame, ccy: Column, rates: DataFrame) -> DataFrame:
@@ -69,10 +72,13 @@ def attach_rate(df: DataFrame, ccy: Column, rates: DataFrame) -> DataFrame:
 def to_cny(amount: Column, rate: Column) -> Column:
     """``round(amount * rate, 4)`` half-up.
 
-    The amount is narrowed to the 4-decimal money scale first so that
-    ``decimal(18,4) * decimal(18,6)`` keeps all 10 decimals and the one rounding is exact.
+    A decimal product has no room for 18 decimals next to large amounts, so the first four
+    decimals and the rest are multiplied apart, each exactly.
     """
-    return money(amount.cast("decimal(18,4)") * rate.cast("decimal(18,6)"))
+    factor, precise = rate.cast("decimal(18,6)"), amount.cast("decimal(38,18)")
+    high = (F.floor(precise * 10000) / 10000).cast("decimal(18,4)")
+    rest = (precise - high).cast("decimal(18,14)")
+    return money(high * factor + (rest * factor).cast("decimal(28,14)"))
 
 
 def ds_lines_as_of(ds_line: DataFrame, bizdate: str) -> DataFrame:

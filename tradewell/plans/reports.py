@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewell.functions.keys import surrogate_key
 from tradewell.functions.times import elapsed, from_epoch
-from tradewell.plans.fees import gmv_per_line_from
+from tradewell.plans.fees import ds_line_abnormal, gmv_per_line_from
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.orders import current_order_lines_from, order_snapshot_from
 from tradewell.plans.parcels import newest_parcels
@@ -35,8 +35,7 @@ def monitor_from(src: Sources, bizdate: str, follow_up: DataFrame) -> DataFrame:
         "pkg_no", "trk_no", "order_no", "exprs_nm", "rcv_cntry",
         F.when(shipped, "NOT_RCV").otherwise("NOT_SND").alias("status_cd"), "create_time",
         from_epoch(F.col("trk_crt_time"), "ms").alias("snd_time"),
-        elapsed(F.col("create_time"), as_of, "day", floor_zero=True).alias("age_days"),
-        F.lit(bizdate).alias("ds"))
+        elapsed(F.col("create_time"), as_of, "day", floor_zero=True).alias("age_days"))
 
 
 def monitor_undelivered_parcels(spark: SparkSession, src_dir: str, follow_up: DataFrame,
@@ -81,7 +80,7 @@ def reconcile_native_ds_lines(spark: SparkSession, src_dir: str, bizdate: str |
 
     Shared columns come from the native side when present, else the drop-ship side;
     GMV takes the drop-ship purchase amount when a drop-ship line exists, zeroed when
-    the native line is abnormal.  Several native lines on one drop-ship line each carry
+    either line is abnormal.  Several native lines on one drop-ship line each carry
     its figures, so sums over drop-ship amounts count it once per native line.
     """
     src = Sources(spark, src_dir)
@@ -98,10 +97,12 @@ def reconcile_native_ds_lines(spark: SparkSession, src_dir: str, bizdate: str |
     d = ds_lines.select(F.col("id").alias("ds_line_id"), F.col("user_id").alias("d_user_id"),
                         F.col("nums").alias("d_nums"), F.col("status").alias("d_status"),
                         F.col("purchase_amount").cast("decimal(18,4)").alias("d_pur_amt"),
-                        F.col("create_time").alias("d_create_time"), "shop_id", "currency")
+                        F.col("create_time").alias("d_create_time"), "shop_id", "currency",
+                        ds_line_abnormal(F.col("del_flag"), F.col("status")).alias("d_abnormal"))
     out = pairs.join(n, "item_no", "left").join(d, "ds_line_id", "left")
     zero = F.lit(0).cast("decimal(18,4)")
-    ds_gmv = F.when(F.coalesce(F.col("is_abnormal"), F.lit(0)) == 1, zero).otherwise(
+    abnormal = (F.coalesce(F.col("is_abnormal"), F.lit(0)) == 1) | F.coalesce("d_abnormal", F.lit(False))
+    ds_gmv = F.when(abnormal, zero).otherwise(
         F.greatest(F.coalesce(F.col("d_pur_amt"), zero), zero))
     return out.select(
         "rel_key", "item_no", "ds_line_id", "native_order_no", "ds_order_id", "is_matched",
@@ -109,6 +110,6 @@ def reconcile_native_ds_lines(spark: SparkSession, src_dir: str, bizdate: str |
         F.coalesce("n_create_time", "d_create_time").alias("crt_time"),
         F.col("n_status").alias("tb_line_stat"), F.col("n_order_status").alias("tb_ord_stat"),
         F.col("d_status").alias("ds_line_stat"), "shop_id", F.upper(F.trim("currency")).alias("ds_ccy"),
-        F.coalesce(F.col("is_abnormal"), F.lit(0)).alias("is_abnormal"),
+        F.when(abnormal, 1).otherwise(0).cast("long").alias("is_abnormal"),
         F.when(F.col("ds_line_id").isNotNull(), ds_gmv).otherwise(F.col("tot_gmv")).cast("decimal(18,4)").alias("tot_gmv"),
         F.lit(day).alias("ds"))

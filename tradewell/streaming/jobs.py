@@ -18,10 +18,17 @@ MAX_FILES_PER_TRIGGER = 100
 
 
 def table_stream(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
-    """Stream the files of one source table with the table's own schema."""
-    schema = spark.read.parquet(table_path(src_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(src_dir.rstrip("/")))
+    """Stream the files of one source table with the table's own schema.
+
+    A table stored as a folder is followed as files arrive in it; one stored as a single
+    file is read once.
+    """
+    path = table_path(src_dir, name)
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER))
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(src_dir.rstrip("/"))
 
 
 def run_to_end(query) -> None:

@@ -27,7 +27,3 @@ def read_current(spark: SparkSession, table_dir: str, keys: list[str], schema: s
     rows = reader.parquet(table_dir)
     return pick_per_key(rows, keys, [F.col("_batch").desc()]).drop("_batch", "batch")
 
-
-def compact(spark: SparkSession, table_dir: str, keys: list[str], target_dir: str) -> None:
-    """Write the current table of an upsert log as one snapshot (for periodic compaction)."""
-    read_current(spark, table_dir, keys).write.mode("overwrite").parquet(target_dir)
