@@ -29,6 +29,7 @@ PIVOTS = 64
 LEAF_SETS = 16
 SIGNATURE_WORDS = 16  # 64-bit words of a bitmap
 SIZE_STEP = 1.25
+FILTER_BITS = 1 << 22
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,8 +186,38 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def part_keys(docs: DataFrame, percent: int, words: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """``node`` and ``key`` of every part of every set; ``wanted`` marks the hashes of keys that matter."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in blocks(batches):
+            tokens, bounds = shingle_sets(data, offsets, words)
+            row, key = agreement_keys(tokens, bounds, percent)
+            if wanted is not None:
+                matter = wanted[(key % np.uint64(FILTER_BITS)).astype(np.int64)]
+                row, key = row[matter], key[matter]
+            yield pa.record_batch({"node": set_ids(tokens, bounds)[row], "key": key.view(np.int64)})
+
+    return docs.select("text").mapInArrow(deal, "node long, key long")
+
+
+def set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit id for each set, the same for equal sets."""
+    sums = np.zeros(len(tokens) + 1, np.uint64)
+    np.cumsum(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Marks by hash which keys may be among ``keys``, in a table of fixed size."""
+    mask = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = keys.select(mask.cast("int").alias("bit")).distinct().toArrow()
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[found.column("bit").to_numpy()] = True
+    return wanted
+
+
 def _links_within(members: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
-    """Links among the sets of each block; ``members`` has ``block``, ``node`` and the ``row_key`` of a text."""
+    """Links among the sets of each block; ``members`` has ``block`` and ``node``, ``texts`` a text of each node."""
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked() -> pa.RecordBatch:
             nodes = list(held)
@@ -204,11 +235,11 @@ def _links_within(members: DataFrame, texts: DataFrame, percent: int, words: int
                 held[node] = tokens[bounds[k]:bounds[k + 1]].copy()
         yield linked()
 
-    return (texts.join(members, "row_key").select("block", "node", "text")
+    return (texts.join(members, "node").select("block", "node", "text")
             .repartition("block").sortWithinPartitions("block").mapInArrow(traverse, "a long, b long"))
 
 
-def _split_large(blocks_of: DataFrame, keys: DataFrame, row_of: DataFrame, texts: DataFrame, percent: int, words: int,
+def _split_large(blocks_of: DataFrame, keys: DataFrame, texts: DataFrame, percent: int, words: int,
                  block_sets: int) -> DataFrame:
     """Links of blocks with more sets than one task should hold, exact like the others.
 
@@ -222,7 +253,7 @@ def _split_large(blocks_of: DataFrame, keys: DataFrame, row_of: DataFrame, texts
               .select("block", "node", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk")))
     dealt = blocks_of.select("block", "node", F.pmod(F.hash("node"), chunks).alias("chunk")).union(pivots).distinct()
     dealt = dealt.select(F.xxhash64("block", "chunk").alias("block"), "node")
-    first = stored(_links_within(dealt.join(row_of, "node"), texts, percent, words), "set_links")
+    first = stored(_links_within(dealt, texts, percent, words), "set_links")
     label = blocks_of.select("node").join(connected_components(first), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))
     inside = stored(keys.join(label, "node"), "set_parts")
@@ -233,7 +264,7 @@ def _split_large(blocks_of: DataFrame, keys: DataFrame, row_of: DataFrame, texts
     pairs = (inside.join(open_parts.select("key", chunks.alias("chunks")), "key").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node").distinct())
-    return first.union(_links_within(pairs.join(row_of, "node"), texts, percent, words))
+    return first.union(_links_within(pairs, texts, percent, words))
 
 
 def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -246,41 +277,35 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
     of NULL ids only has a NULL id.  An empty table gives no rows; other columns are ignored.
     N-grams are compared by 64-bit hashes.
     """
-    texts = docs.select(row_key(), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             tokens, bounds = shingle_sets(data, offsets, words)
-            sums = np.zeros(len(tokens) + 1, np.uint64)
-            np.cumsum(mix(tokens ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
             size = np.diff(bounds)
-            node = mix(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
-            row, key = agreement_keys(tokens, bounds, percent)
-            order = np.argsort(row, kind="stable")
-            at = np.searchsorted(row[order], np.arange(rows.num_rows + 1)).astype(np.int32)
-            yield pa.record_batch({
-                "doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"), "n_shingles": size,
-                "node": pa.array(node, mask=size == 0),
-                "keys": pa.ListArray.from_arrays(pa.array(at), pa.array(key[order].view(np.int64)))})
+            yield pa.record_batch({"doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"), "n_shingles": size,
+                                   "node": pa.array(set_ids(tokens, bounds), mask=size == 0)})
 
     signed = stored(docs.select("doc_id", row_key(), "text").mapInArrow(
-        sign, f"doc_id {id_type}, row_key long, n_shingles long, node long, keys array<long>"), "set_signatures")
-    keys = signed.select(F.explode("keys").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    meet = keys.join(shared.select("key", "low"), "key").where("node <> low").select("node", "low").distinct()
+        sign, f"doc_id {id_type}, row_key long, n_shingles long, node long"), "set_signatures")
+    shared = stored(part_keys(docs, percent, words).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low < high"), "shared_parts")
+    # Most parts belong to one set only; those are left out before the keys are shuffled again.
+    keys = part_keys(docs, percent, words, key_filter(shared)).join(shared.select("key", "low"), "key")
+    keys = stored(keys.distinct(), "set_parts")
+    meet = keys.where("node <> low").select("node", "low").distinct()
     block = connected_components(meet).select("node", F.col("component").alias("block"))
     row_of = signed.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"))
     members = stored(block.join(row_of, "node"), "set_blocks")
+    texts = stored(docs.select(row_key(), "text").join(members.select("node", "row_key"), "row_key").select("node", "text"), "set_texts")
     sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > block_sets)
-    large = stored(members.join(sizes, "block").select("block", "node", "row_key", "sets"), "large_blocks")
-    links = _links_within(members.join(large.select("block").distinct(), "block", "left_anti"), texts, percent, words)
+    large = stored(members.join(sizes, "block").select("block", "node", "sets"), "large_blocks")
+    links = _links_within(members.select("block", "node").join(large.select("block").distinct(), "block", "left_anti"), texts, percent, words)
     if not large.isEmpty():
-        inside = keys.join(large.select("node"), "node", "left_semi").distinct()
-        links = links.union(_split_large(large.select("block", "node", "sets"), inside, large.select("node", "row_key"),
-                                         texts, percent, words, block_sets))
+        inside = keys.select("key", "node").join(large.select("node"), "node", "left_semi")
+        links = links.union(_split_large(large, inside, texts, percent, words, block_sets))
     component = connected_components(links)
-    labelled = (signed.drop("keys").join(component, "node", "left")
+    labelled = (signed.join(component, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     first = (labelled.where("component is not null").groupBy("component")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("row_key").alias("key"))).alias("first")))
