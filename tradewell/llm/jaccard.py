@@ -257,13 +257,13 @@ def _split_large(blocks_of: DataFrame, keys: DataFrame, texts: DataFrame, percen
     label = blocks_of.select("node").join(connected_components(first), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"))
     inside = stored(keys.join(label, "node"), "set_parts")
-    open_parts = (inside.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.count(F.lit(1)).alias("sets")).where("low < high"))
-    chunks = F.ceil(F.col("sets") / (block_sets // 2)).cast("int")
-    own = F.pmod(F.hash("node"), F.col("chunks"))
-    pairs = (inside.join(open_parts.select("key", chunks.alias("chunks")), "key").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node").distinct())
+    open_parts = inside.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    dealt = blocks_of.select("node", "block", F.pmod(F.hash("node"), chunks).alias("own"))
+    left = stored(inside.select("key", "node").join(open_parts.select("key"), "key").join(dealt, "node"), "open_parts")
+    # A set visits each pair of chunks once, however many parts call for it.
+    present = left.groupBy("key").agg(F.collect_set("own").alias("others"))
+    pairs = (left.join(present, "key").withColumn("other", F.explode("others"))
+             .select(F.xxhash64("block", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node").distinct())
     return first.union(_links_within(pairs, texts, percent, words))
 
 
