@@ -9,7 +9,7 @@ from tradewell.functions import codes
 from tradewell.functions.keys import valid_key
 from tradewell.functions.numbers import MONEY, parse_volume
 from tradewell.functions.times import from_epoch
-from tradewell.operators.allocation import RATE, allocate_physical, share
+from tradewell.operators.allocation import RATE, allocate_physical
 from tradewell.plans.fees import FEES, ds_line_abnormal, ds_parcel_fees_from, exact_fees_from, gmv_per_line_from
 from tradewell.plans.geo import current_users, resolve_country
 from tradewell.plans.inputs import Sources, resolve_bizdate
@@ -191,13 +191,10 @@ def build_ds_line_wide(spark: SparkSession, src_dir: str, bizdate: str | None =
     latest_native = pick_per_key(native, ["plugin_line_id"], [F.col("create_time").desc(), F.col("item_no").desc()]) \
         .select(F.col("plugin_line_id").alias("_pl"), F.col("item_no").alias("tb_ord_line_no"),
                 F.col("goods_status").alias("tb_line_stat"))
-    native_abnormal = gmv_per_line_from(src, day).select(F.col("item_no").alias("tb_ord_line_no"),
-                                                         F.col("is_abnormal").alias("tb_abnormal"))
-    latest_native = latest_native.join(native_abnormal, "tb_ord_line_no", "left")
     miles = milestones_upto(src.ord_op, day).withColumnRenamed("ord_line_no", "tb_ord_line_no")
     df = (base.join(fees, F.col("id") == F.col("ds_line_id"), "left")
           .join(latest_native, F.col("id") == F.col("_pl"), "left").join(miles, "tb_ord_line_no", "left"))
-    abnormal = (ds_line_abnormal(F.col("del_flag"), F.col("status")) | F.coalesce(F.col("tb_abnormal") == 1, F.lit(False))
+    abnormal = (ds_line_abnormal(F.col("del_flag"), F.col("status")) | F.coalesce(F.col("tb_line_stat").isin(*codes.ABNORMAL_LINE_STATUS), F.lit(False))
                 | F.coalesce(F.col("ref_cnt") > 0, F.lit(False)) | F.col("rtn_req_time").isNotNull()
                 | F.col("rtn_cmpl_time").isNotNull() | F.col("ord_ref_time").isNotNull())
     zero = F.lit(0).cast(MONEY)
