@@ -44,7 +44,9 @@ class DigestIndex:
         """Append those (digest, keep_id) whose digest the index lacks; digests are distinct."""
         fresh = candidates.join(self.rows().hint("merge"), "digest", "left_anti").select("digest", "keep_id")
         fresh = stored(fresh, "fresh_digests")  # a table can't be read while it is appended to
-        (fresh.repartition(self.buckets, "digest").write.mode("append").format("parquet")
+        # A bucket's rows meet in one task, so an append adds one file a bucket however many tasks run.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        (fresh.repartition(bucket).write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.location).saveAsTable(self.table))
 
 
