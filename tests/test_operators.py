@@ -18,6 +18,7 @@ from tradewell.operators.allocation import allocate_exact, allocate_rounded, sha
 from tradewell.operators.merge import merge_snapshot
 from tradewell.operators.sequence import sequence_per_key
 from tradewell.plans.catalog import category_dim_from
+from tradewell.plans.fees import physical_shares_from
 from tradewell.plans.geo import parse_location, resolve_country
 from tradewell.plans.rates import exch_rate_dim_from, to_cny
 from tradewell.plans.tracking import sequence_events
@@ -50,6 +51,23 @@ def test_exact_allocation_negative_fee_adds_up(spark):
     assert sum(r["alloc_rate"] for r in rows) == D("1.0000")
 
 
+def test_parcel_weight_and_volume_follow_the_lines_own_measures(spark):
+    lines = spark.createDataFrame(
+        [("a", "heavy", D("3"), "1*1*1"), ("b", "heavy", D("1"), "9*9*9"), ("c", "bulky", D("9"), "1*1*1"),
+         ("d", "bulky", D("1"), "3*1*1"), ("e", "bulky", None, None), ("f", "unmeasured", None, "n/a"),
+         ("g", "-99", D("5"), "1*1*1"), ("h", None, D("5"), "1*1*1"), ("i", "unknown", D("5"), "1*1*1")],
+        "item_no string, package_no string, weight decimal(38,18), volume string")
+    when = dt.datetime(2026, 7, 1)
+    parcels = spark.createDataFrame(
+        [("heavy", D("10"), None, D("2"), D("2"), D("2"), when), ("bulky", D("10"), 1, D("2"), D("4"), D("5"), when),
+         ("unmeasured", D("10"), 0, D("2"), D("2"), D("2"), when)],
+        "pkg_no string, actl_wt decimal(18,4), is_vol_wt_on int, pkg_len decimal(18,4), pkg_wid decimal(18,4), "
+        "pkg_hgt decimal(18,4), update_time timestamp_ntz")
+    out = {r["item_no"]: (r["alloc_wt"], r["alloc_vol"]) for r in physical_shares_from(lines, parcels).collect()}
+    assert out == {"a": (D("7.5"), 0), "b": (D("2.5"), 0), "c": (0, D("10")), "d": (0, D("30")), "e": (0, 0), "f": (0, 0),
+                   "i": (0, 0)}
+
+
 def test_rounded_allocation_loses_remainder(spark):
     df = spark.createDataFrame([(D("1"), D("3"), D("10"))] * 3, "w decimal(18,4), total decimal(18,4), fee decimal(18,4)")
     rows = allocate_rounded(df, share(F.col("w"), F.col("total")), ["fee"]).collect()

@@ -9,8 +9,8 @@ from tradewell.functions import codes
 from tradewell.functions.keys import valid_key
 from tradewell.functions.numbers import MONEY, parse_volume
 from tradewell.functions.times import from_epoch
-from tradewell.operators.allocation import RATE, allocate_physical
-from tradewell.plans.fees import FEES, ds_line_abnormal, ds_parcel_fees_from, exact_fees_from, gmv_per_line_from
+from tradewell.plans.fees import (FEES, ds_line_abnormal, ds_parcel_fees_from, exact_fees_from, gmv_per_line_from,
+                                  physical_shares_from)
 from tradewell.plans.geo import current_users, resolve_country
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.operations import MILESTONE_COLUMNS, milestones_upto
@@ -119,16 +119,15 @@ def build_order_line_wide(spark: SparkSession, src_dir: str, bizdate: str | None
     alloc = exact_fees_from(lines, src.parcel).drop("pkg_no")
     gmv = gmv_per_line_from(src, day).drop("order_no")
     miles = milestones_upto(src.ord_op, day).withColumnRenamed("ord_line_no", "item_no")
-    df = base.join(alloc, "item_no", "left").join(gmv, "item_no", "left").join(miles, "item_no", "left")
-    vol = F.coalesce(F.col("pkg_len"), F.lit(0)) * F.coalesce(F.col("pkg_wid"), F.lit(0)) * F.coalesce(F.col("pkg_hgt"), F.lit(0))
-    wt, v = allocate_physical(F.coalesce(F.col("alloc_rate"), F.lit(0).cast(RATE)), F.col("actl_wt"), F.col("is_vol_wt_on"))
-    _, v_len = allocate_physical(F.coalesce(F.col("alloc_rate"), F.lit(0).cast(RATE)), vol.cast(MONEY), F.col("is_vol_wt_on"))
+    physical = physical_shares_from(lines, src.parcel)
+    df = (base.join(alloc, "item_no", "left").join(physical, "item_no", "left").join(gmv, "item_no", "left")
+          .join(miles, "item_no", "left"))
     return df.select(
         F.col("item_no").alias("ord_line_no"), F.col("order_no").alias("ord_no"), "usr_id", "bd_usr_id",
         F.col("goods_id").alias("item_id"), F.col("nums").alias("ord_cnt"), F.col("unit_price").cast(MONEY).alias("pur_prc"),
         "goods_status", "order_status", F.upper(F.trim("order_currency")).alias("ord_ccy"),
         F.col("package_no").alias("pkg_no"), "trk_no", "alloc_rate", *[f"alloc_{f}" for f in FEES],
-        wt.alias("alloc_wt"), v_len.alias("alloc_vol"), "is_abnormal", "item_ord_amt", "ord_gmv", "pkg_gmv", "tot_gmv",
+        *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY).alias(c) for c in ("alloc_wt", "alloc_vol")], "is_abnormal", "item_ord_amt", "ord_gmv", "pkg_gmv", "tot_gmv",
         *MILESTONE_COLUMNS, "pay_time", "ord_crt_time", F.lit(day).alias("ds"))
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewell.functions import codes
 from tradewell.functions.keys import valid_key
-from tradewell.functions.numbers import MONEY, WORK, money, zero_if_null
+from tradewell.functions.numbers import MONEY, WORK, money, parse_volume, zero_if_null
 from tradewell.functions.text import first_han_run
 from tradewell.operators.allocation import RATE, allocate_exact, allocate_physical, allocate_rounded, share
 from tradewell.plans.inputs import Sources, resolve_bizdate
@@ -39,6 +39,28 @@ def exact_fees_from(lines: DataFrame, parcel: DataFrame) -> DataFrame:
     return allocated.select(*unpacked.columns).unionByName(unpacked)
 
 
+def physical_shares_from(lines: DataFrame, parcel: DataFrame) -> DataFrame:
+    """``alloc_wt`` and ``alloc_vol`` per line with a real parcel number.
+
+    A parcel billed by weight divides its weight by the lines' weights, one billed by volume
+    divides length x width x height by the lines' volumes; the other column is 0, as are both
+    if the lines have no such measure.
+    """
+    sides = [F.coalesce(F.col(c), F.lit(0)).cast(MONEY) for c in ("pkg_len", "pkg_wid", "pkg_hgt")]
+    sizes = newest_parcels(parcel).select(
+        F.col("pkg_no").alias("package_no"), "actl_wt", "is_vol_wt_on",
+        money(F.try_multiply(F.try_multiply(sides[0], sides[1]), sides[2])).alias("_size"))
+    packed = lines.where(valid_key(F.col("package_no"), ("-99",))).select(
+        "item_no", "package_no", zero_if_null(F.col("weight")).alias("_wt"),
+        zero_if_null(parse_volume(F.col("volume"))).alias("_vol"))
+    whole = Window.partitionBy("package_no")
+    rates = packed.select("item_no", "package_no", share(F.col("_wt"), F.sum("_wt").over(whole)).alias("_wt_rate"),
+                          share(F.col("_vol"), F.sum("_vol").over(whole)).alias("_vol_rate"))
+    by_weight, _ = allocate_physical(F.col("_wt_rate"), F.col("actl_wt"), F.col("is_vol_wt_on"))
+    _, by_volume = allocate_physical(F.col("_vol_rate"), F.col("_size"), F.col("is_vol_wt_on"))
+    return rates.join(sizes, "package_no", "left").select("item_no", by_weight.alias("alloc_wt"), by_volume.alias("alloc_vol"))
+
+
 def allocate_exact_fees(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Allocate each parcel's fees to its native order lines so that parts add up exactly."""
     src = Sources(spark, src_dir)
