@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewell.llm.tables import row_key, stored
@@ -195,14 +195,8 @@ def _repeats_of_large_groups(texts: DataFrame, min_bytes: int) -> DataFrame:
     return each.join(twice, "repeat").select("content", "repeat", "at", F.lit(min_bytes).alias("length"))
 
 
-def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts: int = GROUP_TEXTS) -> DataFrame:
-    """Every occurrence of every repeated passage of at least ``min_bytes`` UTF-8 bytes.
-
-    Returns ``row_key`` (a hash of id and text), ``start``, ``length`` and ``repeat``;
-    occurrences of one passage have the same ``repeat``.  A longer passage is reported as
-    overlapping ones, one for each anchor in it; together they cover just the bytes that lie
-    in a string of ``min_bytes`` that begins anywhere else too.
-    """
+def _search(docs: DataFrame, min_bytes: int, group_texts: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches whose anchor occurs again, and the repeats within each different stretch."""
     all_stretches = stored(stretches(docs, min_bytes), "stretches")
     # Stored, so that the join with it is one whose large partitions Spark can split.
     anchors = stored(all_stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
@@ -231,11 +225,48 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts:
     texts = stored(texts.dropDuplicates(["content"]), "stretch_texts")
     found = (whole.union(_repeats_of_groups(texts.where("not large"), min_bytes))
              .union(_repeats_of_large_groups(texts.where("large"), min_bytes)))
+    return shared, found
+
+
+def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts: int = GROUP_TEXTS) -> DataFrame:
+    """Every occurrence of every repeated passage of at least ``min_bytes`` UTF-8 bytes.
+
+    Returns ``row_key`` (a hash of id and text), ``start``, ``length`` and ``repeat``;
+    occurrences of one passage have the same ``repeat``.  A longer passage is reported as
+    overlapping ones, one for each anchor in it; together they cover just the bytes that lie
+    in a string of ``min_bytes`` that begins anywhere else too.
+    """
+    shared, found = _search(docs, min_bytes, group_texts)
     by_content = found.groupBy("content").agg(F.collect_list(F.struct("repeat", "at", "length")).alias("found"))
     return shared.join(by_content, "content").select("row_key", "first", F.explode("found").alias("f")).select(
         "row_key", (F.col("first") + F.col("f.at")).alias("start"), F.col("f.length").cast("long").alias("length"), "f.repeat")
 
 
+def merge_runs(runs: Column) -> Column:
+    """Sorted runs of ``at`` and ``end`` with those that meet or overlap made one."""
+    def add(done: Column, run: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["at"].alias("at"), F.greatest(last["end"], run["end"]).alias("end"))
+        return F.when(last["end"] >= run["at"], F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(run)))
+
+    return F.aggregate(runs, F.array().cast("array<struct<at: int, end: int>>"), add)
+
+
+def repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts: int = GROUP_TEXTS) -> DataFrame:
+    """``row_key`` and ``spans``, the parts of each text that repeated passages cover.
+
+    The passages of a stretch are merged once, before its occurrences are looked up, so a
+    passage that very many texts share adds one run to each of them.
+    """
+    shared, found = _search(docs, min_bytes, group_texts)
+    run = F.struct("at", (F.col("at") + F.col("length")).alias("end"))
+    covered = found.groupBy("content").agg(merge_runs(F.sort_array(F.collect_set(run))).alias("runs"))
+    moved = F.transform("runs", lambda r: F.struct((F.col("first") + r["at"]).alias("start"), (F.col("first") + r["end"]).alias("end")))
+    return (shared.join(covered, "content").select("row_key", moved.alias("spans"))
+            .groupBy("row_key").agg(F.flatten(F.collect_set("spans")).alias("spans")))
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts: int = GROUP_TEXTS,
                    characters: bool = False, payload: bool = False) -> DataFrame:
     """Cut from every text the bytes of passages of ``min_bytes`` that begin anywhere else too.
@@ -248,8 +279,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts: int
     are treated like any other; a row repeated as a whole repeats all its passages.  An empty
     table gives no rows; other columns are ignored.
     """
-    spans = repeated_passages(docs, min_bytes, group_texts).groupBy("row_key").agg(
-        F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"))
+    spans = repeated_runs(docs, min_bytes, group_texts)
     id_type, extra = docs.schema["doc_id"].dataType.simpleString(), ["doc"] if payload else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
