@@ -69,18 +69,26 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tup
 
 
 def stretches(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """All stretches of all texts, by ``row_key`` and first byte."""
+    """All different stretches of each text, by ``row_key``, with the first bytes of their occurrences in it.
+
+    A text that says one thing over and over has very many equal stretches; they stay one row.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             start, strings, _, anchor, content = find_stretches(data, offsets, min_bytes)
             row = np.searchsorted(offsets, start, side="right") - 1
+            order = np.lexsort((start, content, row))
+            start, strings, anchor, content, row = (x[order] for x in (start, strings, anchor, content, row))
+            new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (content != np.roll(content, 1)))
+            bounds = pa.array(np.append(new, len(row)).astype(np.int32))
             yield pa.record_batch({
-                "row_key": rows.column("row_key").take(pa.array(row)), "first": start - offsets[row],
-                "size": (strings + min_bytes - 1).astype(np.int32), "anchor": anchor.view(np.int64),
-                "content": content.view(np.int64)})
+                "row_key": rows.column("row_key").take(pa.array(row[new])),
+                "firsts": pa.ListArray.from_arrays(bounds, pa.array(start - offsets[row])),
+                "size": (strings[new] + min_bytes - 1).astype(np.int32), "anchor": anchor[new].view(np.int64),
+                "content": content[new].view(np.int64)})
 
     return docs.select(row_key(), "text").mapInArrow(
-        scan, "row_key long, first long, size int, anchor long, content long")
+        scan, "row_key long, firsts array<long>, size int, anchor long, content long")
 
 
 def maximal_repeats(texts: list[bytes], min_bytes: int) -> list[tuple[int, int, int, int]]:
@@ -199,12 +207,13 @@ def _search(docs: DataFrame, min_bytes: int, group_texts: int) -> tuple[DataFram
     """Stretches whose anchor occurs again, and the repeats within each different stretch."""
     all_stretches = stored(stretches(docs, min_bytes), "stretches")
     # Stored, so that the join with it is one whose large partitions Spark can split.
-    anchors = stored(all_stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
+    anchors = stored(all_stretches.groupBy("anchor").agg(F.sum(F.size("firsts")).alias("n"), F.min("content").alias("low"),
                                                          F.max("content").alias("high")).where("n > 1")
                      .select("anchor", (F.col("low") < F.col("high")).alias("mixed")), "shared_anchors")
     shared = stored(all_stretches.join(anchors, "anchor"), "shared_stretches")
     contents = stored(shared.groupBy("anchor", "content", "mixed").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "first", "size")).alias("place")), "stretch_contents")
+        F.sum(F.size("firsts")).alias("times"),
+        F.min(F.struct("row_key", F.get("firsts", F.lit(0)).alias("first"), "size")).alias("place")), "stretch_contents")
     whole = contents.where("times > 1").select("content", F.col("content").alias("repeat"), F.lit(0).alias("at"),
                                                 F.col("place.size").alias("length"))
     large = contents.where("mixed").groupBy("anchor").agg((F.count(F.lit(1)) > group_texts).alias("large"))
@@ -238,7 +247,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts:
     """
     shared, found = _search(docs, min_bytes, group_texts)
     by_content = found.groupBy("content").agg(F.collect_list(F.struct("repeat", "at", "length")).alias("found"))
-    return shared.join(by_content, "content").select("row_key", "first", F.explode("found").alias("f")).select(
+    each = shared.join(by_content, "content").select("row_key", F.explode("firsts").alias("first"), "found")
+    return each.select("row_key", "first", F.explode("found").alias("f")).select(
         "row_key", (F.col("first") + F.col("f.at")).alias("start"), F.col("f.length").cast("long").alias("length"), "f.repeat")
 
 
@@ -262,8 +272,9 @@ def repeated_runs(docs: DataFrame, min_bytes: int = MIN_BYTES, group_texts: int
     shared, found = _search(docs, min_bytes, group_texts)
     run = F.struct("at", (F.col("at") + F.col("length")).alias("end"))
     covered = found.groupBy("content").agg(merge_runs(F.sort_array(F.collect_set(run))).alias("runs"))
-    moved = F.transform("runs", lambda r: F.struct((F.col("first") + r["at"]).alias("start"), (F.col("first") + r["end"]).alias("end")))
-    return (shared.join(covered, "content").select("row_key", moved.alias("spans"))
+    moved = F.transform("firsts", lambda first: F.transform(
+        "runs", lambda r: F.struct((first + r["at"]).alias("start"), (first + r["end"]).alias("end"))))
+    return (shared.join(covered, "content").select("row_key", F.flatten(moved).alias("spans"))
             .groupBy("row_key").agg(F.flatten(F.collect_set("spans")).alias("spans")))
 
 
