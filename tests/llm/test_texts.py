@@ -115,10 +115,12 @@ def test_held_out_accuracy(spark):
     got = [r for r in language.document_languages(spark, src_dir).collect() if r.held_out]
     assert sum(r.lang_pred == truth[r.doc_id] for r in got) > 0.95 * len(got)
     labels = {r.doc_id: r for r in spark.read.parquet(f"{src_dir}/labels.parquet").collect()}
-    got = [(r.predicted, labels[r.doc_id].toxic) for r in toxicity.document_toxicity(spark, src_dir).collect()
+    got = [(truth[r.doc_id], r.predicted, labels[r.doc_id].toxic) for r in toxicity.document_toxicity(spark, src_dir).collect()
            if r.held_out and r.doc_id in labels]
-    assert sum(p > t for p, t in got) < 0.02 * len(got)
-    assert sum(p and t for p, t in got) > 0.5 * sum(t for _, t in got)  # about four in ten labels have no toxic word
+    assert sum(p > t for _, p, t in got) < 0.02 * len(got)
+    for lang in ("en", "fr", "es", "de"):
+        found = [p for k, p, t in got if k == lang and t]
+        assert sum(found) > 0.75 * len(found) > 0, lang
     got = [(r.kept, labels[r.doc_id].quality) for r in quality.document_quality(spark, src_dir).collect()
            if r.doc_id in labels and zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
     assert sum(k == q for k, q in got) > 0.97 * len(got)

@@ -2,11 +2,12 @@
 
 Every word has a score: its log-odds between toxic and other texts under a Dirichlet prior
 in proportion to the whole corpus, less its uncertainty and a small cost per word.  The
-maximal segments of a text are the stretches of words whose summed score cannot be raised
-by moving an end.  Karlin-Altschul statistics tell how often a segment of that score comes
-about by chance in ordinary text of that length, which makes scores of short and long texts
-comparable.  Words are counted in a fixed number of hash buckets, so the model's size is
-the same for every corpus.
+first letters of a word are scored too, and the higher score counts, so that inflected forms
+are known by each other.  The maximal segments of a text are the stretches of words whose
+summed score cannot be raised by moving an end.  Karlin-Altschul statistics tell how often a
+segment of that score comes about by chance in ordinary text of that length, which makes
+scores of short and long texts comparable.  Words are counted in a fixed number of hash
+buckets, so the model's size is the same for every corpus.
 """
 
 from __future__ import annotations
@@ -24,55 +25,78 @@ from tradewell.llm.textblocks import LETTERS, LOWER, PrefixHash, blocks, find_wo
 
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 20_000
-PRIOR_WORDS = 20_000.0
+START_LETTERS = 6
+PRIOR_WORDS = 2_000.0
 WORD_COST = 0.5
-DEVIATIONS = 1.5
+DEVIATIONS = 2.0
 SIGNIFICANT = 0.05
 
 
 @dataclass
 class ToxicityModel:
-    """Word scores by hash bucket, extreme-value parameters and the calibration to a probability."""
+    """Scores by hash bucket, extreme-value parameters and the calibration to a probability."""
 
     scores: np.ndarray
     decay: float
+    rate: float = 1.0
     slope: float = 1.0
     intercept: float = 0.0
 
 
 def word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, row and hash bucket of every word (letters only, lower case)."""
+    """Start, end and row of every word (letters only, lower case), and two rows of hash buckets.
+
+    The first row is for whole words, the second, in buckets of its own, for their first letters.
+    """
     start, end, row = find_words(data, offsets, LETTERS)
-    bucket = (PrefixHash(LOWER[data]).of(start, end) % np.uint64(BUCKETS)).astype(np.int64)
-    return start, end, row, bucket
+    letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    part = letters[np.minimum(np.searchsorted(letters, start) + START_LETTERS, len(letters) - 1)]
+    hashes = PrefixHash(LOWER[data])
+    bucket = np.stack([hashes.of(start, end), hashes.of(start, np.minimum(end, part))]) % np.uint64(BUCKETS)
+    return start, end, row, bucket.astype(np.int64) + [[0], [BUCKETS]]
 
 
 def count_words(texts: DataFrame, by: str | None = None) -> np.ndarray:
-    """Words by class (0 or 1; one class without ``by``) and bucket, over all rows of ``texts``."""
+    """Texts that hold a word or word start, by class (0 or 1; one class without ``by``), kind and bucket.
+
+    A text counts once however often it repeats a word.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros((2, 2 * BUCKETS), np.int64)
         for rows, data, offsets in blocks(batches):
             _, _, row, bucket = word_buckets(data, offsets)
+            row, bucket = np.divmod(np.unique(row * (2 * BUCKETS) + bucket), 2 * BUCKETS)
             kind = rows.column("kind").to_numpy()[row] if len(row) else np.empty(0, np.int64)
-            total += np.bincount(kind * BUCKETS + bucket, minlength=2 * BUCKETS).reshape(2, BUCKETS)
+            total += np.bincount(kind * 2 * BUCKETS + bucket, minlength=4 * BUCKETS).reshape(2, 2 * BUCKETS)
         kind, bucket = np.nonzero(total)
-        yield pa.record_batch({"kind": kind, "bucket": bucket, "words": total[kind, bucket]})
+        yield pa.record_batch({"kind": kind, "bucket": bucket, "texts": total[kind, bucket]})
 
     kind = F.lit(0) if by is None else (F.col(by) > 0).cast("int")
-    counts = texts.select("text", kind.cast("long").alias("kind")).mapInArrow(count, "kind long, bucket long, words long")
-    found = counts.groupBy("kind", "bucket").agg(F.sum("words").alias("words")).toArrow()  # two rows a bucket at most
-    out = np.zeros((2, BUCKETS))
-    out[found.column("kind").to_numpy(), found.column("bucket").to_numpy()] = found.column("words").to_numpy()
-    return out
+    counts = texts.select("text", kind.cast("long").alias("kind")).mapInArrow(count, "kind long, bucket long, texts long")
+    found = counts.groupBy("kind", "bucket").agg(F.sum("texts").alias("texts")).toArrow()  # two rows a bucket at most
+    out = np.zeros((2, 2 * BUCKETS))
+    out[found.column("kind").to_numpy(), found.column("bucket").to_numpy()] = found.column("texts").to_numpy()
+    return out.reshape(2, 2, BUCKETS)
+
+
+def count_limits(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest and highest mean that a Poisson count is within ``DEVIATIONS`` of (Wilson and Hilferty).
+
+    They hold for small counts too: a word that other texts never use keeps a low upper limit.
+    """
+    def limit(x: np.ndarray, deviations: float) -> np.ndarray:
+        return x * np.maximum(1 - 1 / (9 * x) + deviations / (3 * np.sqrt(x)), 1e-9) ** 3
+
+    return limit(count, -DEVIATIONS), limit(count + 1, DEVIATIONS)
 
 
 def word_scores(toxic: np.ndarray, other: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Log-odds under the corpus prior, drawn towards zero by their uncertainty, less the cost of a word."""
-    prior = PRIOR_WORDS * (corpus + 1) / (corpus.sum() + len(corpus))
+    prior = PRIOR_WORDS * (corpus + 1) / (corpus + 1).sum(axis=-1, keepdims=True)
     a, b = toxic + prior, other + prior
-    odds = np.log(a / (a.sum() - a)) - np.log(b / (b.sum() - b))
-    sure = np.abs(odds) - DEVIATIONS * np.sqrt(1 / a + 1 / b)
-    return np.sign(odds) * np.maximum(sure, 0) - WORD_COST
+    (a_low, a_high), (b_low, b_high) = count_limits(a), count_limits(b)
+    size = np.log(a.sum(axis=-1, keepdims=True) / b.sum(axis=-1, keepdims=True))
+    return np.maximum(np.log(a_low / b_high) - size, 0) - np.maximum(np.log(b_low / a_high) + size, 0) - WORD_COST
 
 
 def extreme_value_decay(scores: np.ndarray, words: np.ndarray) -> float:
@@ -119,11 +143,11 @@ def _evidence(model: ToxicityModel, data: np.ndarray, offsets: np.ndarray) -> It
     """For each row: how far its segments exceed what chance gives, summed, and its significant passages."""
     start, end, row, bucket = word_buckets(data, offsets)
     bounds = np.searchsorted(row, np.arange(len(offsets)))
-    score = model.scores[bucket]
+    score = model.scores.ravel()[bucket].max(axis=0)
     for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         passages, total = [], 0.0
         for first, last, value in maximal_segments(score[a:b]):
-            expected = (b - a) * np.exp(-model.decay * value)
+            expected = model.rate * (b - a) * np.exp(-model.decay * value)
             total += max(-float(np.log(max(expected, 1e-300))), 0.0)
             if expected < SIGNIFICANT:
                 passages.append({"start": int(start[a + first] - offsets[k]), "end": int(end[a + last - 1] - offsets[k]),
@@ -171,9 +195,11 @@ def fit(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
     corpus = count_words(docs)[0]
     other, toxic = count_words(sample, "label")
     if not toxic.sum() or not other.sum():
-        return ToxicityModel(np.full(BUCKETS, -WORD_COST), 1.0, 1.0, -3.0)
+        return ToxicityModel(np.full((2, BUCKETS), -WORD_COST), 1.0, intercept=-3.0)
     scores = word_scores(toxic, other, corpus)
-    model = ToxicityModel(scores, extreme_value_decay(scores, other))
+    # A segment starts at a word above zero, so their share in ordinary text bounds how many there are by chance.
+    rate = max((n[s > 0].sum() + 1) / (n.sum() + 1) for s, n in zip(scores, other))
+    model = ToxicityModel(scores, min(extreme_value_decay(s, n) for s, n in zip(scores, other)), rate)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
