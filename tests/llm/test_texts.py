@@ -126,6 +126,12 @@ def test_held_out_accuracy(spark):
     assert sum(k == q for k, q in got) > 0.97 * len(got)
 
 
+def test_copies_take_one_place_in_a_dictionary(spark):
+    texts = ["one", "two", "three", "four"]
+    labelled = spark.createDataFrame([(t, "en") for t in texts for _ in range(50)], "text string, lang string")
+    assert sorted(language.learn_dictionaries(labelled, passages=4)["en"].decode().split()) == sorted(texts)
+
+
 def test_classifiers_answer_odd_rows(spark, docs):
     dictionaries = {"en": b"the cat and the dog " * 20, "de": b"der hund und die katze " * 20}
     texts = spark.createDataFrame([(1, "the dog and the cat", "", 0), (2, "und die katze und der hund", "", 0), (3, "12 !", "", 0),

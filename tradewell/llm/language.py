@@ -32,15 +32,16 @@ PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if LETTERS[b] else 32 for b in rang
 def learn_dictionaries(labelled: DataFrame, passages: int = PASSAGES, chars: int = PASSAGE_CHARS) -> dict[str, bytes]:
     """Dictionary content by language from (``text``, ``lang``) rows.
 
-    Takes one passage of at most ``chars`` characters from each of ``passages`` documents a
-    language, both chosen by hash, so what reaches the driver is bounded by the languages.
+    Takes one passage of at most ``chars`` characters from each document and keeps ``passages``
+    different ones a language, both chosen by hash, so copies of a text take one place and what
+    reaches the driver is bounded by the languages.
     """
     text = F.col("text")
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rank = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     spare = F.greatest(F.length(text) - chars, F.lit(0)) + 1
-    rows = (labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select("lang", "text")
-            .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= passages)
-            .select("lang", F.substring(text, F.pmod(F.hash(text), spare) + 1, F.lit(chars)).alias("passage")))
+    rows = (labelled.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
+            .select("lang", F.substring(text, F.pmod(F.hash(text), spare) + 1, F.lit(chars)).alias("passage")).distinct()
+            .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= passages))
     found: dict[str, list[bytes]] = {}
     for lang, passage in sorted((r["lang"], r["passage"]) for r in rows.collect()):
         found.setdefault(lang, []).append(passage.encode().translate(PLAIN))
