@@ -97,7 +97,7 @@ def _distinct(data: np.ndarray, offsets: np.ndarray, special: bytes):
     return start[first], end[first], index, np.searchsorted(offsets, start, side="right") - 1
 
 
-def _spread(ids: list[np.ndarray], index: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def spread_ids(ids: list[np.ndarray], index: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Put the ids of distinct words at every position; returns all ids and the rows' offsets."""
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.concatenate(ids).astype(np.uint32) if ids else np.empty(0, np.uint32)
@@ -130,7 +130,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], vocab: Vocabulary, column:
             if found is None:
                 found = known[word] = _ids_of(vocab, word)
             ids.append(found)
-        yield rows, *_spread(ids, index, row, rows.num_rows)
+        yield rows, *spread_ids(ids, index, row, rows.num_rows)
 
 
 def _pack_words(words: list[tuple[bytes, bytes]]) -> bytes:
@@ -216,7 +216,7 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = 24 << 20) -> DataF
                 for a, b in zip(start.tolist(), end.tolist()):
                     found = ids_of.get(raw[a:b])
                     ids.append(_ids_of(vocab, raw[a:b]) if found is None else np.frombuffer(found, "<u4"))
-                flat, at = _spread(ids, index, row, batch.num_rows)
+                flat, at = spread_ids(ids, index, row, batch.num_rows)
                 out.append(pa.record_batch({"doc_id": batch.column("doc_id"), "ids": _binary(flat.astype("<u4"), at * 4)}))
         return pa.Table.from_batches(out)
 
