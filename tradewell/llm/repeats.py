@@ -324,4 +324,5 @@ def documents_without_repeats(spark: SparkSession, src_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the digest of what doesn't."""
     return remove_repeats(spark.read.parquet(f"{src_dir}/documents.parquet")).select(
         "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("is_cut"))
