@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,6 +49,17 @@ def test_encoding_equals_the_tokenizer_and_decodes_back(docs, expected_ids):
     assert Counter((r.doc_id, r.decoded) for r in got) == Counter((r[0], r[1] or "") for r in odd_texts())
 
 
+def test_encoding_when_rows_move_between_readings(docs, expected_ids):
+    """Lots that differ from one reading to the next find no answers and still get their ids."""
+    def shuffle(batches):
+        for batch in batches:
+            yield batch.take(pa.array(np.random.default_rng().permutation(batch.num_rows)))
+
+    moved = docs.select("doc_id", "text").mapInArrow(shuffle, "doc_id long, text string")
+    got = bpe.encode(moved, bpe.read_definition(TOKENIZER), lot_bytes=3000).collect()
+    assert sorted(((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in got), key=repr) == sorted(expected_ids, key=repr)
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, expected_ids):
     pieces = packing.pack(docs, bpe.read_definition(TOKENIZER), capacity=64).collect()
     expected, sequences = Counter(), defaultdict(list)

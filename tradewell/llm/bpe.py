@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding through a table of distinct words.
 
 BPE merges never cross the words that a text is split into, so each distinct word is
-encoded once.  Documents are dealt into lots; every lot names its distinct words, the words
-of all lots form one table whose rows are encoded, the ids come back to the lots that asked
-for them, and within a lot they are put at the words' positions.  Decoding joins each id
+encoded once.  Documents are dealt into lots; every lot sends its distinct words, in the order
+of their hashes, to the buckets of one word table.  A bucket encodes each of its words once and
+answers every lot with the ids in the same order, so ids find their words by position alone.  Decoding joins each id
 with its piece of text; the pieces are as many as the vocabulary.
 """
 
@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ from tradewell.llm.textblocks import PrefixHash, blocks, bpe_words
 
 #: The split is done before this pattern is needed; words reach the encoder one at a time.
 _WHOLE = r"[\s\S]+"
-ANSWER_ROWS = 50_000
+LOT_BYTES = 16 << 20
+BUCKETS_PER_PARTITION = 4
 
 
 def _byte_letters() -> dict[str, int]:
@@ -90,17 +92,29 @@ def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _distinct(data: np.ndarray, offsets: np.ndarray, special: bytes):
-    """Distinct words of a block: first starts and ends, index of every word's distinct word, row of every word."""
+    """Distinct words of a block, by hash: hashes, starts and ends; index of every word's distinct word; row of every word."""
     start, _ = bpe_words(data, offsets, special)
     end = np.append(start[1:], len(data))
-    _, first, index = np.unique(PrefixHash(data).of(start, end), return_index=True, return_inverse=True)
-    return start[first], end[first], index, np.searchsorted(offsets, start, side="right") - 1
+    hashes, first, index = np.unique(PrefixHash(data).of(start, end), return_index=True, return_inverse=True)
+    row = np.searchsorted(offsets, start, side="right") - 1
+    return hashes, start[first], end[first], index.astype(np.int32), row.astype(np.int32)
+
+
+def _words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    raw = data.tobytes()
+    return [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
 
 
 def spread_ids(ids: list[np.ndarray], index: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Put the ids of distinct words at every position; returns all ids and the rows' offsets."""
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.concatenate(ids).astype(np.uint32) if ids else np.empty(0, np.uint32)
+    return _spread_flat(flat, sizes, index, row, rows)
+
+
+def _spread_flat(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray, row: np.ndarray, rows: int
+                 ) -> tuple[np.ndarray, np.ndarray]:
+    """The same from the ids of all distinct words in a row and how many each has."""
     begin = np.cumsum(sizes) - sizes
     count = sizes[index]
     total = np.cumsum(count)
@@ -120,12 +134,11 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], vocab: Vocabulary, column:
     special = vocab.special.encode()
     known: dict[bytes, np.ndarray] = {}
     for rows, data, offsets in blocks(batches, column):
-        start, end, index, row = _distinct(data, offsets, special)
-        raw, ids = data.tobytes(), []
+        _, start, end, index, row = _distinct(data, offsets, special)
+        ids = []
         if len(known) > 500_000:
             known.clear()
-        for a, b in zip(start.tolist(), end.tolist()):
-            word = raw[a:b]
+        for word in _words(data, start, end):
             found = known.get(word)
             if found is None:
                 found = known[word] = _ids_of(vocab, word)
@@ -133,96 +146,137 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], vocab: Vocabulary, column:
         yield rows, *spread_ids(ids, index, row, rows.num_rows)
 
 
-def _pack_words(words: list[tuple[bytes, bytes]]) -> bytes:
-    """Words and their ids in few bytes: their lengths, then their contents, compressed."""
-    sizes = np.array([[len(w), len(i)] for w, i in words], "<u4").T
-    return zstandard.compress(np.uint32(len(words)).tobytes() + sizes.tobytes() + b"".join(w for w, _ in words)
-                              + b"".join(i for _, i in words))
+def _pack(parts: list[bytes]) -> bytes:
+    """Byte strings in few bytes: their lengths, then their contents, compressed."""
+    return zstandard.compress(np.fromiter(map(len, parts), "<u4", len(parts)).tobytes() + b"".join(parts))
 
 
-def _unpack_words(packed: bytes) -> Iterator[tuple[bytes, bytes]]:
+def _unpack(packed: bytes, count: int) -> tuple[np.ndarray, bytes]:
+    """Lengths and contents of ``count`` byte strings."""
     raw = zstandard.decompress(packed)
-    count = int.from_bytes(raw[:4], "little")
-    ends = np.cumsum(np.frombuffer(raw, "<u4", 2 * count, 4).astype(np.int64)) + 4 + 8 * count
-    parts = [raw[a:b] for a, b in zip([4 + 8 * count, *ends[:-1].tolist()], ends.tolist())]
-    return zip(parts[:count], parts[count:])
+    return np.frombuffer(raw, "<u4", count).astype(np.int64), raw[4 * count:]
+
 
+def _lots(batches: Iterator[pa.RecordBatch], lot_bytes: int) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """Group a task's rows into lots of about ``lot_bytes`` of text, with a key for place and content."""
+    part = TaskContext.get().partitionId() << 32
+    held, size, number = [], 0, 0
+    content = xxhash.xxh3_64(seed=part)
 
-def _lots(batches: Iterator[pa.RecordBatch], lot_bytes: int) -> Iterator[tuple[int, pa.Table]]:
-    """Group a task's rows into numbered lots of about ``lot_bytes`` of text."""
-    part, number, held, size = TaskContext.get().partitionId() << 32, 0, [], 0
-    for rows, data, _ in blocks(batches):
+    def lot() -> tuple[int, list[pa.RecordBatch]]:
+        return int(np.uint64(content.intdigest()).view(np.int64)), held
+
+    for rows, data, offsets in blocks(batches):
         held.append(rows)
         size += len(data)
+        content.update(offsets.tobytes())
+        content.update(np.ascontiguousarray(data))
         if size >= lot_bytes:
-            yield part + number, pa.Table.from_batches(held)
-            number, held, size = number + 1, [], 0
+            yield lot()
+            held, size, number = [], 0, number + 1
+            content = xxhash.xxh3_64(seed=part + number)
     if held:
-        yield part + number, pa.Table.from_batches(held)
+        yield lot()
+
 
+def _bucket_order(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of a lot's distinct words, given by sorted hashes, by bucket; and the bucket of each."""
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    return np.argsort(bucket, kind="stable"), bucket
 
-def encode(docs: DataFrame, definition: str, lot_bytes: int = 24 << 20) -> DataFrame:
+
+def encode(docs: DataFrame, definition: str, lot_bytes: int = LOT_BYTES, buckets: int | None = None) -> DataFrame:
     """Encode every whole text; returns ``doc_id`` and ``ids`` (little-endian 32-bit integers).
 
     ``definition`` is the tokenizer's JSON.  A NULL or empty text has no ids.  The special
     token's own string is that token, as in the tokenizer itself.  Rows with NULL or repeated
     ids are encoded like any other; an empty table gives no rows; other columns are ignored.
+    Words are told apart by 64-bit hashes.
 
     Lots follow the splits of the input, so the texts are shuffled once, compressed.  Should a
-    second reading split the input otherwise, a word that its lot didn't ask for is encoded
-    where it is needed.
+    second reading split the input otherwise, a lot finds no answers and encodes its own words.
+    A task holds the words of one bucket; there are a few buckets per shuffle partition by default.
     """
     rows = docs.select("doc_id", "text")
     special = vocabulary(definition).special.encode()
+    buckets = buckets or BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot, table in _lots(batches, lot_bytes):
-            found: set[bytes] = set()
-            for _, data, offsets in blocks(iter(table.to_batches())):
-                start, end, _, _ = _distinct(data, offsets, special)
-                raw = data.tobytes()
-                found.update([raw[a:b] for a, b in zip(start.tolist(), end.tolist())])
-            words = pa.array(list(found), pa.binary())
-            asked = pa.record_batch({"lot": np.full(len(words), lot, np.int64), "word": words})
-            yield from (asked.slice(k, ANSWER_ROWS) for k in range(0, len(words), ANSWER_ROWS))
+        for lot, held in _lots(batches, lot_bytes):
+            found: dict[int, bytes] = {}
+            for _, data, offsets in blocks(iter(held)):
+                hashes, start, end, _, _ = _distinct(data, offsets, special)
+                found.update(zip(hashes.tolist(), _words(data, start, end)))
+            hashes = np.sort(np.fromiter(found, np.uint64, len(found)))
+            order, bucket = _bucket_order(hashes, buckets)
+            called, first = np.unique(bucket[order], return_index=True)
+            words = [found[h] for h in hashes[order].tolist()]
+            sent = [words[a:b] for a, b in zip(first.tolist(), [*first[1:].tolist(), len(words)])]
+            yield pa.record_batch({"bucket": called, "lot": np.full(len(called), lot, np.int64),
+                                   "count": np.fromiter(map(len, sent), np.int64, len(sent)),
+                                   "words": pa.array([_pack(w) for w in sent], pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words come sorted: each is encoded when it first appears, and goes back lot by lot."""
-        vocab, last, ids = vocabulary(definition), None, b""
+        """Questions come bucket by bucket; each word of a bucket is encoded when it first appears."""
+        vocab, at, known = vocabulary(definition), None, {}
         for batch in batches:
-            by_lot: dict[int, list[tuple[bytes, bytes]]] = {}
-            for lot, word in zip(batch.column("lot").to_pylist(), batch.column("word").to_pylist()):
-                if word != last:
-                    last, ids = word, _ids_of(vocab, word).tobytes()
-                by_lot.setdefault(lot, []).append((word, ids))
-            yield pa.record_batch({"lot": pa.array(list(by_lot), pa.int64()),
-                                   "words": pa.array([_pack_words(w) for w in by_lot.values()], pa.binary())})
+            answers = []
+            for bucket, count, packed in zip(*(batch.column(c).to_pylist() for c in ("bucket", "count", "words"))):
+                if bucket != at:
+                    at, known = bucket, {}
+                sizes, raw = _unpack(packed, count)
+                ends, ids, low = np.cumsum(sizes).tolist(), [], 0
+                for high in ends:
+                    word, low = raw[low:high], high
+                    found = known.get(word)
+                    if found is None:
+                        found = known[word] = _ids_of(vocab, word).tobytes()
+                    ids.append(found)
+                answers.append(_pack(ids))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("lot", "bucket", "count")), pa.array(answers, pa.binary())],
+                                             names=["lot", "bucket", "count", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot, table in _lots(batches, lot_bytes):
+        for lot, held in _lots(batches, lot_bytes):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_table(table)
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                for part in held:
+                    stream.write_batch(part)
             yield pa.record_batch({"lot": [lot], "texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-    def place(packed: pa.Table, words: pa.Table) -> pa.Table:
-        vocab = vocabulary(definition)
-        ids_of = dict(pair for packed_words in words.column("words").to_pylist() for pair in _unpack_words(packed_words))
+    def place(packed: pa.Table, answers: pa.Table) -> pa.Table:
         out = [pa.record_batch({"doc_id": pa.array([], id_type), "ids": pa.array([], pa.binary())})]
+        answers = answers.sort_by("bucket")
+        parts = [_unpack(i, n) for i, n in zip(answers.column("ids").to_pylist(), answers.column("count").to_pylist())]
         for texts in packed.column("texts").to_pylist():
-            for batch, data, offsets in blocks(iter(pa.ipc.open_stream(texts).read_all().to_batches())):
-                start, end, index, row = _distinct(data, offsets, special)
-                raw, ids = data.tobytes(), []
-                for a, b in zip(start.tolist(), end.tolist()):
-                    found = ids_of.get(raw[a:b])
-                    ids.append(_ids_of(vocab, raw[a:b]) if found is None else np.frombuffer(found, "<u4"))
-                flat, at = spread_ids(ids, index, row, batch.num_rows)
-                out.append(pa.record_batch({"doc_id": batch.column("doc_id"), "ids": _binary(flat.astype("<u4"), at * 4)}))
+            split = []
+            for batch, data, offsets in blocks(iter(pa.ipc.open_stream(texts))):
+                found, _, _, index, row = _distinct(data, offsets, special)
+                split.append((batch.column("doc_id"), found, index, row))
+            hashes = np.unique(np.concatenate([s[1] for s in split]))
+            order, _ = _bucket_order(hashes, buckets)
+            if sum(len(sizes) for sizes, _ in parts) == len(hashes):
+                sizes = np.concatenate([np.empty(0, np.int64), *(sizes for sizes, _ in parts)]) // 4
+                flat = np.frombuffer(b"".join(raw for _, raw in parts), "<u4")
+            else:  # this lot wasn't asked for
+                own = {}
+                for _, data, offsets in blocks(iter(pa.ipc.open_stream(texts))):
+                    found, start, end, _, _ = _distinct(data, offsets, special)
+                    own.update(zip(found.tolist(), _words(data, start, end)))
+                ids = [_ids_of(vocabulary(definition), own[h]) for h in hashes[order].tolist()]
+                sizes, flat = np.fromiter(map(len, ids), np.int64, len(ids)), np.concatenate(ids)
+            position = np.empty(len(order), np.int64)
+            position[order] = np.arange(len(order))
+            for doc_id, found, index, row in split:
+                here = position[np.searchsorted(hashes, found)]
+                ids, at = _spread_flat(flat, sizes, here[index], row, len(doc_id))
+                out.append(pa.record_batch({"doc_id": doc_id, "ids": _binary(ids.astype("<u4"), at * 4)}))
         return pa.Table.from_batches(out)
 
     id_type = to_arrow_type(docs.schema["doc_id"].dataType)
-    answers = (rows.mapInArrow(ask, "lot long, word binary").repartition("word").sortWithinPartitions("word")
-               .mapInArrow(answer, "lot long, words binary"))
+    answers = (rows.mapInArrow(ask, "bucket long, lot long, count long, words binary")
+               .repartition("bucket").sortWithinPartitions("bucket")
+               .mapInArrow(answer, "lot long, bucket long, count long, ids binary"))
     packed = rows.mapInArrow(pack, "lot long, texts binary")
     spark_type = docs.schema["doc_id"].dataType.simpleString()
     return packed.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(place, f"doc_id {spark_type}, ids binary")
