@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradewell.llm.bpe import spread_ids
-from tradewell.llm.textblocks import PrefixHash, blocks, find_words
+from tradewell.llm.textblocks import LOWER, NOT_SPACE, PrefixHash, blocks, find_words
 
 LONGEST = 2048
 END_ID = 1
 KNOWN_WORDS = 500_000
 ROW_BITS = 58  # 33 for rows of a partition, 25 for partitions
 
+_LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
+_SIGN = NOT_SPACE & ~_LETTER & (np.arange(256) < 0x80)
+
 
 def read_word_definition(path: str | None = None) -> str:
     """The tokenizer's JSON text; by default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR."""
@@ -35,23 +38,43 @@ def read_word_definition(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def word_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer, once per Python process; it must drop white space, so that words stand alone."""
+    """The tokenizer, once per Python process.
+
+    It must drop white space, ignore case and end tokens where letters end, so that words can be
+    encoded apart.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if tokenizer.encode(" \t\n", add_special_tokens=False).ids:
-        raise ValueError("a tokenizer that drops white space is expected")
+    whole, apart = (tokenizer.encode(t, add_special_tokens=False).ids for t in (" Some\tword's 2end.\n", "some word 's 2end ."))
+    if whole != apart:
+        raise ValueError("a tokenizer of separate words in lower case is expected")
     return tokenizer
 
 
+def find_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word, cut where letters a-z or A-Z are followed by another ASCII sign."""
+    start, end, row = find_words(data, offsets)
+    cut = np.flatnonzero(_LETTER[data[:-1]] & _SIGN[data[1:]]) + 1
+    starts, ends = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    starts[start] = starts[cut] = ends[end] = ends[cut] = True
+    start, end = np.flatnonzero(starts), np.flatnonzero(ends)
+    return start, end, np.searchsorted(offsets, start, side="right") - 1
+
+
 def encode_words(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows, the ids of all their texts, and the rows' offsets in the ids; each distinct word is encoded once."""
     tokenizer, known = word_tokenizer(definition), {}
+    special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
     for rows, data, offsets in blocks(batches):
-        start, end, row = find_words(data, offsets)
+        lower = LOWER[data]
+        raw = lower.tobytes()
+        if any(s in raw for s in special):  # these tokens' own strings are tokens, in this case only
+            raw, (start, end, row) = data.tobytes(), find_words(data, offsets)
+        else:
+            data, (start, end, row) = lower, find_pieces(data, offsets)
         _, first, index = np.unique(PrefixHash(data).of(start, end), return_index=True, return_inverse=True)
-        raw = data.tobytes()
         words = [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
         if len(known) > KNOWN_WORDS:
             known.clear()
