@@ -31,7 +31,7 @@ from tradewell.llm.textblocks import PrefixHash, blocks, bpe_words
 
 #: The split is done before this pattern is needed; words reach the encoder one at a time.
 _WHOLE = r"[\s\S]+"
-LOT_BYTES = 16 << 20
+LOT_BYTES = 8 << 20
 BUCKETS_PER_PARTITION = 4
 
 
@@ -199,6 +199,7 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = LOT_BYTES, buckets
     """
     rows = docs.select("doc_id", "text")
     special = vocabulary(definition).special.encode()
+    sent_ids = np.dtype("<u2" if max(vocabulary(definition).pieces) < 1 << 16 else "<u4")
     buckets = buckets or BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +231,7 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = LOT_BYTES, buckets
                     word, low = raw[low:high], high
                     found = known.get(word)
                     if found is None:
-                        found = known[word] = _ids_of(vocab, word).tobytes()
+                        found = known[word] = _ids_of(vocab, word).astype(sent_ids).tobytes()
                     ids.append(found)
                 answers.append(_pack(ids))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("lot", "bucket", "count")), pa.array(answers, pa.binary())],
@@ -256,8 +257,8 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = LOT_BYTES, buckets
             hashes = np.unique(np.concatenate([s[1] for s in split]))
             order, _ = _bucket_order(hashes, buckets)
             if sum(len(sizes) for sizes, _ in parts) == len(hashes):
-                sizes = np.concatenate([np.empty(0, np.int64), *(sizes for sizes, _ in parts)]) // 4
-                flat = np.frombuffer(b"".join(raw for _, raw in parts), "<u4")
+                sizes = np.concatenate([np.empty(0, np.int64), *(sizes for sizes, _ in parts)]) // sent_ids.itemsize
+                flat = np.frombuffer(b"".join(raw for _, raw in parts), sent_ids)
             else:  # this lot wasn't asked for
                 own = {}
                 for _, data, offsets in blocks(iter(pa.ipc.open_stream(texts))):
