@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tradewell.functions import geo as geo_functions
 from tradewell.functions.codes import size_class
-from tradewell.functions.numbers import parse_volume
+from tradewell.functions.numbers import converted, line_amount, parse_volume
 from tradewell.functions.text import mask_pii
 from tradewell.functions.times import parse_event_time
 from tradewell.operators.allocation import allocate_exact, allocate_rounded, share
@@ -19,8 +20,8 @@ from tradewell.operators.merge import merge_snapshot
 from tradewell.operators.sequence import sequence_per_key
 from tradewell.plans.catalog import category_dim_from
 from tradewell.plans.fees import physical_shares_from
-from tradewell.plans.geo import parse_location, resolve_country
-from tradewell.plans.rates import exch_rate_dim_from, to_cny
+from tradewell.plans.geo import distinct_ips, fill_location, parse_location, resolve_country
+from tradewell.plans.rates import exch_rate_dim_from
 from tradewell.plans.tracking import sequence_events
 from tradewell.sources.sinks import overwrite_partition, read_partitioned
 
@@ -104,13 +105,14 @@ def test_country_resolution(spark):
 
 def test_location_parsing(spark):
     # Location texts in the style of an IP database, made up for the test.
-    df = spark.createDataFrame([("江苏省南京市", "电信"), ("北京市", "海淀区"), ("澳大利亚", "墨尔本"), ("局域网", ""),
+    df = spark.createDataFrame([("江苏省南京市", "电信"), ("北京市", "海淀区"), ("澳大利亚", "墨尔本市"), ("局域网", ""), ("美国", "亚马逊"),
                                 ("意大利巴伐利亚州", "联通")], "loc string, det string")
     cc, pv, ct = parse_location(F.col("loc"), F.col("det"))
     out = {r[0]: tuple(r[1:]) for r in df.select("loc", cc, pv, ct).collect()}
     assert out["江苏省南京市"] == ("CN", "江苏", "南京市")
     assert out["北京市"] == ("CN", "北京", "海淀区")
-    assert out["澳大利亚"] == ("AU", "未知", "墨尔本")
+    assert out["澳大利亚"] == ("AU", "未知", "墨尔本市")
+    assert out["美国"] == ("US", "未知", "未知")  # an operator's name is no city
     assert out["局域网"] == ("未知", "未知", "未知")
     assert out["意大利巴伐利亚州"] == ("IT", "巴伐利亚州", "巴伐利亚州")
 
@@ -126,6 +128,45 @@ def test_preferred_rate_and_fallback(spark):
     assert out == {"USD": (D("7.100000"), "RATE"), "TRY": (D("0.164000"), "FALLBACK"), "XXX": (D("0.000000"), "NONE")}
 
 
+def test_amounts_keep_all_decimals(spark):
+    df = spark.createDataFrame([(D("0.000000004000000000"), 12_500), (D("1.000049999999999999"), 1), (D("-1.00005"), 1), (D("99999999999999.999999999999999999"), 1),
+                                (None, 1)], "price decimal(38,18), n long")
+    assert [r[0] for r in df.select(line_amount(F.col("price"), F.col("n"))).collect()] == [
+        D("0.00005"), D("1.000049999999999999"), D("-1.00005"), D("99999999999999.999999999999999999"), None]
+    df = spark.createDataFrame([(D("1.000049999999999999"), D("1")), (D("1.00005"), D("1")), (D("-1.00005"), D("1")), (D("0.000033333333333333"), D("1.500001")),
+                                (D("123456789.123456789012345678"), D("7.123456")), (None, D("1"))], "a decimal(38,18), r decimal(18,6)")
+    exact = D("123456789.123456789012345678") * D("7.123456")
+    assert [r[0] for r in df.select(converted(F.col("a"), F.col("r"))).collect()] == [
+        D("1.0000"), D("1.0001"), D("-1.0001"), D("0.0001"), exact.quantize(D("0.0001"), ROUND_HALF_UP), None]
+
+
+def test_sides_are_rounded_before_the_volume(spark):
+    texts = {"1.00005*10000*1": "10001", "0.00004*1000000*9": "0", "0.0001*0.0001*4999.9999": "0", "0.01*0.01*0.5": "0.0001", "0.01*0.01*0.4999": "0"}
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert {r[0]: r[1] for r in df.select("v", parse_volume(F.col("v"))).collect()} == {t: D(v) for t, v in texts.items()}
+
+
+def test_every_country_has_regions_and_an_income_group(spark):
+    rows = {c[0]: c for c in geo_functions.all_countries()}
+    assert len(rows) >= 249 and all(x is not None for c in rows.values() for x in c)
+    listed = " ".join(geo_functions.UN_REGIONS.values()).split()
+    assert sorted(listed) == sorted(rows)
+    assert {c for c, r in rows.items() if r[8]} == set(geo_functions.BLOCS["is_eu"].split()) and len(geo_functions.BLOCS["is_eu"].split()) == 27
+    assert rows["DK"][4:] == ("Europe", "Northern Europe", "Europe & Central Asia", "High income", 1, 1, 0, 0)
+    for codes in [*geo_functions.INCOME_GROUPS.values(), *geo_functions.BLOCS.values(), *geo_functions.BANK_REGION_EXCEPTIONS.values()]:
+        assert set(codes.split()) <= set(rows)
+
+
+def test_declared_country_becomes_a_code_and_tabs_are_trimmed(spark):
+    users = spark.createDataFrame([(1, "The United States", " ", "Y", "\t8.8.8.8 "), (2, " \t", None, None, "8.8.8.8\n"), (3, "Atlantis", None, None, None),
+                                   (4, None, None, None, None)],
+                                  "user_id long, country string, province string, city string, reg_ip string")
+    assert [r.ip for r in distinct_ips(users).collect()] == ["8.8.8.8"]
+    by_ip = spark.createDataFrame([("8.8.8.8", "DE", "P", "C")], "reg_ip string, cntry_cd string, prov string, city string")
+    got = fill_location(users, by_ip).orderBy("user_id").collect()
+    assert [(r.cntry, r.prov, r.city_filled) for r in got] == [("US", "P", "Y"), ("DE", "P", "C"), ("UNKNOWN", None, None), (None, None, None)]
+
+
 def test_volume_parsing(spark):
     df = spark.createDataFrame([("10*20*3.5",), ("未知",), (None,), ("box 10*20*3.5 cm",), ("10x20x3",), ("",),
                                 ("1.2.3*1*1",), (".*1*1",),
@@ -205,7 +246,7 @@ def test_one_key_with_over_a_million_rows_is_numbered_without_gaps(spark):
 def test_amounts_keep_all_decimals_until_the_product(spark):
     df = spark.createDataFrame([(D("1.00005"), D("7.000000")), (D("-2.000049999"), D("3.5")), (D("99999999.123456789"), D("7.1"))],
                                "a decimal(38,18), r decimal(18,6)")
-    got = [r[0] for r in df.select(to_cny(F.col("a"), F.col("r"))).collect()]
+    got = [r[0] for r in df.select(converted(F.col("a"), F.col("r"))).collect()]
     assert got == [D("7.0004"), D("-7.0002"), D("709999993.7765")]
 
 

@@ -55,7 +55,7 @@ def decode(col: Column, mapping: dict, default: str | None = None, keep_null: bo
 
 
 def to_flag(col: Column, truthy=("1", "true", "y", "yes")) -> Column:
-    """0/1 from text or numbers; anything outside ``truthy`` is 0."""
+    """0/1 from text, numbers or booleans; anything outside ``truthy`` is 0."""
     return F.when(F.lower(F.trim(col.cast("string"))).isin(*truthy), 1).otherwise(0).cast("long")
 
 

@@ -16,14 +16,19 @@ def first_han_run(col: Column) -> Column:
     return F.nullif(F.regexp_extract(col, HAN_RUN, 0), F.lit(""))
 
 
+def strip(col: Column | str) -> Column:
+    """Text without white space around it, tabs and line ends included."""
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
+
+
 def collapse_spaces(col: Column) -> Column:
     """Trim and collapse every run of white space to one space; NULL stays NULL."""
     return F.trim(F.regexp_replace(col, r"\s+", " "))
 
 
 def is_blank(col: Column) -> Column:
-    """NULL, or empty after trimming spaces."""
-    return col.isNull() | (F.trim(col) == "")
+    """NULL, or nothing but white space."""
+    return col.isNull() | (strip(col) == "")
 
 
 # Contact-detail patterns, applied in this order: e-mail, international phone, long number.

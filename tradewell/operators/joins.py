@@ -1,4 +1,4 @@
-"""Join helpers that keep hot NULL keys out of shuffles."""
+"""Join helpers: hot and NULL keys spread evenly, and whole records that override others."""
 
 from __future__ import annotations
 
@@ -29,3 +29,41 @@ def flag_exists(df: DataFrame, keys: DataFrame, on_left: Column, key_col: str, n
     k = keys.select(F.col(key_col).alias("_k")).distinct().withColumn("_hit", F.lit(1))
     return (df.join(k, on_left == F.col("_k"), "left")
             .withColumn(name, F.coalesce(F.col("_hit"), F.lit(0)).cast("long")).drop("_k", "_hit"))
+
+
+def enrich_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32, most_hot: int = 64) -> DataFrame:
+    """Left join on ``key``, which both sides have and which is unique in ``right``.
+
+    A key that holds more than 1 in ``most_hot`` rows of ``left`` (so there are fewer than that)
+    is dealt over ``spread`` parts, and so are its one row of ``right`` and all NULL keys; no
+    task gets a hot key's rows alone.  The result doesn't depend on either number.
+    """
+    counts = left.where(F.col(key).isNotNull()).groupBy(key).count().orderBy(F.desc("count"), key).limit(most_hot)
+    total = left.count()
+    hot = [r[0] for r in counts.collect() if r[1] * most_hot > total]
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    parts = F.when(is_hot, F.expr(f"sequence(0L, {spread - 1}L)")).otherwise(F.array(F.lit(0).cast("long")))
+    there = right.where(F.col(key).isNotNull()).withColumn("_part", F.explode(parts))
+    return _deal(left, F.col(key).isNull() | is_hot, spread).join(there, [key, "_part"], "left").drop("_part")
+
+
+def _deal(df: DataFrame, dealt: Column, spread: int) -> DataFrame:
+    """Add ``_part``: for ``dealt`` rows a number below ``spread`` by their content, else 0."""
+    content = [F.col(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return df.withColumn("_part", F.when(dealt, F.pmod(F.xxhash64(*content), F.lit(spread))).otherwise(F.lit(0).cast("long")))
+
+
+def overlay(base: DataFrame, override: DataFrame, key: str, keep: list[str], flag: str = "is_override", spread: int = 32) -> DataFrame:
+    """Where ``override`` has a row of the same ``key``, that record replaces the base's as a whole.
+
+    All columns but ``key`` and those to ``keep`` then come from the override, NULLs included;
+    columns it lacks are NULL.  ``override`` has one row per key.  ``flag`` (0 or 1) tells which record it is.  Rows of
+    ``override`` without a base row are left out, and base rows without a key stay, evenly dealt.
+    """
+    values = {f.name: f.dataType for f in base.schema.fields if f.name not in (key, *keep)}
+    record = F.struct(*[(F.col(c) if c in override.columns else F.lit(None)).cast(t).alias(c) for c, t in values.items()])
+    there = override.select(key, F.lit(0).cast("long").alias("_part"), record.alias("_over"))
+    joined = _deal(base, F.col(key).isNull(), spread).join(there, [key, "_part"], "left")
+    replaced = F.col("_over").isNotNull()
+    return joined.select(key, *keep, *[F.when(replaced, F.col("_over")[c]).otherwise(F.col(c)).alias(c) for c in values],
+                         F.when(replaced, 1).otherwise(0).cast("long").alias(flag))

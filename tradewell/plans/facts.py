@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewell.functions import codes
 from tradewell.functions.keys import valid_key
-from tradewell.functions.numbers import MONEY, parse_volume
+from tradewell.functions.numbers import MONEY, converted, parse_volume
 from tradewell.functions.times import from_epoch
 from tradewell.plans.fees import (FEES, ds_line_abnormal, ds_parcel_fees_from, exact_fees_from, gmv_per_line_from,
                                   physical_shares_from)
@@ -16,7 +16,7 @@ from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.operations import MILESTONE_COLUMNS, milestones_upto
 from tradewell.plans.orders import current_order_lines_from, order_snapshot_from
 from tradewell.plans.parcels import latest_parcel_per_order_from, newest_parcels
-from tradewell.plans.rates import attach_rate, ds_lines_as_of, exch_rate_dim_from, to_cny
+from tradewell.plans.rates import attach_rate, ds_lines_as_of, exch_rate_dim_from
 from tradewell.plans.tracking import TrackingChain
 from tradewell.sources.tables import pick_per_key
 
@@ -138,7 +138,7 @@ def _ds_base(src: Sources, day: str) -> DataFrame:
     rates = exch_rate_dim_from(src.fx_rate, day)
     df = lines.join(users, F.col("user_id") == F.col("_uid"), "left").drop("_uid")
     df = attach_rate(df.withColumn("ccy", F.upper(F.trim("currency"))), F.col("ccy"), rates)
-    return df.withColumn("pur_amt_cny", to_cny(F.col("purchase_amount"), F.col("pref_rate")))
+    return df.withColumn("pur_amt_cny", converted(F.col("purchase_amount"), F.col("pref_rate")))
 
 
 def build_ds_line_fact(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tradewell.functions import codes
 from tradewell.functions.keys import valid_key
-from tradewell.functions.numbers import MONEY, WORK, money, parse_volume, zero_if_null
+from tradewell.functions.numbers import EXACT, MONEY, converted, line_amount, money, parse_volume, zero_if_null
 from tradewell.functions.text import first_han_run
 from tradewell.operators.allocation import RATE, allocate_exact, allocate_physical, allocate_rounded, share
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.orders import current_order_lines_from, order_snapshot_from
 from tradewell.plans.parcels import FEES, newest_parcels
 from tradewell.plans.publish import publish_day
-from tradewell.plans.rates import attach_rate, ds_lines_as_of, exch_rate_dim_from, to_cny
+from tradewell.plans.rates import attach_rate, ds_lines_as_of, exch_rate_dim_from
 from tradewell.sources.tables import day_start, pick_per_key
 
 RETURN_LABELS = ["申请退货", "退货完成", "订单退款"]
@@ -34,7 +34,7 @@ def exact_fees_from(lines: DataFrame, parcel: DataFrame) -> DataFrame:
     fees = newest_parcels(parcel).select("pkg_no", *FEES)
     packed = (lines.where(valid).select("item_no", F.col("package_no").alias("pkg_no"), "unit_price", "nums")
               .join(fees, "pkg_no", "left"))
-    weight = F.col("unit_price").cast(WORK) * F.col("nums").cast("decimal(18,0)")
+    weight = line_amount(F.col("unit_price"), F.col("nums"))
     allocated = allocate_exact(packed, "pkg_no", weight, F.col("item_no").asc(), FEES)
     return allocated.select(*unpacked.columns).unionByName(unpacked)
 
@@ -142,8 +142,7 @@ def gmv_per_line_from(src: Sources, bizdate: str) -> DataFrame:
     for t in tests:
         abnormal = abnormal | F.coalesce(t, F.lit(False))
     zero = F.lit(0).cast(MONEY)
-    item_amt = money(zero_if_null(F.col("unit_price").cast(WORK) * F.col("nums").cast("decimal(18,0)"),
-                                  "decimal(38,8)"))
+    item_amt = money(zero_if_null(line_amount(F.col("unit_price"), F.col("nums")), EXACT))
     ord_gmv = F.when(F.col("is_abnormal") == 1, zero).otherwise(
         F.greatest(money(F.col("item_ord_amt") - zero_if_null(F.col("discount_amount"))), zero))
     pkg_gmv = F.when(F.col("is_abnormal") == 1, zero).otherwise(
@@ -175,4 +174,4 @@ def gmv_by_order_day(spark: SparkSession, src_dir: str, bizdate: str | None = No
         F.count(F.lit(1)).alias("line_cnt"),
         F.sum("is_abnormal").cast("long").alias("abn_cnt"),
         F.sum("tot_gmv").cast("decimal(38,4)").alias("gmv"),
-        F.sum(to_cny(F.col("tot_gmv"), F.col("pref_rate"))).cast("decimal(38,4)").alias("gmv_cny"))
+        F.sum(converted(F.col("tot_gmv"), F.col("pref_rate"))).cast("decimal(38,4)").alias("gmv_cny"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradewell.functions import geo
 from tradewell.functions.ip import ip_bucket, ipv4_to_long, is_private_ip
-from tradewell.functions.text import UNKNOWN, is_blank
+from tradewell.functions.text import UNKNOWN, is_blank, strip
 from tradewell.plans.inputs import Sources
 from tradewell.session import cut_lineage, scratch_path
 from tradewell.sources.sinks import append_partition, export_csv, read_partitioned
@@ -25,12 +25,12 @@ def country_aliases(countries: DataFrame) -> DataFrame:
     """Match key -> alpha-2, keeping the best source per key: alpha-2, alpha-3, English
     name, Chinese name, then hand-kept aliases."""
     spark = countries.sparkSession
-    keys = (countries.select(F.upper(F.trim("cntry_cd")).alias("match_key"), "cntry_cd", F.lit(1).alias("pri"))
-            .unionByName(countries.select(F.upper(F.trim("iso_alpha3_cd")).alias("match_key"), "cntry_cd",
+    keys = (countries.select(F.upper(strip("cntry_cd")).alias("match_key"), "cntry_cd", F.lit(1).alias("pri"))
+            .unionByName(countries.select(F.upper(strip("iso_alpha3_cd")).alias("match_key"), "cntry_cd",
                                           F.lit(2).alias("pri")))
             .unionByName(countries.select(geo.country_match_key(F.col("cntry_nm_en")).alias("match_key"),
                                           "cntry_cd", F.lit(3).alias("pri")))
-            .unionByName(countries.select(F.trim("cntry_nm").alias("match_key"), "cntry_cd", F.lit(4).alias("pri")))
+            .unionByName(countries.select(strip("cntry_nm").alias("match_key"), "cntry_cd", F.lit(4).alias("pri")))
             .unionByName(spark.createDataFrame(geo.COUNTRY_ALIASES, "match_key string, cntry_cd string")
                          .withColumn("pri", F.lit(5))))
     return pick_per_key(keys.where(F.col("match_key") != ""), ["match_key"], [F.col("pri"), F.col("cntry_cd")])
@@ -75,12 +75,12 @@ def build_country_dim(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def distinct_ips(user_acct: DataFrame) -> DataFrame:
     """Distinct trimmed registration IPs; NULL and blank skipped."""
-    return user_acct.select(F.trim("reg_ip").alias("ip")).where(F.col("ip").isNotNull() & (F.col("ip") != "")).distinct()
+    return user_acct.select(strip("reg_ip").alias("ip")).where(F.col("ip").isNotNull() & (F.col("ip") != "")).distinct()
 
 
 def flag_private_ips(spark: SparkSession, src_dir: str) -> DataFrame:
     """Registration IPs flagged private or reserved by text prefix, with users per IP."""
-    users = Sources(spark, src_dir).user_acct.select("user_id", F.trim("reg_ip").alias("ip"))
+    users = Sources(spark, src_dir).user_acct.select("user_id", strip("reg_ip").alias("ip"))
     return (users.where(F.col("ip").isNotNull() & (F.col("ip") != ""))
             .groupBy("ip").agg(F.countDistinct("user_id").alias("n_users"))
             .select("ip", is_private_ip(F.col("ip")).alias("is_private"), "n_users"))
@@ -131,19 +131,18 @@ def parse_location(location, detail):
     """Country, province and city from IP-database texts.
 
     The longest province name contained wins (country CN, remainder is the city, or the
-    detail text when that is no operator name); else the longest Chinese country name
-    (remainder is the province, the detail text or remainder the city).
+    place that the detail text ends with); else the longest Chinese country name
+    (remainder is the province, that place or the remainder the city).  Operators' names are no places.
     """
-    loc = F.trim(location)
-    det = F.trim(F.coalesce(detail, F.lit("")))
+    loc = strip(location)
+    det = strip(F.coalesce(detail, F.lit("")))
     prov = geo.longest_contained(loc, geo.province_keys())
     cntry = geo.longest_contained(loc, geo.country_name_keys())
-    place = F.regexp_extract(det, geo.PLACE_PATTERN, 1)
-    det = F.when(place != "", place).otherwise(det)
-    det_is_city = geo.is_place(det, loc)
-    cn_rest = F.trim(F.replace(loc, prov["k"], F.lit("")))
+    det = F.regexp_extract(det, geo.PLACE_PATTERN, 1)
+    det_is_city = det != ""
+    cn_rest = strip(F.replace(loc, prov["k"], F.lit("")))
     cn_city = (F.when(cn_rest != "", cn_rest).when(det_is_city, det).otherwise(F.lit(UNKNOWN)))
-    fx_rest = F.trim(F.replace(loc, cntry["k"], F.lit("")))
+    fx_rest = strip(F.replace(loc, cntry["k"], F.lit("")))
     fx_prov = F.when(fx_rest != "", fx_rest).otherwise(F.lit(UNKNOWN))
     fx_city = F.when(det_is_city, det).when(fx_rest != "", fx_rest).otherwise(F.lit(UNKNOWN))
     reserved = loc.isNull() | (loc == "") | loc.isin(*geo.RESERVED_LOCATIONS)
@@ -203,16 +202,22 @@ def current_users(user_acct: DataFrame) -> DataFrame:
 
 
 def fill_location(users: DataFrame, ip_geo: DataFrame) -> DataFrame:
-    """Declared country, province and city win unless NULL or blank; else the IP's."""
+    """Declared country, province and city win unless NULL or blank; else the IP's.
+
+    ``cntry`` is an ISO code, ``UNKNOWN`` if the text or the IP names no country, or NULL if
+    there is neither.
+    """
     g = ip_geo.select(F.col("reg_ip").alias("_ip"), F.col("cntry_cd").alias("_cc"),
                       F.col("prov").alias("_pv"), F.col("city").alias("_ct"))
-    joined = users.join(g, F.trim(F.col("reg_ip")) == F.col("_ip"), "left")
+    located = resolve_country(users, "country", "_declared").drop("_key", "_pri")
+    joined = located.join(g, strip(F.col("reg_ip")) == F.col("_ip"), "left")
+    by_ip = F.when(F.col("_cc") == UNKNOWN, F.lit("UNKNOWN")).otherwise(F.col("_cc"))
     pick = lambda decl, ip: F.when(is_blank(F.col(decl)), F.col(ip)).otherwise(F.col(decl))
-    return (joined.withColumn("cntry", pick("country", "_cc")).withColumn("prov", pick("province", "_pv"))
+    return (joined.withColumn("cntry", F.when(is_blank(F.col("country")), by_ip).otherwise(F.col("_declared"))).withColumn("prov", pick("province", "_pv"))
             .withColumn("city_filled", pick("city", "_ct"))
             .withColumn("loc_src", F.when(is_blank(F.col("country")) & F.col("_cc").isNotNull(), "IP")
                         .when(is_blank(F.col("country")), "NONE").otherwise("DECLARED"))
-            .drop("_ip", "_cc", "_pv", "_ct"))
+            .drop("_ip", "_cc", "_pv", "_ct", "_declared"))
 
 
 def fill_user_location(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -220,7 +225,7 @@ def fill_user_location(spark: SparkSession, src_dir: str) -> DataFrame:
     src = Sources(spark, src_dir)
     users = current_users(src.user_acct)
     filled = fill_location(users, ip_geo_from(distinct_ips(src.user_acct), src.ip_block))
-    return filled.select("user_id", F.trim("reg_ip").alias("reg_ip"), "country", "province", "city",
+    return filled.select("user_id", strip("reg_ip").alias("reg_ip"), "country", "province", "city",
                          "cntry", "prov", F.col("city_filled").alias("city_out"), "loc_src")
 
 
@@ -230,11 +235,11 @@ def build_user_dim(spark: SparkSession, src_dir: str) -> DataFrame:
     src = Sources(spark, src_dir)
     users = current_users(src.user_acct)
     first = pick_per_key(src.user_acct, ["user_id"], [F.col("create_time").asc(), F.col("update_time").asc_nulls_last()])
-    first_pf = first.select("user_id", F.upper(F.trim("reg_platform")).alias("_pf"))
+    first_pf = first.select("user_id", F.upper(strip("reg_platform")).alias("_pf"))
     referrals = (users.where(F.col("referrer_id").isNotNull())
                  .groupBy(F.col("referrer_id").alias("_ref")).agg(F.count(F.lit(1)).alias("referral_cnt")))
     filled = fill_location(users, ip_geo_from(distinct_ips(src.user_acct), src.ip_block))
-    email = F.lower(F.trim("email"))
+    email = F.lower(strip("email"))
     test_mail = F.coalesce(email.rlike(r"@(example\.(com|org|net)|test\.)"), F.lit(False))
     tags = F.concat_ws(",", F.array_compact(F.array(
         F.when(test_mail, F.lit("TEST_EMAIL")), F.when(F.col("referrer_id").isNotNull(), F.lit("REFERRED")),
@@ -249,8 +254,8 @@ def build_user_dim(spark: SparkSession, src_dir: str) -> DataFrame:
         F.coalesce(F.col("referral_cnt"), F.lit(0)).alias("referral_cnt"),
         F.coalesce(F.col("bd_user_id"), F.lit(-99)).alias("bd_usr_id"),
         F.coalesce(F.col("status"), F.lit(-1)).alias("usr_stat"),
-        F.trim("reg_ip").alias("reg_ip"),
+        strip("reg_ip").alias("reg_ip"),
         F.when(is_blank(F.col("_pf")), F.lit("EMAIL")).otherwise(F.col("_pf")).alias("first_reg_pltf"),
-        F.coalesce(F.col("cntry"), F.lit(UNKNOWN)).alias("cntry"), F.coalesce(F.col("prov"), F.lit(UNKNOWN)).alias("prov"),
+        F.coalesce(F.col("cntry"), F.lit("UNKNOWN")).alias("cntry"), F.coalesce(F.col("prov"), F.lit(UNKNOWN)).alias("prov"),
         F.coalesce(F.col("city_filled"), F.lit(UNKNOWN)).alias("city"), "loc_src",
         F.col("create_time").alias("reg_time"), F.col("update_time").alias("upd_time"))

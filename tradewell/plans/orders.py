@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.functions.numbers import WORK, money, parse_volume, zero_if_null
+from tradewell.functions.numbers import EXACT, line_amount, money, parse_volume, zero_if_null
 from tradewell.operators.merge import latest_non_null, merge_snapshot
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.sources.sinks import overwrite_partition, read_partitioned, written_days
@@ -99,15 +99,15 @@ def merge_order_header_snapshot(spark: SparkSession, src_dir: str, bizdate: str
 
 def goods_rollup(lines: DataFrame, keys: list[str], with_orders: bool = False) -> DataFrame:
     """Quantity, distinct SKUs (all NULL SKUs count as one), goods value and discount."""
-    amount = F.col("unit_price").cast(WORK) * F.col("nums").cast("decimal(18,0)")
+    amount = line_amount(F.col("unit_price"), F.col("nums"))
     aggs = [F.count(F.lit(1)).alias("line_cnt")]
     if with_orders:
         aggs.append(F.countDistinct("order_no").alias("order_cnt"))
     aggs += [
         F.sum("nums").alias("qty"),
         (F.countDistinct("sku_id") + F.max(F.when(F.col("sku_id").isNull(), 1).otherwise(0))).alias("sku_cnt"),
-        money(F.sum(zero_if_null(amount, "decimal(38,8)")), 4, 38).alias("goods_amt"),
-        money(F.sum(zero_if_null(F.col("discount_amount"))), 4, 38).alias("disc_amt"),
+        money(F.sum(zero_if_null(amount, EXACT)), 4, 38).alias("goods_amt"),
+        money(F.sum(zero_if_null(F.col("discount_amount"), EXACT)), 4, 38).alias("disc_amt"),
     ]
     return lines.groupBy(*keys).agg(*aggs)
 

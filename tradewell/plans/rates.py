@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewell.functions.numbers import money
+from tradewell.functions.numbers import converted
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.publish import publish_day
 from tradewell.sources.tables import pick_per_key
@@ -69,25 +69,13 @@ def attach_rate(df: DataFrame, ccy: Column, rates: DataFrame) -> DataFrame:
     return df.join(F.broadcast(r), ccy == F.col("_ccy"), "left").drop("_ccy")
 
 
-def to_cny(amount: Column, rate: Column) -> Column:
-    """``round(amount * rate, 4)`` half-up.
-
-    A decimal product has no room for 18 decimals next to large amounts, so the first four
-    decimals and the rest are multiplied apart, each exactly.
-    """
-    factor, precise = rate.cast("decimal(18,6)"), amount.cast("decimal(38,18)")
-    high = (F.floor(precise * 10000) / 10000).cast("decimal(18,4)")
-    rest = (precise - high).cast("decimal(18,14)")
-    return money(high * factor + (rest * factor).cast("decimal(28,14)"))
-
-
 def ds_lines_as_of(ds_line: DataFrame, bizdate: str) -> DataFrame:
     """Per drop-ship line id: the row with the greatest ``ds <= bizdate``, then newest update."""
     return pick_per_key(ds_line.where(F.col("ds") <= bizdate), ["id"],
                         [F.col("ds").desc(), F.col("update_time").desc()])
 
 
-def convert_line_amounts_to_cny(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
+def convert_line_amounts_converted(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Each drop-ship line's purchase amount in CNY at the preferred rate."""
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
@@ -95,4 +83,4 @@ def convert_line_amounts_to_cny(spark: SparkSession, src_dir: str, bizdate: str
         F.col("id").alias("ds_line_id"), F.upper(F.trim("currency")).alias("ccy"), "purchase_amount")
     out = attach_rate(lines, F.col("ccy"), exch_rate_dim_from(src.fx_rate, day))
     return out.select("ds_line_id", "ccy", "purchase_amount", "pref_rate",
-                      to_cny(F.col("purchase_amount"), F.col("pref_rate")).alias("cny_amt"))
+                      converted(F.col("purchase_amount"), F.col("pref_rate")).alias("cny_amt"))

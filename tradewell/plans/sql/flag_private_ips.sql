@@ -1,5 +1,5 @@
 -- Distinct trimmed registration IPs flagged private or reserved by prefix, with user counts.
-WITH u AS (SELECT trim(reg_ip) AS ip, user_id FROM user_acct WHERE reg_ip IS NOT NULL AND trim(reg_ip) <> '')
+WITH u AS (SELECT trim(reg_ip, chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS ip, user_id FROM user_acct WHERE reg_ip IS NOT NULL AND trim(reg_ip, chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) <> '')
 SELECT ip,
   CASE WHEN ip = '::1' OR starts_with(ip, '10.') OR starts_with(ip, '192.168.') OR starts_with(ip, '127.')
          OR starts_with(ip, '0.') OR starts_with(ip, '169.254.') OR starts_with(ip, '198.18.') OR starts_with(ip, '198.19.')

@@ -1,5 +1,5 @@
 -- Distinct registration IPs with the location text of the IPv4 range holding them.
-WITH u AS (SELECT DISTINCT trim(reg_ip) AS ip FROM user_acct WHERE reg_ip IS NOT NULL AND trim(reg_ip) <> ''),
+WITH u AS (SELECT DISTINCT trim(reg_ip, chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) AS ip FROM user_acct WHERE reg_ip IS NOT NULL AND trim(reg_ip, chr(32)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)) <> ''),
 p AS (SELECT ip, regexp_extract(ip, '^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$', ['a', 'b', 'c', 'd']) AS s FROM u),
 n AS (SELECT ip, CASE WHEN s.a <> '' AND length(ltrim(s.a, '0')) <= 3 AND length(ltrim(s.b, '0')) <= 3
                         AND length(ltrim(s.c, '0')) <= 3 AND length(ltrim(s.d, '0')) <= 3
