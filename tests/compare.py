@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["trk_event", "parcel", "ord_header", "ord_line", "ord_op", "ds_line", "pay_txn", "user_acct",
-          "app_event", "category", "fx_rate", "ip_block"]
+          "app_event", "category", "fx_rate", "ip_block", "parcel_customs", "store_rec", "shop_auth", "catalogue_rec"]
 
 
 def duck(src_dir: str) -> duckdb.DuckDBPyConnection:

@@ -19,7 +19,7 @@ from tradewell.operators.allocation import allocate_exact, allocate_rounded, sha
 from tradewell.operators.merge import merge_snapshot
 from tradewell.operators.sequence import sequence_per_key
 from tradewell.plans.catalog import category_dim_from
-from tradewell.plans.fees import physical_shares_from
+from tradewell.plans.fees import with_physical_shares
 from tradewell.plans.geo import distinct_ips, fill_location, parse_location, resolve_country
 from tradewell.plans.rates import exch_rate_dim_from
 from tradewell.plans.tracking import sequence_events
@@ -64,7 +64,8 @@ def test_parcel_weight_and_volume_follow_the_lines_own_measures(spark):
          ("unmeasured", D("10"), 0, D("2"), D("2"), D("2"), when)],
         "pkg_no string, actl_wt decimal(18,4), is_vol_wt_on int, pkg_len decimal(18,4), pkg_wid decimal(18,4), "
         "pkg_hgt decimal(18,4), update_time timestamp_ntz")
-    out = {r["item_no"]: (r["alloc_wt"], r["alloc_vol"]) for r in physical_shares_from(lines, parcels).collect()}
+    packed = lines.where("package_no <> '-99'").join(parcels.withColumnRenamed("pkg_no", "package_no"), "package_no", "left")
+    out = {r["item_no"]: (r["alloc_wt"], r["alloc_vol"]) for r in with_physical_shares(packed, "package_no").collect()}
     assert out == {"a": (D("7.5"), 0), "b": (D("2.5"), 0), "c": (0, D("10")), "d": (0, D("30")), "e": (0, 0), "f": (0, 0),
                    "i": (0, 0)}
 

@@ -32,6 +32,10 @@ PARCEL_STATUS = {0: "待处理", 1: "处理中", 2: "出库中", 3: "已出库",
 PARCEL_PAY_STATUS = {0: "待付款", 1: "处理中", 2: "已支付", 3: "已通知", 4: "已退款", 5: "失败", 6: "已取消"}
 # Parcel bag status.
 BAG_STATUS = {0: "正常包裹", 1: "国内退包", 2: "国外退包", 3: "取消包裹", 4: "包裹待补款"}
+# Who pays a parcel's import tax, and under whose registration; other codes read '未知'.
+TAX_TYPE = {0: "收件人缴税", 1: "平台GST/VAT", 2: "个人GST/VAT", 3: "平台IOSS", 4: "个人IOSS", 5: "公司GST/VAT",
+            6: "物流商GST/VAT", 7: "物流商IOSS", 8: "免税"}
+PLATFORM_IOSS = 3
 UNKNOWN = "未知"
 
 # Abnormal-line tests of the GMV rule.

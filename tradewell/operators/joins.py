@@ -6,22 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
-           drop_key: bool = True) -> DataFrame:
-    """Left join on one key; rows whose key is NULL skip the shuffle.
+def enrich(left: DataFrame, right: DataFrame, key: str, right_key: str, row: str, spread: int = 64) -> DataFrame:
+    """Left join of ``key`` with the unique ``right_key``; rows without a key stay evenly dealt.
 
-    ``right_key`` names a column of ``right`` that does not occur in ``left``.
-
-    A NULL key never matches, yet a shuffle join would send every NULL-key row to the
-    same task.  Those rows get NULL right-side columns directly and are unioned back.
+    A NULL key never matches, yet a shuffle would send all such rows to one task.  Here they are
+    dealt by ``row``, a column that tells rows apart.  ``right`` has no column name of ``left``.
     """
-    right_cols = [f for f in right.schema.fields if not (drop_key and f.name == right_key)]
-    keyed = left.where(left_key.isNotNull()).join(right, left_key == right[right_key], "left")
-    if drop_key:
-        keyed = keyed.drop(right[right_key])
-    unkeyed = left.where(left_key.isNull()).select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right_cols])
-    return keyed.select(*unkeyed.columns).unionByName(unkeyed)
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(row), F.lit(spread))).otherwise(F.lit(0).cast("long"))
+    there = right.withColumn("_there", F.lit(0).cast("long"))
+    dealt = left.withColumn("_part", part)
+    return dealt.join(there, (dealt[key] == there[right_key]) & (dealt["_part"] == there["_there"]), "left").drop("_part", "_there", right_key)
 
 
 def flag_exists(df: DataFrame, keys: DataFrame, on_left: Column, key_col: str, name: str) -> DataFrame:
@@ -31,6 +25,29 @@ def flag_exists(df: DataFrame, keys: DataFrame, on_left: Column, key_col: str, n
             .withColumn(name, F.coalesce(F.col("_hit"), F.lit(0)).cast("long")).drop("_k", "_hit"))
 
 
+def exclude(df: DataFrame, patterns: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows none of whose ``columns`` matches a ``pattern`` of the list, as in SQL's LIKE.
+
+    The list is one that people keep; it travels as one array, which fails above 10,000 patterns
+    rather than grow with the data.
+    """
+    listed = [r[0] for r in patterns.select("pattern").where("pattern is not null").distinct().limit(10_001).collect()]
+    if len(listed) > 10_000:
+        raise ValueError("a blocklist may have 10,000 patterns; join longer lists by key")
+    if not listed:
+        return df
+    exact = [p for p in listed if not set(p) & set("%_\\")]
+    loose = [p for p in listed if p not in set(exact)]
+    kept = df
+    for column in columns:
+        text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+        if exact:
+            kept = kept.where(~text.isin(exact))
+        if loose:
+            kept = kept.where(~F.exists(F.array(*[F.lit(p) for p in loose]), lambda p: F.like(text, p)))
+    return kept
+
+
 def enrich_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32, most_hot: int = 64) -> DataFrame:
     """Left join on ``key``, which both sides have and which is unique in ``right``.
 

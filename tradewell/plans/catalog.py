@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradewell.plans.inputs import Sources, resolve_bizdate
 from tradewell.plans.orders import current_order_lines_from, order_snapshot_from
 from tradewell.functions.text import first_han_run
+from tradewell.operators.joins import exclude, overlay
 from tradewell.plans.publish import publish_table
 from tradewell.sources.tables import day_start
 
@@ -84,12 +85,15 @@ def trending_product_stats(spark: SparkSession, src_dir: str, bizdate: str | Non
         F.max("unit_price").alias("max_price"))
 
 
-def build_trending_product_pool(spark: SparkSession, src_dir: str, bizdate: str | None = None,
-                                table_dir: str | None = None) -> DataFrame:
+def build_trending_product_pool(spark: SparkSession, src_dir: str, bizdate: str | None = None, table_dir: str | None = None,
+                                blocked: DataFrame | None = None, curated: DataFrame | None = None) -> DataFrame:
     """Pool of recently sold products with a trend score; rewrites the whole pool table.
 
-    The trend score compares the last 30 days' line rate with the 180-day rate; price
-    range, quantity, buyers and a representative name and category come with it.
+    The trend score compares the last 30 days' line rate with the 180-day rate; price range,
+    quantity, buyers and a representative name and category come with it.  ``blocked`` lists what
+    to leave out: ``pattern``s of product ids or names as in SQL's LIKE.  A row of ``curated``
+    (``product_id`` and any of ``item_nm``, ``ctgy_id``, ``min_price``, ``max_price``) replaces
+    these four of its product as a whole, NULLs included.
     """
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
@@ -107,4 +111,13 @@ def build_trending_product_pool(spark: SparkSession, src_dir: str, bizdate: str
                       "line_cnt_180d", "line_cnt_30d", "qty_180d", "order_cnt_180d", "min_price", "max_price",
                       score.alias("trend_score"), F.col("_last.create_time").alias("last_sold_time"),
                       F.lit(day).alias("as_of_ds"))
-    return publish_table(out, "trending_product_pool", table_dir)
+    if blocked is not None:
+        out = exclude(out, blocked, ["product_id", "item_nm"])
+    columns = out.columns
+    replaced = ("item_nm", "ctgy_id", "min_price", "max_price")
+    own = [c for c in columns if c not in ("product_id", *replaced)]
+    if curated is not None:
+        out = overlay(out, curated, "product_id", own, "is_curated")
+    else:
+        out = out.withColumn("is_curated", F.lit(0).cast("long"))
+    return publish_table(out.select(*columns, "is_curated"), "trending_product_pool", table_dir)

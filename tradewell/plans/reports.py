@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tradewell.functions.keys import surrogate_key
 from tradewell.functions.times import elapsed, from_epoch
-from tradewell.plans.fees import ds_line_abnormal, gmv_per_line_from
+from tradewell.plans.fees import priced_ds_lines_from, priced_lines_from
 from tradewell.plans.inputs import Sources, resolve_bizdate
-from tradewell.plans.orders import current_order_lines_from, order_snapshot_from
+from tradewell.plans.orders import current_order_lines_from
 from tradewell.plans.parcels import newest_parcels
-from tradewell.plans.publish import publish_day
+from tradewell.plans.publish import publish_day, publish_table
 from tradewell.plans.rates import ds_lines_as_of
 from tradewell.sources.tables import day_start
 
@@ -23,9 +23,8 @@ def monitor_from(src: Sources, bizdate: str, follow_up: DataFrame) -> DataFrame:
     parcels = newest_parcels(src.parcel).where(
         (F.col("create_time") >= F.add_months(as_of, -2)) & (F.col("bag_status") == 0) & (F.col("pkg_status") != 20)
         & (F.col("trk_dly_time").isNull() | (F.col("trk_dly_time") <= 0)))
-    abnormal = (gmv_per_line_from(src, bizdate).where(F.col("is_abnormal") == 1).select("item_no")
-                .join(current_order_lines_from(src.ord_line, bizdate).select("item_no", "package_no"), "item_no")
-                .select(F.col("package_no").alias("pkg_no")).where(F.col("pkg_no").isNotNull()).distinct())
+    abnormal = (priced_lines_from(src, bizdate).where((F.col("is_abnormal") == 1) & F.col("package_no").isNotNull())
+                .select(F.col("package_no").alias("pkg_no")).distinct())
     listed_pkg = follow_up.select("pkg_no").where(F.col("pkg_no").isNotNull()).distinct()
     listed_trk = follow_up.select(F.col("trk_no")).where(F.col("trk_no").isNotNull()).distinct()
     kept = (parcels.join(abnormal, "pkg_no", "left_anti").join(listed_pkg, "pkg_no", "left_anti")
@@ -78,38 +77,32 @@ def native_ds_line_pairs(spark: SparkSession, src_dir: str, bizdate: str | None
 def reconcile_native_ds_lines(spark: SparkSession, src_dir: str, bizdate: str | None = None) -> DataFrame:
     """Native/drop-ship line pairs with column precedence between the systems.
 
-    Shared columns come from the native side when present, else the drop-ship side;
-    GMV takes the drop-ship purchase amount when a drop-ship line exists, zeroed when
-    either line is abnormal.  Several native lines on one drop-ship line each carry
-    its figures, so sums over drop-ship amounts count it once per native line.
+    Shared columns come from the native side when present, else the drop-ship side.  A pair with
+    a drop-ship line has that line's GMV, its share of the parcel's fees included, or none if
+    the native line is abnormal.  Several native lines on one drop-ship line each carry its
+    figures, so sums over drop-ship amounts count it once per native line.
     """
     src = Sources(spark, src_dir)
     day = resolve_bizdate(src, bizdate)
-    native = current_order_lines_from(src.ord_line, day)
-    ds_lines = ds_lines_as_of(src.ds_line, day)
-    pairs = line_pairs(native, ds_lines)
-    orders = order_snapshot_from(src.ord_header, day).select("order_no", F.col("user_id").alias("n_user_id"),
-                                                             F.col("order_status").alias("n_order_status"))
-    gmv = gmv_per_line_from(src, day).select("item_no", "is_abnormal", "tot_gmv")
-    n = (native.select("item_no", "order_no", F.col("nums").alias("n_nums"), F.col("goods_status").alias("n_status"),
-                       F.col("create_time").alias("n_create_time"))
-         .join(orders, "order_no", "left").join(gmv, "item_no", "left").drop("order_no"))
-    d = ds_lines.select(F.col("id").alias("ds_line_id"), F.col("user_id").alias("d_user_id"),
-                        F.col("nums").alias("d_nums"), F.col("status").alias("d_status"),
-                        F.col("purchase_amount").cast("decimal(18,4)").alias("d_pur_amt"),
-                        F.col("create_time").alias("d_create_time"), "shop_id", "currency",
-                        ds_line_abnormal(F.col("del_flag"), F.col("status")).alias("d_abnormal"))
-    out = pairs.join(n, "item_no", "left").join(d, "ds_line_id", "left")
+    native = publish_table(priced_lines_from(src, day).select(
+        "item_no", "order_no", "plugin_line_id", "nums", "goods_status", "order_status", "usr_id", "package_no", "create_time",
+        "is_abnormal", "ord_gmv", "pkg_gmv", "tot_gmv"), "native_lines")
+    ds_lines = priced_ds_lines_from(src, day, native)
+    gmv = ["ord_gmv", "pkg_gmv", "tot_gmv"]
+    n = native.select(F.col("item_no"), F.col("order_no").alias("native_order_no"), "plugin_line_id", *[F.col(c).alias(f"n_{c}") for c in (
+        "nums", "goods_status", "order_status", "usr_id", "package_no", "create_time", "is_abnormal", *gmv)])
+    d = ds_lines.select(F.col("id").alias("ds_line_id"), F.col("order_id").alias("ds_order_id"), "shop_id", F.upper(F.trim("currency")).alias("ds_ccy"),
+                        *[F.col(c).alias(f"d_{c}") for c in ("user_id", "nums", "status", "pkg_no", "create_time", "is_abnormal", *gmv)])
+    linked = n.where(F.col("plugin_line_id").isNotNull()).join(d, F.col("plugin_line_id") == F.col("ds_line_id"), "full_outer")
+    pairs = linked.unionByName(n.where(F.col("plugin_line_id").isNull()), allowMissingColumns=True)  # no hot NULL key in the join
     zero = F.lit(0).cast("decimal(18,4)")
-    abnormal = (F.coalesce(F.col("is_abnormal"), F.lit(0)) == 1) | F.coalesce("d_abnormal", F.lit(False))
-    ds_gmv = F.when(abnormal, zero).otherwise(
-        F.greatest(F.coalesce(F.col("d_pur_amt"), zero), zero))
-    return out.select(
-        "rel_key", "item_no", "ds_line_id", "native_order_no", "ds_order_id", "is_matched",
-        F.coalesce("n_user_id", "d_user_id").alias("usr_id"), F.coalesce("n_nums", "d_nums").alias("ord_cnt"),
-        F.coalesce("n_create_time", "d_create_time").alias("crt_time"),
-        F.col("n_status").alias("tb_line_stat"), F.col("n_order_status").alias("tb_ord_stat"),
-        F.col("d_status").alias("ds_line_stat"), "shop_id", F.upper(F.trim("currency")).alias("ds_ccy"),
-        F.when(abnormal, 1).otherwise(0).cast("long").alias("is_abnormal"),
-        F.when(F.col("ds_line_id").isNotNull(), ds_gmv).otherwise(F.col("tot_gmv")).cast("decimal(18,4)").alias("tot_gmv"),
-        F.lit(day).alias("ds"))
+    native_abnormal, has_ds = F.coalesce("n_is_abnormal", F.lit(0)) == 1, F.col("ds_line_id").isNotNull()
+    taken = lambda c: F.when(has_ds, F.when(native_abnormal, zero).otherwise(F.col(f"d_{c}"))).otherwise(F.col(f"n_{c}")).alias(c)
+    return pairs.select(
+        surrogate_key(F.col("item_no"), F.col("ds_line_id")).alias("rel_key"), "item_no", "ds_line_id", "native_order_no", "ds_order_id",
+        F.when(F.col("item_no").isNotNull() & has_ds, 1).otherwise(0).cast("long").alias("is_matched"),
+        F.coalesce("n_usr_id", "d_user_id").alias("usr_id"), F.coalesce("n_nums", "d_nums").alias("ord_cnt"),
+        F.coalesce("n_create_time", "d_create_time").alias("crt_time"), F.coalesce("n_package_no", "d_pkg_no").alias("pkg_no"),
+        F.col("n_goods_status").alias("tb_line_stat"), F.col("n_order_status").alias("tb_ord_stat"), F.col("d_status").alias("ds_line_stat"),
+        "shop_id", "ds_ccy", F.when(native_abnormal | (F.col("d_is_abnormal") == 1), 1).otherwise(0).cast("long").alias("is_abnormal"),
+        *[taken(c) for c in gmv], F.lit(day).alias("ds"))
