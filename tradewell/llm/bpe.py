@@ -254,7 +254,8 @@ def encode(docs: DataFrame, definition: str, lot_bytes: int = LOT_BYTES, buckets
             for batch, data, offsets in blocks(iter(pa.ipc.open_stream(texts))):
                 found, _, _, index, row = _distinct(data, offsets, special)
                 split.append((batch.column("doc_id"), found, index, row))
-            hashes = np.unique(np.concatenate([s[1] for s in split]))
+            hashes = np.sort(np.concatenate([s[1] for s in split]))
+            hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]]
             order, _ = _bucket_order(hashes, buckets)
             if sum(len(sizes) for sizes, _ in parts) == len(hashes):
                 sizes = np.concatenate([np.empty(0, np.int64), *(sizes for sizes, _ in parts)]) // sent_ids.itemsize
