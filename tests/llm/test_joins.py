@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewell.llm.embeddings import link_embeddings
 from tradewell.llm.graph import connected_components
-from tradewell.llm.jaccard import join_similar, keep_one_each
+from tradewell.llm.jaccard import agreement_keys, join_similar, keep_one_each
 from tradewell.llm.repeats import remove_repeats, repeated_passages
 
 DOCS = "doc_id long, text string, kept string, component long"
@@ -166,3 +166,17 @@ def test_empty_tables(spark):
     assert join_similar(docs).count() == 0
     assert remove_repeats(docs).count() == 0
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("percent, size", [(80, 30), (80, 300), (80, 3000), (90, 500), (90, 9000)])
+def test_similar_sets_share_a_part(percent, size):
+    """Pairs that are only just similar, made up for the test, at sizes with many and with few parts."""
+    rng = np.random.default_rng(size)
+    missed = 0
+    for _ in range(60):
+        own = size * (100 - percent) // (100 + percent)  # n-grams of each set alone
+        tokens = rng.integers(0, 1 << 63, size + own, dtype=np.uint64)
+        pair = [np.sort(tokens[:size]), np.sort(tokens[own:])]
+        row, key = agreement_keys(np.concatenate(pair), np.array([0, size, 2 * size]), percent)
+        missed += not np.isin(key[row == 0], key[row == 1]).any()
+    assert missed == 0

@@ -1,7 +1,9 @@
 """Jaccard similarity join of word n-gram sets with signature trees.
 
-Two sets as similar as asked for differ in few n-grams.  If n-grams are dealt into more
-parts than that, the sets agree in a whole part, so sets that share no part needn't meet.
+Two sets as similar as asked for differ in few n-grams.  If n-grams are dealt into parts at
+random, the sets agree in a whole part: surely if there are more parts than differences, and
+for larger sets all but surely (a chance in 10^13 to miss a pair, as with hashes that collide)
+with far fewer and larger parts.  So sets that share no part needn't meet.
 Sets that do, directly or through others, form a block.  Within a block they are leaves of
 a signature tree: each node holds the combined token bitmaps and the range of sizes of the
 sets below it, and a dual traversal skips pairs of nodes whose largest possible overlap is
@@ -28,8 +30,9 @@ BLOCK_SETS = 4096
 PIVOTS = 64
 LEAF_SETS = 16
 SIGNATURE_WORDS = 16  # 64-bit words of a bitmap
-SIZE_STEP = 1.25
-FILTER_BITS = 1 << 22
+SIZE_STEP = 1.5
+SEEN_SETS = 200_000
+AGREEING_PARTS = 30  # expected for similar sets; the chance of none is below exp(-30)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +73,8 @@ def part_counts(percent: int, classes: int) -> tuple[np.ndarray, np.ndarray, np.
 
     A set joins the class of its size and, if a similar set could be in the next, that one
     too.  There are so many more parts than differences that similar sets agree in more parts
-    than may be empty; a set with more empty parts than that also offers those.
+    than may be empty; a set with more empty parts than that also offers those.  Where so few
+    parts do that similar sets agree in ``AGREEING_PARTS`` of them on average, there are no more.
     """
     step = max(SIZE_STEP, 100 / percent)
     low = np.array([math.ceil(step ** k) for k in range(classes + 1)])
@@ -84,6 +88,12 @@ def part_counts(percent: int, classes: int) -> tuple[np.ndarray, np.ndarray, np.
             empty = parts[k] * math.exp(-smallest / parts[k])
             if spare[k] > differences:
                 break
+        # Each difference spoils a random part, so of n parts n * exp(-differences / n) stay whole.
+        fewer = np.arange(1, parts[k])
+        whole = fewer * np.exp(-differences / fewer) * (1 - np.exp(-smallest / fewer))
+        enough = np.flatnonzero(whole >= AGREEING_PARTS)
+        if len(enough):
+            parts[k] = spare[k] = fewer[enough[0]]
         parts[k] = parts[k] if differences else 0  # only equal sets are similar
     return low, parts, spare
 
@@ -186,18 +196,31 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def part_keys(docs: DataFrame, percent: int, words: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``node`` and ``key`` of every part of every set; ``wanted`` marks the hashes of keys that matter."""
+def shared_parts(docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """``key``, ``node`` and ``low`` of every part that different sets have: the set and the smallest set of the part.
+
+    The parts are shuffled once.  A task sends those of equal sets once, so copies don't crowd a key.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for _, data, offsets in blocks(batches):
             tokens, bounds = shingle_sets(data, offsets, words)
+            node = set_ids(tokens, bounds)
+            fresh = np.zeros(len(node), bool)
+            for k, value in enumerate(node.tolist()):
+                if value not in seen:
+                    fresh[k] = True
+                    seen.add(value)
+            if len(seen) > SEEN_SETS:
+                seen.clear()
             row, key = agreement_keys(tokens, bounds, percent)
-            if wanted is not None:
-                matter = wanted[(key % np.uint64(FILTER_BITS)).astype(np.int64)]
-                row, key = row[matter], key[matter]
-            yield pa.record_batch({"node": set_ids(tokens, bounds)[row], "key": key.view(np.int64)})
+            row, key = row[fresh[row]], key[fresh[row]]
+            yield pa.record_batch({"node": node[row], "key": key.view(np.int64)})
 
-    return docs.select("text").mapInArrow(deal, "node long, key long")
+    same = Window.partitionBy("key")
+    dealt = docs.select("text").mapInArrow(deal, "node long, key long")
+    return (dealt.select("key", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+            .where("low < high").dropDuplicates(["key", "node"]).select("key", "node", "low"))
 
 
 def set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -207,15 +230,6 @@ def set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """Marks by hash which keys may be among ``keys``, in a table of fixed size."""
-    mask = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    found = keys.select(mask.cast("int").alias("bit")).distinct().toArrow()
-    wanted = np.zeros(FILTER_BITS, bool)
-    wanted[found.column("bit").to_numpy()] = True
-    return wanted
-
-
 def _links_within(members: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """Links among the sets of each block; ``members`` has ``block`` and ``node``, ``texts`` a text of each node."""
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,11 +302,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
 
     signed = stored(docs.select("doc_id", row_key(), "text").mapInArrow(
         sign, f"doc_id {id_type}, row_key long, n_shingles long, node long"), "set_signatures")
-    shared = stored(part_keys(docs, percent, words).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                    .where("low < high"), "shared_parts")
-    # Most parts belong to one set only; those are left out before the keys are shuffled again.
-    keys = part_keys(docs, percent, words, key_filter(shared)).join(shared.select("key", "low"), "key")
-    keys = stored(keys.distinct(), "set_parts")
+    keys = stored(shared_parts(docs, percent, words), "set_parts")
     meet = keys.where("node <> low").select("node", "low").distinct()
     block = connected_components(meet).select("node", F.col("component").alias("block"))
     row_of = signed.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"))
