@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradewell.llm.embeddings import link_embeddings
 from tradewell.llm.graph import connected_components
 from tradewell.llm.jaccard import agreement_keys, join_similar, keep_one_each
+from tradewell.llm.tables import mark_possible
 from tradewell.llm.repeats import remove_repeats, repeated_passages
 
 DOCS = "doc_id long, text string, kept string, component long"
@@ -168,6 +169,14 @@ def test_empty_tables(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_possible_keys_hold_all_that_are_listed(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("row_key"), "id")
+    listed = rows.where("id % 100 = 0").select("row_key")
+    marked = mark_possible(rows, listed).where("possible").select("id").collect()
+    assert {r.id for r in marked} >= set(range(0, 20_000, 100)) and len(marked) < 300
+    assert mark_possible(rows, listed.limit(0)).where("possible").isEmpty()
+
+
 @pytest.mark.parametrize("percent, size", [(80, 30), (80, 300), (80, 3000), (90, 500), (90, 9000)])
 def test_similar_sets_share_a_part(percent, size):
     """Pairs that are only just similar, made up for the test, at sizes with many and with few parts."""
@@ -175,7 +184,7 @@ def test_similar_sets_share_a_part(percent, size):
     missed = 0
     for _ in range(60):
         own = size * (100 - percent) // (100 + percent)  # n-grams of each set alone
-        tokens = rng.integers(0, 1 << 63, size + own, dtype=np.uint64)
+        tokens = rng.integers(0, (1 << 64) - 1, size + own, dtype=np.uint64)
         pair = [np.sort(tokens[:size]), np.sort(tokens[own:])]
         row, key = agreement_keys(np.concatenate(pair), np.array([0, size, 2 * size]), percent)
         missed += not np.isin(key[row == 0], key[row == 1]).any()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewell.llm.graph import connected_components
-from tradewell.llm.tables import row_key, stored
+from tradewell.llm.tables import mark_possible, row_key, stored
 from tradewell.llm.textblocks import LOWER, PrefixHash, blocks, find_words, mix
 
 PERCENT = 80
@@ -307,7 +307,8 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
     block = connected_components(meet).select("node", F.col("component").alias("block"))
     row_of = signed.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"))
     members = stored(block.join(row_of, "node"), "set_blocks")
-    texts = stored(docs.select(row_key(), "text").join(members.select("node", "row_key"), "row_key").select("node", "text"), "set_texts")
+    few = mark_possible(docs.select(row_key(), "text"), members).where("possible")
+    texts = stored(few.join(members.select("node", "row_key"), "row_key").select("node", "text"), "set_texts")
     sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > block_sets)
     large = stored(members.join(sizes, "block").select("block", "node", "sets"), "large_blocks")
     links = _links_within(members.select("block", "node").join(large.select("block").distinct(), "block", "left_anti"), texts, percent, words)
@@ -327,9 +328,12 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
 def keep_one_each(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """Those rows of ``docs`` that stand for their component: the smallest id, of repeated rows one."""
     joined = join_similar(docs, percent, words)
-    first = joined.where(F.col("row_key") == F.col("first_key")).select("row_key").distinct()
-    whole = docs.select(row_key(), F.struct("*").alias("doc")).join(first, "row_key", "left_semi")
-    return whole.dropDuplicates(["row_key"]).select("doc.*")
+    repeated = joined.groupBy("row_key").agg(F.count(F.lit(1)).alias("rows"), F.max("first_key").alias("first_key"))
+    judged = stored(repeated.where((F.col("rows") > 1) | (F.col("row_key") != F.col("first_key"))), "copies")
+    marked = mark_possible(docs.select(row_key(), F.struct("*").alias("doc")), judged)
+    # Most rows are no copies of anything and stay where they are.
+    some = marked.where("possible").join(judged.where(F.col("row_key") != F.col("first_key")), "row_key", "left_anti")
+    return marked.where("not possible").select("doc.*").union(some.dropDuplicates(["row_key"]).select("doc.*"))
 
 
 def near_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:

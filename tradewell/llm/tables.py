@@ -34,6 +34,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+PLACES = 1 << 25
+
+
+def mark_possible(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``possible``: false only where ``row_key`` is not among those of ``keys``.
+
+    The keys' hashes are marked in a bitmap of 4 MB, whatever their number, which is broadcast,
+    so rows that a join would drop needn't be shuffled for it.
+    """
+    place = F.pmod(F.col("row_key"), F.lit(PLACES))
+    marks = keys.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit")).groupBy("_bucket").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits"))
+    placed = df.withColumn("_bucket", F.bitmap_bucket_number(place)).withColumn("_bit", F.bitmap_bit_position(place))
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("long")
+    hit = F.getbit(byte, F.expr("cast(_bit % 8 as int)")) == 1
+    return placed.join(F.broadcast(marks), "_bucket", "left").withColumn("possible", F.coalesce(hit, F.lit(False))).drop("_bucket", "_bit", "_bits")
+
+
 def with_positions(df: DataFrame, keys: list[str], order: Column, position: str, spread: int = 64) -> DataFrame:
     """Number the rows of each key 0, 1, 2, ... without bringing a key's rows together.
 
