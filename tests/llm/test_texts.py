@@ -104,6 +104,18 @@ def test_exact_copies_and_later_batches(spark):
     assert index.rows().count() == 6
 
 
+def test_a_batch_run_again_keeps_the_same_documents(spark):
+    index = exact_dedup.DigestIndex(spark, scratch_path(spark, "index"), buckets=4)
+    batch = spark.createDataFrame([(i, t, "x", 0) for i, t in [(5, "a b"), (5, "a b"), (6, "a  b"), (7, "c"), (None, "d")]], DOCS)
+    first = sorted(exact_dedup.deduplicate(batch, index).collect(), key=repr)
+    assert [r.doc_id for r in first if r.kept] == [5, 7, None]
+    assert sorted(exact_dedup.deduplicate(batch, index).collect(), key=repr) == first
+    wider = batch.union(spark.createDataFrame([(1, "a b", "x", 0)], DOCS))
+    again = exact_dedup.deduplicate(wider, index).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0) for r in again if r.kept) == [(0, 0), (5, 5), (7, 7)]
+    assert index.rows().count() == 3
+
+
 def test_shards_are_even_and_gapless(docs):
     got = sharding.assign_shards(docs, shards=7, virtual_nodes=8).collect()
     slots = defaultdict(list)
@@ -114,6 +126,8 @@ def test_shards_are_even_and_gapless(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter(
         (i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, *_ in odd_texts())
+    moved = sharding.assign_shards(docs.repartition(5, "text"), shards=7, virtual_nodes=8).collect()
+    assert Counter(moved) == Counter(got)
 
 
 def test_full_shards_pass_documents_clockwise():

@@ -55,8 +55,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None, payload: bool
 
     Texts are equal when they agree after each run of white space is replaced by one blank;
     NULL counts as empty.  The row with the smallest ``doc_id`` stays (NULL ids last; of
-    repeated rows, one).  Texts that ``index`` already holds stay with its document, and no
-    row of the batch is kept for them.  Returns one row per input row: ``doc_id``,
+    repeated rows, one).  A text that ``index`` already holds stays with its document, which
+    is kept if the batch holds it: a batch that is run again, say after a failure, keeps the
+    same rows.  Rows without an id can't be told from those of earlier batches, so a text
+    known only from such rows is kept once a batch.  Returns one row per input row: ``doc_id``,
     ``keep_id``, ``group_size`` (rows of this batch), ``kept``, ``text_sha256``; with
     ``payload`` the input's columns under their own names in a struct ``doc`` as well.
     An empty table gives no rows.  Other columns are ignored, whatever their names.
@@ -73,16 +75,21 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None, payload: bool
     groups = batch.groupBy("digest").agg(
         F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), F.col("row"))).alias("first"),
         F.count(F.lit(1)).alias("group_size"))
-    known = index.rows().select("digest", F.lit(True).alias("known"))
+    known = index.rows().select("digest", F.struct("keep_id").alias("known"))
     groups = stored(groups.join(known, "digest", "left")
                     .select("digest", "group_size", F.col("first.row").alias("first_row"),
-                            F.col("first.id").alias("keep_id"), F.col("known").isNotNull().alias("known")), "digest_groups")
-    index.add(groups.select("digest", "keep_id"))
-    verdicts = groups.drop("keep_id").join(index.rows(), "digest")
-    out = batch.join(verdicts, "digest").select(
-        "doc_id", "keep_id", "group_size", (~F.col("known") & (F.col("row") == F.col("first_row"))).alias("kept"),
+                            F.col("first.id").alias("first_id"), "known"), "digest_groups")
+    index.add(groups.select("digest", F.col("first_id").alias("keep_id")))
+    # The document of a known text may stand in this batch behind a smaller id.
+    leads = F.col("known").isNull() | F.col("known.keep_id").eqNullSafe(F.col("first_id"))
+    behind = (batch.join(groups.where(~leads).select("digest", F.col("known.keep_id").alias("doc_id")), ["digest", "doc_id"])
+              .groupBy("digest").agg(F.min("row").alias("later_row")))
+    verdicts = groups.join(behind, "digest", "left").select(
+        "digest", "group_size", F.when(F.col("known").isNull(), F.col("first_id")).otherwise(F.col("known.keep_id")).alias("keep_id"),
+        F.when(leads, F.col("first_row")).otherwise(F.col("later_row")).alias("kept_row"))
+    return batch.join(verdicts, "digest").select(
+        "doc_id", "keep_id", "group_size", F.col("row").eqNullSafe(F.col("kept_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), *(["doc"] if payload else []))
-    return out
 
 
 def exact_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16; a NULL text has none),
     ``text_crc32``, ``shard``, ``slot`` (0, 1, ... within the shard) and ``home_shard``, the
     one a document would have without the bound.  Rows with a NULL or repeated ``doc_id``
-    are dealt like any other; an empty table gives no rows; other columns are ignored.
+    are dealt like any other; an empty table gives no rows; other columns are ignored.  The
+    same rows get the same shards however they are split into files.
     """
     spark = docs.sparkSession
     nodes = ring(shards, virtual_nodes)
@@ -75,8 +76,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
                          F.crc32(text.cast("binary")).alias("text_crc32"))
     narrow = narrow.withColumn("sector", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text_crc32"),
                                                 F.lit(SECTORS)))
-    placed = stored(narrow.join(F.broadcast(arcs), "sector").drop("sector")
-                    .withColumn("row", F.monotonically_increasing_id()), "ring_arcs")
+    placed = stored(narrow.join(F.broadcast(arcs), "sector").drop("sector"), "ring_arcs")
     counts = [0] * len(nodes)
     for r in placed.groupBy("arc").count().collect():  # a row per virtual node
         counts[r["arc"]] = r["count"]
@@ -84,7 +84,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
     capacity = [total // shards + (shard < total % shards) for shard in range(shards)]
     intervals = literal_table(spark, plan_overflow(counts, owners, capacity),
                               ["arc", "low", "high", "shard", "first_slot", "home_shard"])
-    at = with_positions(placed, ["arc"], F.col("row"), "position")
+    # By content, so that a document's place doesn't depend on how the rows lie in files.
+    order = F.struct(F.xxhash64("doc_id", "text_crc32"), "doc_id", "text_crc32", "size")
+    at = with_positions(placed, ["arc"], order, "position")
     by_arc = intervals.groupBy("arc").agg(F.collect_list(F.struct("low", "high", "shard", "first_slot", "home_shard"))
                                           .alias("parts"))
     hit = F.filter("parts", lambda p: (F.col("position") >= p["low"]) & (F.col("position") < p["high"]))[0]
