@@ -8,13 +8,17 @@ import pytest
 
 from tests.compare import diff, norm_rows, run_sql
 from tests.conftest import data_root
-from tradewell.plans import attribution, audits, catalog, facts, events, fees, geo, operations, orders, parcels, payments, rates, reports, tracking
+from tradewell.plans import (arrivals, attribution, audits, catalog, events, facts, fees, geo, history, journeys, operations, orders, parcels,
+                             payments, rates, reports, tracking)
 
 SQL_DIR = Path(tracking.__file__).parent / "sql"
 
 JOBS = {
     "attribute_orders_to_campaigns": lambda spark, src_dir: attribution.attribute_orders_to_campaigns(spark, src_dir).drop("tot_gmv"),
     "reconcile_order_payments": audits.reconcile_order_payments,
+    "funnel_by_campaign": journeys.funnel_by_campaign,
+    "build_order_line_history": history.build_order_line_history,
+    "estimate_arrivals": arrivals.estimate_arrivals,
     "audit_references": audits.audit_references,
     "fulfilment_stage_times": audits.fulfilment_stage_times,
     "tax_status": facts.tax_status,

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from tradewell.plans import attribution, catalog, facts, reports
+from tradewell.plans import attribution, catalog, facts, managers, reports
 from tradewell.sources.sinks import read_partitioned
 
 DAY = "20260703"
@@ -124,3 +124,9 @@ def test_pool_leaves_out_and_overrides(spark, small_dir):
     one = got[ids[-1]]
     assert (one.item_nm, one.min_price, one.max_price, one.is_curated, one.qty_180d) == ("Chosen", None, None, 1, plain[ids[-1]].qty_180d)
     assert all(got[i] == plain[i] for i in got if i != ids[-1])
+
+
+def test_managers_sales_count_linked_lines_once(spark, shop):
+    """Drop-ship lines 101, 110 and 111 and the unlinked native line count; the others are abnormal or linked."""
+    got = managers.report_manager_results(spark, shop, DAY).collect()
+    assert sorted(tuple(r) for r in got) == [("202607", -1, 1, 1, D(21), D(0), 0), ("202607", 77, 1, 1, D(0), D(490), 0)]

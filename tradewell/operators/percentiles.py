@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, shares: dict[str, float], width: int) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, shares: dict[str, float], width: int,
+                      between: bool = True) -> DataFrame:
     """Percentiles of a whole-number column by linear interpolation between neighbours in order.
 
+    Without ``between`` share p of n values is the ceil(p * n)-th smallest itself.
+
     ``shares`` names the result columns and their shares, such as ``{"p90": 0.9}``.  Values are
     counted in steps of ``width`` first; only values in the steps that hold a wanted place are
     then counted singly.  No group is brought together or sorted as a whole.  NULLs are left out.
@@ -21,6 +26,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, shares: dict[s
     steps = steps.withColumn("_before", F.coalesce(F.sum("_n").over(earlier("_step")), F.lit(0))).withColumn("_last", F.sum("_n").over(whole) - 1)
     places = []
     for name, share in shares.items():
+        if not between:
+            nth = F.ceil((F.col("_last") + 1) * F.lit(Decimal(str(share))))
+            places.append(F.struct(F.lit(name).alias("name"), (nth - 1).cast("long").alias("place"), F.lit(1.0).alias("weight")))
+            continue
         at = F.col("_last") * F.lit(float(share))
         part = at - F.floor(at)
         places += [F.struct(F.lit(name).alias("name"), F.floor(at).alias("place"), (1 - part).alias("weight")),
