@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Window
@@ -22,7 +23,7 @@ from tradewell.plans.catalog import category_dim_from
 from tradewell.plans.fees import with_physical_shares
 from tradewell.plans.geo import distinct_ips, fill_location, parse_location, resolve_country
 from tradewell.plans.rates import exch_rate_dim_from
-from tradewell.plans.tracking import sequence_events
+from tradewell.plans.tracking import join_events_to_parcels, sequence_events
 from tradewell.sources.sinks import overwrite_partition, read_partitioned
 
 D = Decimal
@@ -269,3 +270,21 @@ def test_empty_day_overwrite_leaves_other_days(spark):
     assert overwrite_partition(df.limit(0), table, "20260102") == 0
     days = {r["ds"]: 0 for r in read_partitioned(spark, table).collect()}
     assert list(days) == ["20260101"]
+
+
+def test_events_of_one_waybill_are_joined_in_several_tasks(spark):
+    events = spark.range(2000).selectExpr("'P' express_no", "'here' position", "string(id) description", "'2024-01-01 10:00:00' change_time",
+                                          "timestamp_ntz'2024-01-02 00:00:00' create_time", "'20240102' ds", "'a' feed")
+    parcel = spark.range(2).selectExpr("'P' trk_no", "id pkg_no", "id update_time", "id create_time", "'x' exprs_nm", "'y' line_nm",
+                                       "'z' rcv_cntry", "id pkg_status")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = join_events_to_parcels(events, parcel).select("description", "pkg_status", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(int(r["description"]) for r in rows) == list(range(2000)) and {r["pkg_status"] for r in rows} == {1}
+    assert max(Counter(r["task"] for r in rows).values()) < 1500

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradewell.functions.codes import decode, PARCEL_STATUS, UNKNOWN, size_class
 from tradewell.functions.text import is_blank, mask_pii
 from tradewell.functions.times import elapsed, format_time, parse_event_time
+from tradewell.operators.joins import enrich_spread
 from tradewell.operators.sequence import sequence_per_key
 from tradewell.plans.inputs import Sources
 from tradewell.plans.publish import publish_table
@@ -42,12 +43,12 @@ def newest_parcel_per_waybill(parcel: DataFrame) -> DataFrame:
 def join_events_to_parcels(events: DataFrame, parcel: DataFrame) -> DataFrame:
     """Inner join of events to their waybill's newest parcel, exact key match.
 
-    Spark's adaptive skew handling splits waybills with very many events.
+    The events of a waybill that has very many are dealt over several tasks.
     """
     parcels = newest_parcel_per_waybill(parcel).select(
-        F.col("trk_no").alias("express_no"), *PARCEL_ATTRS, "pkg_status")
-    joined = events.where(F.col("express_no").isNotNull()).join(parcels, "express_no")
-    return joined.select(*JOINED_COLUMNS)
+        F.col("trk_no").alias("express_no"), *PARCEL_ATTRS, "pkg_status", F.lit(True).alias("_parcel"))
+    joined = enrich_spread(events.where(F.col("express_no").isNotNull()), parcels, "express_no")
+    return joined.where("_parcel").select(*JOINED_COLUMNS)
 
 
 def dedupe_events(joined: DataFrame) -> DataFrame:
