@@ -24,7 +24,11 @@ from tradewell.llm.tables import stored
 
 COSINE = 0.95
 CELL_VECTORS = 4096
+ENOUGH_CELLS = 32  # further vectors make cells larger, as each visits most cells if they are spread evenly,
+MOST_CELL_VECTORS = 32_768  # up to this size
 MOST_CENTERS = 1024
+SENT_ROWS = 16_384  # visits handed on at once
+TILE = 1 << 20  # cosines computed at once
 LEAF_VECTORS = 64
 SLACK = 1e-9  # for rounding in bounds; the comparison itself has none
 
@@ -64,8 +68,11 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray, center: np.ndarray | None
 
 def link_trees(a: np.ndarray, tree_a: Node, b: np.ndarray, tree_b: Node, weight_b: np.ndarray, cosine: float
                ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Weight of the vectors of ``b`` linked to each of ``a``, and links that connect what all links do."""
-    reach, count, links = np.sqrt(2 - 2 * cosine), np.zeros(len(a), np.int64), []
+    """Weight of the vectors of ``b`` linked to each of ``a``, and links that connect what all links do.
+
+    In the links, positions in ``b`` follow those in ``a``.
+    """
+    reach, count, links, held = np.sqrt(2 - 2 * cosine), np.zeros(len(a), np.int64), [], 0
     waiting = [(tree_a, tree_b)]
     while waiting:
         x, y = waiting.pop()
@@ -74,18 +81,26 @@ def link_trees(a: np.ndarray, tree_a: Node, b: np.ndarray, tree_b: Node, weight_
             continue
         if apart + x.radius + y.radius < reach - 1e-6:
             count[x.rows] += weight_b[y.rows].sum()
-            links.append((x.rows, np.full(len(x.rows), y.rows[0])))
-            links.append((np.full(len(y.rows), x.rows[0]), y.rows))
+            links.append((x.rows, np.full(len(x.rows), len(a) + y.rows[0])))
+            links.append((np.full(len(y.rows), x.rows[0]), len(a) + y.rows))
+            held += len(x.rows) + len(y.rows)
         elif x.parts and (x.radius >= y.radius or not y.parts):
             waiting += [(part, y) for part in x.parts]
         elif y.parts:
             waiting += [(x, part) for part in y.parts]
         else:
-            near = a[x.rows] @ b[y.rows].T >= cosine
-            i, j = np.nonzero(near)
-            if len(i):
-                count[x.rows] += near @ weight_b[y.rows]
-                links.append((x.rows[i], y.rows[j]))
+            others, step = b[y.rows].T, max(1, TILE // len(y.rows))
+            for first in range(0, len(x.rows), step):
+                rows = x.rows[first:first + step]
+                near = a[rows] @ others >= cosine
+                i, j = np.nonzero(near)
+                if len(i):
+                    count[rows] += near @ weight_b[y.rows]
+                    links.append((rows[i], len(a) + y.rows[j]))
+                    held += len(i)
+                if held > 2 * TILE:
+                    links = [contract(*(np.concatenate([x[k] for x in links]) for k in (0, 1)))]
+                    held = 0
     return count, links
 
 
@@ -135,31 +150,34 @@ def link_embeddings(embeddings: DataFrame, cosine: float = COSINE, cell_vectors:
         F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _link_width(distinct: DataFrame, count: int, cosine: float, cell_vectors: int) -> DataFrame:
-    """Link counts (``a``, NULL, ``n_links`` with itself) and connecting links (``a``, ``b``, 0) of vectors of one length."""
-    cells = min(MOST_CENTERS, -(-count // cell_vectors))
-    centers = _matrix(distinct.orderBy("node").limit(cells).select("vector").toArrow().column(0).combine_chunks())
+def send_to_cells(batches: Iterator[pa.RecordBatch], centers: np.ndarray, cosine: float) -> Iterator[pa.RecordBatch]:
+    """Send each vector to its own cell and, as a visitor, to those it may have links in.
+
+    A batch that leaves has ``SENT_ROWS`` rows at most, or one for each center if there are more.
+    """
     reach = np.sqrt(2 - 2 * cosine)
     gaps = np.sqrt(np.maximum(2 - 2 * centers @ centers.T, 0))
+    step = max(1, SENT_ROWS // len(centers))
+    for batch in (whole.slice(first, step) for whole in batches for first in range(0, whole.num_rows, step)):
+        squares = 2 - 2 * _matrix(batch.column("vector")) @ centers.T
+        home = squares.argmin(axis=1)
+        beyond = squares - squares[np.arange(len(home)), home][:, None]  # to the plane between two centers
+        row, cell = np.nonzero(beyond <= 2 * gaps[home] * (reach + SLACK) + SLACK)
+        at_home = cell == home[row]
+        taken = batch.take(pa.array(row))
+        yield pa.record_batch({"cell": cell.astype(np.int32), "visits": ~at_home, "node": taken.column("node"),
+                               "weight": taken.column("weight"), "vector": taken.column("vector")})
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each vector to its own cell and, as a visitor, to those it may have links in."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            squares = 2 - 2 * _matrix(batch.column("vector")) @ centers.T
-            home = squares.argmin(axis=1)
-            beyond = squares - squares[np.arange(len(home)), home][:, None]  # to the plane between two centers
-            row, cell = np.nonzero(beyond <= 2 * gaps[home] * (reach + SLACK) + SLACK)
-            at_home = cell == home[row]
-            taken = batch.take(pa.array(row))
-            yield pa.record_batch({"cell": cell.astype(np.int32), "visits": ~at_home, "node": taken.column("node"),
-                                   "weight": taken.column("weight"), "vector": taken.column("vector")})
 
+def _link_width(distinct: DataFrame, count: int, cosine: float, cell_vectors: int) -> DataFrame:
+    """Link counts (``a``, NULL, ``n_links`` with itself) and connecting links (``a``, ``b``, 0) of vectors of one length."""
+    room = max(cell_vectors, min(-(-count // ENOUGH_CELLS), MOST_CELL_VECTORS))
+    cells = min(MOST_CENTERS, -(-count // room))
+    centers = _matrix(distinct.orderBy("node").limit(cells).select("vector").toArrow().column(0).combine_chunks())
     dealt = distinct.select("node", "weight", "vector").mapInArrow(
-        deal, "cell int, visits boolean, node long, weight long, vector array<double>")
+        lambda batches: send_to_cells(batches, centers, cosine), "cell int, visits boolean, node long, weight long, vector array<double>")
     dealt = stored(dealt, "vector_cells")
-    sizes = dealt.where("not visits").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / cell_vectors).cast("int").alias("lots"))
+    sizes = dealt.where("not visits").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / room).cast("int").alias("lots"))
     dealt = dealt.join(F.broadcast(sizes), "cell")  # a row per center
     own = F.pmod(F.hash("node"), F.col("lots"))
     residents = dealt.where("not visits").select("cell", own.alias("lot"), F.lit(0).alias("part"), "node", "weight", "vector")
@@ -181,8 +199,8 @@ def _link_width(distinct: DataFrame, count: int, cosine: float, cell_vectors: in
             some = np.flatnonzero(linked)
             yield pa.record_batch({"a": nodes[some], "b": pa.nulls(len(some), pa.int64()), "n_links": linked[some]})
             if links:
-                a, b = (np.concatenate([x[k] for x in links]) for k in (0, 1))
-                node, root = contract(nodes[a], other[b])
+                every = np.concatenate([nodes, other])
+                node, root = contract(*(every[np.concatenate([x[k] for x in links])] for k in (0, 1)))
                 apart = node != root
                 yield pa.record_batch({"a": node[apart], "b": root[apart], "n_links": np.zeros(apart.sum(), np.int64)})
 
