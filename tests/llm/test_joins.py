@@ -7,12 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tradewell.llm.embeddings import link_embeddings
+from tradewell.llm.embeddings import SENT_ROWS, link_embeddings, send_to_cells
 from tradewell.llm.graph import connected_components
-from tradewell.llm.jaccard import agreement_keys, join_similar, keep_one_each
+from tradewell.llm.jaccard import agreement_keys, bitmaps, join_similar, keep_one_each, possible_links
 from tradewell.llm.tables import mark_possible
 from tradewell.llm.repeats import remove_repeats, repeated_passages
 
@@ -189,3 +190,23 @@ def test_similar_sets_share_a_part(percent, size):
         row, key = agreement_keys(np.concatenate(pair), np.array([0, size, 2 * size]), percent)
         missed += not np.isin(key[row == 0], key[row == 1]).any()
     assert missed == 0
+
+
+def test_vectors_that_visit_many_cells_are_sent_in_small_batches():
+    rng = np.random.default_rng(3)
+    vectors, centers = rng.normal(size=(2000, 64)), rng.normal(size=(100, 64))
+    centers /= np.linalg.norm(centers, axis=1, keepdims=True)
+    batch = pa.record_batch({"node": np.arange(2000), "weight": np.ones(2000, np.int64), "vector": pa.array(list(vectors))})
+    sent = list(send_to_cells(iter([batch]), centers, 0.95))
+    assert max(b.num_rows for b in sent) <= SENT_ROWS < sum(b.num_rows for b in sent)
+    assert sorted(n for b in sent for n, v in zip(b["node"].to_pylist(), b["visits"].to_pylist()) if not v) == list(range(2000))
+
+
+@pytest.mark.parametrize("count", [6, 60])
+def test_a_common_part_brings_only_possibly_similar_sets_together(count):
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 1 << 63, 200, dtype=np.uint64) for _ in range(count)]
+    sets.append(np.concatenate([sets[2][:190], sets[0][:10]]))
+    offsets = np.arange(len(sets) + 1) * 200
+    a, b = possible_links(np.zeros(len(sets), np.int64), bitmaps(np.concatenate(sets), offsets), np.full(len(sets), 200), 80)
+    assert [sorted(pair) for pair in zip(a.tolist(), b.tolist())] == [[2, count]]

@@ -4,7 +4,8 @@ Two sets as similar as asked for differ in few n-grams.  If n-grams are dealt in
 random, the sets agree in a whole part: surely if there are more parts than differences, and
 for larger sets all but surely (a chance in 10^13 to miss a pair, as with hashes that collide)
 with far fewer and larger parts.  So sets that share no part needn't meet.
-Sets that do, directly or through others, form a block.  Within a block they are leaves of
+Sets that do and whose sizes and token bitmaps allow them to be similar form a block, directly
+or through others.  Within a block they are leaves of
 a signature tree: each node holds the combined token bitmaps and the range of sizes of the
 sets below it, and a dual traversal skips pairs of nodes whose largest possible overlap is
 too small, or whose sets are connected already.  What remains is compared exactly.
@@ -32,6 +33,8 @@ LEAF_SETS = 16
 SIGNATURE_WORDS = 16  # 64-bit words of a bitmap
 SIZE_STEP = 1.5
 SEEN_SETS = 200_000
+SMALL_GROUP = 16
+LARGEST_GROUP = 32_768  # sets of one part that are compared by bitmaps
 AGREEING_PARTS = 30  # expected for similar sets; the chance of none is below exp(-30)
 
 
@@ -132,16 +135,59 @@ def agreement_keys(tokens: np.ndarray, offsets: np.ndarray, percent: int) -> tup
     return np.concatenate(found_rows), np.concatenate(found_keys)
 
 
+def bitmaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of ``SIGNATURE_WORDS`` words for each set, with a bit for each of its n-grams."""
+    bits = np.zeros((len(offsets) - 1, SIGNATURE_WORDS), np.uint64)
+    place = (tokens >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS)
+    np.bitwise_or.at(bits, (np.repeat(np.arange(len(bits)), np.diff(offsets)), place.astype(np.int64)),
+                     np.uint64(1) << (tokens & np.uint64(63)))
+    return bits
+
+
+def may_be_similar(bits_a: np.ndarray, size_a: np.ndarray, bits_b: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """False only for sets that differ in too many n-grams, going by their bitmaps and sizes."""
+    apart = np.maximum(np.bitwise_count(bits_a ^ bits_b).sum(-1, dtype=np.int64), np.abs(size_a - size_b))
+    return (100 + percent) * apart <= (100 - percent) * (size_a + size_b)
+
+
+def possible_links(key: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions that connect all sets which have a key in common and may be similar.
+
+    Equal keys stand together.  The sets of a key that more than ``LARGEST_GROUP`` have are all connected.
+    """
+    edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+    count = np.diff(edge)
+    small = np.repeat(count <= SMALL_GROUP, count)
+    found = []
+    for shift in range(1, min(SMALL_GROUP, len(key))):
+        a = np.flatnonzero(small[:-shift] & (key[:-shift] == key[shift:]))
+        near = may_be_similar(bits[a], sizes[a], bits[a + shift], sizes[a + shift], percent)
+        found.append((a[near], a[near] + shift))
+    for k in np.flatnonzero(count > SMALL_GROUP).tolist():
+        left = np.arange(edge[k], edge[k + 1])
+        if len(left) > LARGEST_GROUP:
+            found.append((np.full(len(left) - 1, left[0]), left[1:]))
+            continue
+        reached: list[int] = []
+        while len(left):
+            if not reached:
+                reached, left = [int(left[0])], left[1:]
+            at = reached.pop()
+            near = may_be_similar(bits[at], sizes[at], bits[left], sizes[left], percent)
+            if near.any():
+                found.append((np.full(near.sum(), at), left[near]))
+                reached += left[near].tolist()
+                left = left[~near]
+    return (np.concatenate([x[k] for x in found]) if found else np.empty(0, np.int64) for k in (0, 1))
+
+
 class SignatureTree:
     """Sets in the order of their smallest n-grams, under a binary tree of combined bitmaps."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        self.bits = np.zeros((len(sets), SIGNATURE_WORDS), np.uint64)
-        row, token = np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets)
-        place = (token >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS)
-        np.bitwise_or.at(self.bits, (row, place.astype(np.int64)), np.uint64(1) << (token & np.uint64(63)))
+        self.bits = bitmaps(np.concatenate(sets), np.concatenate(([0], np.cumsum(self.sizes))))
         self._nodes: dict[tuple[int, int], tuple] = {}
 
     def node(self, first: int, end: int) -> tuple:
@@ -197,7 +243,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def shared_parts(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """``key``, ``node`` and ``low`` of every part that different sets have: the set and the smallest set of the part.
+    """``key`` and ``node`` of every part that different sets have.
 
     The parts are shuffled once.  A task sends those of equal sets once, so copies don't crowd a key.
     """
@@ -220,7 +266,45 @@ def shared_parts(docs: DataFrame, percent: int, words: int) -> DataFrame:
     same = Window.partitionBy("key")
     dealt = docs.select("text").mapInArrow(deal, "node long, key long")
     return (dealt.select("key", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
-            .where("low < high").dropDuplicates(["key", "node"]).select("key", "node", "low"))
+            .where("low < high").dropDuplicates(["key", "node"]).select("key", "node"))
+
+
+def _possible_meetings(keys: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the sets of each key which may be similar; ``signed`` has ``node``, ``n_shingles`` and ``bits``."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(table: pa.Table) -> pa.RecordBatch:
+            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, SIGNATURE_WORDS)
+            node = table.column("node").to_numpy()
+            a, b = possible_links(table.column("key").to_numpy(), bits, table.column("n_shingles").to_numpy(), percent)
+            low, high = np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
+            pairs = np.unique(np.stack([low, high], 1), axis=0)
+            return pa.record_batch({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+        held: list[pa.RecordBatch] = []
+        crowded = None  # a key with too many sets to hold, and its first set
+        for batch in batches:
+            if crowded and batch.num_rows:
+                same = int(np.searchsorted(batch.column("key").to_numpy(), crowded[0], side="right"))
+                yield pa.record_batch({"a": np.full(same, crowded[1]), "b": batch.column("node").slice(0, same)})
+                batch = batch.slice(same)
+            if not batch.num_rows:
+                continue
+            crowded, key = None, batch.column("key").to_numpy()
+            last = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
+            if last or (held and held[-1].column("key")[-1].as_py() != key[0]):
+                yield linked(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+            if sum(h.num_rows for h in held) > LARGEST_GROUP:
+                crowded = int(key[-1]), held[0].column("node")[0].as_py()
+                yield linked(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield linked(pa.Table.from_batches(held))
+
+    sets = signed.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    return (keys.join(sets, "node").select("key", "node", "n_shingles", "bits")
+            .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long"))
 
 
 def set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -298,13 +382,13 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
             tokens, bounds = shingle_sets(data, offsets, words)
             size = np.diff(bounds)
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"), "n_shingles": size,
-                                   "node": pa.array(set_ids(tokens, bounds), mask=size == 0)})
+                                   "node": pa.array(set_ids(tokens, bounds), mask=size == 0),
+                                   "bits": pa.array([row.tobytes() for row in bitmaps(tokens, bounds)], pa.binary())})
 
     signed = stored(docs.select("doc_id", row_key(), "text").mapInArrow(
-        sign, f"doc_id {id_type}, row_key long, n_shingles long, node long"), "set_signatures")
+        sign, f"doc_id {id_type}, row_key long, n_shingles long, node long, bits binary"), "set_signatures")
     keys = stored(shared_parts(docs, percent, words), "set_parts")
-    meet = keys.where("node <> low").select("node", "low").distinct()
-    block = connected_components(meet).select("node", F.col("component").alias("block"))
+    block = connected_components(_possible_meetings(keys, signed, percent)).select("node", F.col("component").alias("block"))
     row_of = signed.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"))
     members = stored(block.join(row_of, "node"), "set_blocks")
     few = mark_possible(docs.select(row_key(), "text"), members).where("possible")
@@ -313,7 +397,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
     large = stored(members.join(sizes, "block").select("block", "node", "sets"), "large_blocks")
     links = _links_within(members.select("block", "node").join(large.select("block").distinct(), "block", "left_anti"), texts, percent, words)
     if not large.isEmpty():
-        inside = keys.select("key", "node").join(large.select("node"), "node", "left_semi")
+        inside = keys.join(large.select("node"), "node", "left_semi")
         links = links.union(_split_large(large, inside, texts, percent, words, block_sets))
     component = connected_components(links)
     labelled = (signed.join(component, "node", "left")
