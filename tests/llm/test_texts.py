@@ -60,6 +60,16 @@ def test_encoding_when_rows_move_between_readings(docs, expected_ids):
     assert sorted(((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in got), key=repr) == sorted(expected_ids, key=repr)
 
 
+def test_encoding_inside_a_task_holds_little_text():
+    texts = [f"word{k} " * 10_000 for k in range(40)] + [None, ""]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    found, tokenizer = [], Tokenizer.from_file(TOKENIZER)
+    for rows, ids, offsets in bpe.encode_blocks(iter([batch]), bpe.vocabulary(bpe.read_definition())):
+        assert sum(len(t or "") for t in rows.column("text").to_pylist()) <= 1 << 20
+        found += [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])]
+    assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, expected_ids):
     pieces = packing.pack(docs, bpe.read_definition(TOKENIZER), capacity=64).collect()
     expected, sequences = Counter(), defaultdict(list)

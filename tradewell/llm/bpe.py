@@ -33,6 +33,9 @@ from tradewell.llm.textblocks import PrefixHash, blocks, bpe_words
 _WHOLE = r"[\s\S]+"
 LOT_BYTES = 8 << 20
 BUCKETS_PER_PARTITION = 4
+#: What ``encode_blocks`` holds at once: bytes of text (just short of a power of two, the size of prefix hash tables) and encoded words.
+ENCODED_BYTES = (1 << 20) - 2
+KNOWN_WORDS = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -132,18 +135,19 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], vocab: Vocabulary, column:
     something smaller and so can do without the shared word table.
     """
     special = vocab.special.encode()
-    known: dict[bytes, np.ndarray] = {}
-    for rows, data, offsets in blocks(batches, column):
+    known: dict[bytes, bytes] = {}
+    for rows, data, offsets in blocks(batches, column, ENCODED_BYTES):
         _, start, end, index, row = _distinct(data, offsets, special)
         ids = []
-        if len(known) > 500_000:
+        if len(known) > KNOWN_WORDS:
             known.clear()
         for word in _words(data, start, end):
             found = known.get(word)
             if found is None:
-                found = known[word] = _ids_of(vocab, word)
+                found = known[word] = _ids_of(vocab, word).tobytes()
             ids.append(found)
-        yield rows, *spread_ids(ids, index, row, rows.num_rows)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        yield rows, *_spread_flat(np.frombuffer(b"".join(ids), "<u4"), sizes, index, row, rows.num_rows)
 
 
 def _pack(parts: list[bytes]) -> bytes:
