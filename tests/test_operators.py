@@ -288,3 +288,20 @@ def test_events_of_one_waybill_are_joined_in_several_tasks(spark):
             spark.conf.set(k, v)
     assert sorted(int(r["description"]) for r in rows) == list(range(2000)) and {r["pkg_status"] for r in rows} == {1}
     assert max(Counter(r["task"] for r in rows).values()) < 1500
+
+
+def test_events_joined_to_few_parcels_leave_their_split(spark):
+    """All events come from one split, and the parcels are few enough to be broadcast."""
+    events = spark.range(0, 2000, 1, 1).selectExpr("string(id % 200) express_no", "'here' position", "string(id) description",
+                                                   "'2024-01-01 10:00:00' change_time", "timestamp_ntz'2024-01-02 00:00:00' create_time",
+                                                   "'20240102' ds", "'a' feed")
+    parcel = spark.range(200).selectExpr("string(id) trk_no", "id pkg_no", "id update_time", "id create_time", "'x' exprs_nm", "'y' line_nm",
+                                         "'z' rcv_cntry", "id pkg_status")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = join_events_to_parcels(events, parcel).select("express_no", "pkg_status", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(rows) == 2000 and all(int(r["express_no"]) == r["pkg_status"] for r in rows)
+    assert max(Counter(r["task"] for r in rows).values()) < 1000

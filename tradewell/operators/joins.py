@@ -53,7 +53,9 @@ def enrich_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32,
 
     A key that holds more than 1 in ``most_hot`` rows of ``left`` (so there are fewer than that)
     is dealt over ``spread`` parts, and so are its one row of ``right`` and all NULL keys; no
-    task gets a hot key's rows alone.  The result doesn't depend on either number.
+    task gets a hot key's rows alone.  The result doesn't depend on either number.  ``right``
+    isn't broadcast even if it is small: later steps that sort then work on shuffle partitions,
+    not on whole splits of the files of ``left``.
     """
     counts = left.where(F.col(key).isNotNull()).groupBy(key).count().orderBy(F.desc("count"), key).limit(most_hot)
     total = left.count()
@@ -61,7 +63,7 @@ def enrich_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32,
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     parts = F.when(is_hot, F.expr(f"sequence(0L, {spread - 1}L)")).otherwise(F.array(F.lit(0).cast("long")))
     there = right.where(F.col(key).isNotNull()).withColumn("_part", F.explode(parts))
-    return _deal(left, F.col(key).isNull() | is_hot, spread).join(there, [key, "_part"], "left").drop("_part")
+    return _deal(left, F.col(key).isNull() | is_hot, spread).join(there.hint("merge"), [key, "_part"], "left").drop("_part")
 
 
 def _deal(df: DataFrame, dealt: Column, spread: int) -> DataFrame:

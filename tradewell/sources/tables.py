@@ -40,7 +40,8 @@ def read_latest_per(df: DataFrame, group: str | None = None) -> DataFrame:
     """
     if group is None:
         return df.where(F.col("ds") == F.lit(max_value(df, "ds")))
-    newest = [(r[group], r["ds"]) for r in df.groupBy(group).agg(F.max("ds").alias("ds")).collect()]
+    last = F.array_max(F.collect_set("ds"))  # days are few; a plain maximum of texts would sort all rows
+    newest = [(r[group], r["ds"]) for r in df.groupBy(group).agg(last.alias("ds")).collect()]
     chosen = F.lit(False)
     for value, ds in newest:
         chosen = chosen | (F.col(group).eqNullSafe(F.lit(value)) & (F.col("ds") == F.lit(ds)))
