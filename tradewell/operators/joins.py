@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewell.operators.tasks import deal, TASK_ROWS, task_count
 
-def enrich(left: DataFrame, right: DataFrame, key: str, right_key: str, row: str, spread: int = 64) -> DataFrame:
+
+def enrich(left: DataFrame, right: DataFrame, key: str, right_key: str, row: str, spread: int = 64, tasks: int = 0) -> DataFrame:
     """Left join of ``key`` with the unique ``right_key``; rows without a key stay evenly dealt.
 
     A NULL key never matches, yet a shuffle would send all such rows to one task.  Here they are
     dealt by ``row``, a column that tells rows apart.  ``right`` has no column name of ``left``.
+    ``tasks`` is how many tasks the join needs if the session's shuffles have fewer.
     """
     part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(row), F.lit(spread))).otherwise(F.lit(0).cast("long"))
     there = right.withColumn("_there", F.lit(0).cast("long"))
-    dealt = left.withColumn("_part", part)
+    dealt = deal(left.withColumn("_part", part), tasks, key, "_part")
     return dealt.join(there, (dealt[key] == there[right_key]) & (dealt["_part"] == there["_there"]), "left").drop("_part", "_there", right_key)
 
 
@@ -48,22 +51,27 @@ def exclude(df: DataFrame, patterns: DataFrame, columns: list[str]) -> DataFrame
     return kept
 
 
-def enrich_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32, most_hot: int = 64) -> DataFrame:
+def enrich_spread(left: DataFrame, right: DataFrame, key: str, spread: int = 32, most_hot: int = 64,
+                  part: str | None = None) -> DataFrame:
     """Left join on ``key``, which both sides have and which is unique in ``right``.
 
     A key that holds more than 1 in ``most_hot`` rows of ``left`` (so there are fewer than that)
-    is dealt over ``spread`` parts, and so are its one row of ``right`` and all NULL keys; no
-    task gets a hot key's rows alone.  The result doesn't depend on either number.  ``right``
+    is dealt over ``spread`` parts or more, and so are its one row of ``right`` and all NULL keys;
+    no task gets a hot key's rows alone.  The result doesn't depend on either number.  ``right``
     isn't broadcast even if it is small: later steps that sort then work on shuffle partitions,
-    not on whole splits of the files of ``left``.
+    not on whole splits of the files of ``left``.  ``part`` names a column for the number of a
+    row's part; rows of the same key and part are in one task.
     """
     counts = left.where(F.col(key).isNotNull()).groupBy(key).count().orderBy(F.desc("count"), key).limit(most_hot)
     total = left.count()
     hot = [r[0] for r in counts.collect() if r[1] * most_hot > total]
+    spread = max(spread, 4 * total // TASK_ROWS)
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     parts = F.when(is_hot, F.expr(f"sequence(0L, {spread - 1}L)")).otherwise(F.array(F.lit(0).cast("long")))
     there = right.where(F.col(key).isNotNull()).withColumn("_part", F.explode(parts))
-    return _deal(left, F.col(key).isNull() | is_hot, spread).join(there.hint("merge"), [key, "_part"], "left").drop("_part")
+    dealt = deal(_deal(left, F.col(key).isNull() | is_hot, spread), task_count(left.sparkSession, total), key, "_part")
+    joined = dealt.join(there.hint("merge"), [key, "_part"], "left")
+    return joined.withColumnRenamed("_part", part) if part else joined.drop("_part")
 
 
 def _deal(df: DataFrame, dealt: Column, spread: int) -> DataFrame:

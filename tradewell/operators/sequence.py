@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewell.operators.tasks import deal, session_partitions
 from tradewell.session import cut_lineage
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -23,16 +24,19 @@ def sequence_per_key(df: DataFrame, key: str, order: list[Column], seq: str, col
 
     NULL keys form one key.  ``slices`` defaults to the session's shuffle partitions.
     """
-    slices = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or session_partitions(df.sparkSession)
     at = F.monotonically_increasing_id()
     sliced = cut_lineage(df.repartitionByRange(slices, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
                          .withColumn("_at", at).withColumn("_slice", F.shiftright("_at", LOCAL_BITS)))
     here = Window.partitionBy(key, "_slice").orderBy("_at")
-    rows = sliced.withColumn("_n", F.row_number().over(here)).select(
+    rows = deal(sliced, slices, key, "_slice").withColumn("_n", F.row_number().over(here)).select(
         "*", *[F.lag(c).over(here).alias(f"prev_{c}") for c in cols], *[F.lead(c).over(here).alias(f"next_{c}") for c in cols])
 
     values = F.struct(F.lit(1).alias("_one"), *cols)
-    parts = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"), F.min_by(values, "_at").alias("_first"),
+    # A key that goes on from the slice before is the first one of its slice.
+    first = sliced.where(F.col("_at").bitwiseAND((1 << LOCAL_BITS) - 1) == 0).select(F.col(key).alias("_key")).distinct()
+    going_on = sliced.join(F.broadcast(first), F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    parts = going_on.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"), F.min_by(values, "_at").alias("_first"),
                                               F.max_by(values, "_at").alias("_last"))
     across = Window.partitionBy(key).orderBy("_slice")
     cuts = parts.select(

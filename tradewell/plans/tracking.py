@@ -18,6 +18,7 @@ from tradewell.functions.text import is_blank, mask_pii
 from tradewell.functions.times import elapsed, format_time, parse_event_time
 from tradewell.operators.joins import enrich_spread
 from tradewell.operators.sequence import sequence_per_key
+from tradewell.operators.tasks import deal, task_count
 from tradewell.plans.inputs import Sources
 from tradewell.plans.publish import publish_table
 from tradewell.session import cut_lineage
@@ -40,26 +41,30 @@ def newest_parcel_per_waybill(parcel: DataFrame) -> DataFrame:
                         [F.col("update_time").desc(), F.col("create_time").desc(), F.col("pkg_no").desc()])
 
 
-def join_events_to_parcels(events: DataFrame, parcel: DataFrame) -> DataFrame:
+def join_events_to_parcels(events: DataFrame, parcel: DataFrame, part: str | None = None) -> DataFrame:
     """Inner join of events to their waybill's newest parcel, exact key match.
 
-    The events of a waybill that has very many are dealt over several tasks.
+    The events of a waybill that has very many are dealt over several tasks, by parts that a
+    column named ``part`` can tell.
     """
     parcels = newest_parcel_per_waybill(parcel).select(
         F.col("trk_no").alias("express_no"), *PARCEL_ATTRS, "pkg_status", F.lit(True).alias("_parcel"))
-    joined = enrich_spread(events.where(F.col("express_no").isNotNull()), parcels, "express_no")
-    return joined.where("_parcel").select(*JOINED_COLUMNS)
+    joined = enrich_spread(events.where(F.col("express_no").isNotNull()), parcels, "express_no", part=part)
+    return joined.where("_parcel").select(*JOINED_COLUMNS, *([part] if part else []))
 
 
-def dedupe_events(joined: DataFrame) -> DataFrame:
+def dedupe_events(joined: DataFrame, part: str | None = None, tasks: int = 0) -> DataFrame:
     """One row per event identity, NULL equal to NULL: earliest ``create_time``, then feed.
 
-    A partially aggregated ``min`` over a struct, so a hot identity never lands whole
-    in one task.
+    A ``min`` over a struct, taken before and after the shuffle, so a hot identity never lands
+    whole in one task.  For more ``tasks`` than the session's shuffles have, ``joined`` needs the
+    column ``part`` of its join; each part then sends one row per identity.
     """
-    keep = F.min(F.struct("create_time", "feed", *PARCEL_ATTRS, "pkg_status", "ds")).alias("_k")
-    return joined.groupBy(*IDENTITY).agg(keep).select(
-        *IDENTITY, *[F.col(f"_k.{c}").alias(c) for c in ["create_time", "feed", *PARCEL_ATTRS, "pkg_status", "ds"]])
+    values = ["create_time", "feed", *PARCEL_ATTRS, "pkg_status", "ds"]
+    if part:
+        keep = F.min(F.struct(*values)).alias("_k")
+        joined = deal(joined.groupBy(*IDENTITY, part).agg(keep), tasks, *IDENTITY).select(*IDENTITY, "_k.*")
+    return joined.groupBy(*IDENTITY).agg(F.min(F.struct(*values)).alias("_k")).select(*IDENTITY, "_k.*")
 
 
 def sequence_events(clean: DataFrame, slices: int | None = None) -> DataFrame:
@@ -130,9 +135,15 @@ class TrackingChain:
     def joined(self) -> DataFrame:
         return join_events_to_parcels(self.latest, self.src.parcel)
 
+    @cached_property
+    def tasks(self) -> int:
+        """Tasks that a shuffle of all events needs."""
+        return task_count(self.spark, self.latest.count())
+
     @cached_property
     def sequenced(self) -> DataFrame:
-        return cut_lineage(sequence_events(dedupe_events(self.joined)))
+        dealt = join_events_to_parcels(self.latest, self.src.parcel, "_part")
+        return cut_lineage(sequence_events(dedupe_events(dealt, "_part", self.tasks), self.tasks))
 
     @cached_property
     def summary(self) -> DataFrame:
