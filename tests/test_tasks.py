@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import norm_rows
 from tradewell.operators import tasks
-from tradewell.plans import tracking
+from tradewell.plans import facts, tracking
 
 
 def largest_task(df) -> int:
@@ -21,3 +22,12 @@ def test_events_are_dealt_by_their_number(spark, small_dir, monkeypatch):
     assert chain.tasks > 2 * tasks.session_partitions(spark)
     assert largest_task(chain.sequenced) < largest_task(usual.sequenced) / 2
     assert (norm_rows(chain.sequenced.collect()), norm_rows(chain.summary.collect())) == expected
+
+
+@pytest.mark.parametrize("job", [facts.build_parcel_fact])
+def test_more_tasks_give_the_same_rows(spark, small_dir, monkeypatch, job):
+    expected = norm_rows(job(spark, small_dir).collect())
+    monkeypatch.setattr(tasks, "TASK_ROWS", 100)
+    found = job(spark, small_dir)
+    assert norm_rows(found.collect()) == expected
+    assert f", {tracking.TrackingChain(spark, small_dir).tasks})" in found._jdf.queryExecution().toString()

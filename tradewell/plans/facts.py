@@ -10,6 +10,7 @@ from tradewell.functions.keys import valid_key
 from tradewell.functions.numbers import MONEY, converted, parse_volume
 from tradewell.functions.times import from_epoch
 from tradewell.operators.joins import enrich
+from tradewell.operators.tasks import deal, task_count
 from tradewell.plans.fees import FEES, ds_parcel_fees_from, priced_ds_lines_from, priced_lines_from
 from tradewell.plans.geo import current_users, resolve_country
 from tradewell.plans.inputs import Sources, resolve_bizdate
@@ -69,17 +70,19 @@ def build_parcel_fact(spark: SparkSession, src_dir: str) -> DataFrame:
     """Current parcels with fees, sizes, decoded statuses, resolved country, tracking times, the
     waybill's latest valid tracking event, the customs record and what the packed goods are worth."""
     src = Sources(spark, src_dir)
-    customs = customs_records(src.parcel_customs).withColumnRenamed("pkg_no", "_customs")
+    chain = TrackingChain(spark, src_dir)
+    tasks = max(chain.tasks, task_count(spark, src.parcel.count()))
+    # Tables joined by parcel number follow the number of tasks of this one.
+    customs = customs_records(deal(src.parcel_customs, tasks, "pkg_no")).withColumnRenamed("pkg_no", "_customs")
     goods = parcel_goods_value(spark, src_dir).select(F.col("pkg_no").alias("_packed"), "line_cnt", "order_cnt", "qty", "goods_amt")
     parcels = newest_parcels(src.parcel).where(F.col("del_flag") == 0)
     parcels = resolve_country(parcels, "rcv_cntry", "rcv_cntry_cd").drop("_key", "_pri")
-    seq = TrackingChain(spark, src_dir).sequenced
-    latest = seq.groupBy("express_no").agg(
+    latest = chain.sequenced.groupBy("express_no").agg(
         F.max(F.when(F.col("invalid_event_time") == 0, F.struct("event_seq", "event_time", "description"))).alias("_l"),
         F.count(F.lit(1)).alias("trk_node_cnt"))
     latest = latest.select(F.col("express_no").alias("_trk"), F.col("_l.event_time").alias("last_trk_time"),
                            F.col("_l.description").alias("last_trk_desc"), "trk_node_cnt")
-    out = enrich(parcels, latest, "trk_no", "_trk", "pkg_no")
+    out = enrich(parcels, latest, "trk_no", "_trk", "pkg_no", tasks=tasks)
     out = out.join(customs, F.col("pkg_no") == F.col("_customs"), "left").join(goods, F.col("pkg_no") == F.col("_packed"), "left")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
     return out.select(
