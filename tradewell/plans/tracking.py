@@ -211,7 +211,8 @@ def waybill_timeline(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def check_event_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
     """Waybills whose event numbering is not exactly 1..n; empty when correct."""
-    seq = TrackingChain(spark, src_dir).sequenced
+    chain = TrackingChain(spark, src_dir)
+    seq = deal(chain.sequenced, chain.tasks, "express_no", "event_seq")
     agg = seq.groupBy("express_no").agg(
         F.min("event_seq").alias("min_seq"), F.max("event_seq").alias("max_seq"),
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("event_seq").alias("n_distinct_seq"))
