@@ -24,7 +24,7 @@ def test_events_are_dealt_by_their_number(spark, small_dir, monkeypatch):
     assert (norm_rows(chain.sequenced.collect()), norm_rows(chain.summary.collect())) == expected
 
 
-@pytest.mark.parametrize("job", [tracking.check_event_sequences, facts.build_parcel_fact])
+@pytest.mark.parametrize("job", [tracking.waybill_timeline, tracking.check_event_sequences, facts.build_parcel_fact])
 def test_more_tasks_give_the_same_rows(spark, small_dir, monkeypatch, job):
     expected = norm_rows(job(spark, small_dir).collect())
     monkeypatch.setattr(tasks, "TASK_ROWS", 100)

@@ -182,7 +182,7 @@ def waybill_latest_event(spark: SparkSession, src_dir: str) -> DataFrame:
         "node_count")
 
 
-def timeline_from(seq: DataFrame, chunk: int = TIMELINE_CHUNK) -> DataFrame:
+def timeline_from(seq: DataFrame, chunk: int = TIMELINE_CHUNK, tasks: int = 0) -> DataFrame:
     """Readable timeline per waybill, built in bounded chunks of ``chunk`` events.
 
     Events are first joined into texts per (waybill, chunk of consecutive numbers),
@@ -191,7 +191,7 @@ def timeline_from(seq: DataFrame, chunk: int = TIMELINE_CHUNK) -> DataFrame:
     """
     item = F.concat(F.coalesce(format_time(F.col("event_time")), F.lit("")), F.lit(" "),
                     F.coalesce(F.col("description"), F.lit("")))
-    parts = (seq.withColumn("_chunk", F.floor((F.col("event_seq") - 1) / chunk))
+    parts = (deal(seq.withColumn("_chunk", F.floor((F.col("event_seq") - 1) / chunk)), tasks, "express_no", "_chunk")
              .groupBy("express_no", "_chunk")
              .agg(F.sort_array(F.collect_list(F.struct("event_seq", item.alias("t")))).alias("_items"),
                   F.count(F.lit(1)).alias("_n"), F.max("event_time").alias("_last"))
@@ -206,7 +206,8 @@ def timeline_from(seq: DataFrame, chunk: int = TIMELINE_CHUNK) -> DataFrame:
 
 def waybill_timeline(spark: SparkSession, src_dir: str) -> DataFrame:
     """One readable timeline text per waybill listing its events in order."""
-    return timeline_from(TrackingChain(spark, src_dir).sequenced)
+    chain = TrackingChain(spark, src_dir)
+    return timeline_from(chain.sequenced, tasks=chain.tasks)
 
 
 def check_event_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
