@@ -87,7 +87,7 @@ def waybill_conflicts(parcel: DataFrame) -> DataFrame:
     return rows.groupBy("trk_no").agg(*aggs)
 
 
-def summarize(clean: DataFrame, raw: DataFrame, parcel: DataFrame) -> DataFrame:
+def summarize(clean: DataFrame, raw: DataFrame, parcel: DataFrame, tasks: int = 0) -> DataFrame:
     """One row per waybill of the sequenced events."""
     valid = F.col("invalid_event_time") == 0
     agg = clean.groupBy("express_no").agg(
@@ -100,7 +100,8 @@ def summarize(clean: DataFrame, raw: DataFrame, parcel: DataFrame) -> DataFrame:
         F.count_if(is_blank(F.col("description"))).alias("missing_description_count"),
         F.count_if(F.col("invalid_event_time") == 1).alias("missing_event_time_count"))
     raw_n = raw.groupBy("express_no").agg(F.count(F.lit(1)).alias("_raw_n"))
-    conflicts = waybill_conflicts(parcel).select(
+    # Tables joined by the same key follow the number of tasks of this one.
+    conflicts = waybill_conflicts(deal(parcel.where(F.col("trk_no").isNotNull()), tasks, "trk_no")).select(
         F.col("trk_no").alias("express_no"),
         F.when(F.greatest(*[F.col(f"{a}_n") for a in PARCEL_ATTRS]) > 1, 1).otherwise(0).alias("_conflict"))
     out = agg.join(raw_n, "express_no", "left").join(conflicts, "express_no", "left")
@@ -147,7 +148,7 @@ class TrackingChain:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return summarize(self.sequenced, self.joined, self.src.parcel)
+        return summarize(self.sequenced, self.joined, self.src.parcel, self.tasks)
 
 
 def latest_tracking_snapshot(spark: SparkSession, src_dir: str) -> DataFrame:
