@@ -31,3 +31,11 @@ def test_more_tasks_give_the_same_rows(spark, small_dir, monkeypatch, job):
     found = job(spark, small_dir)
     assert norm_rows(found.collect()) == expected
     assert f", {tracking.TrackingChain(spark, small_dir).tasks})" in found._jdf.queryExecution().toString()
+
+
+def test_a_table_for_several_tasks_stays_in_them(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "TASK_ROWS", 1000)
+    usual = tasks.session_partitions(spark)
+    assert [tasks.task_count(spark, n) for n in (1000, 3000, 1000 * usual + 1)] == [0, usual, usual + 1]
+    found = tasks.deal(spark.range(3000), tasks.task_count(spark, 3000), "id").groupBy("id").count()
+    assert largest_task(found) < 1000

@@ -13,7 +13,7 @@ def enrich(left: DataFrame, right: DataFrame, key: str, right_key: str, row: str
 
     A NULL key never matches, yet a shuffle would send all such rows to one task.  Here they are
     dealt by ``row``, a column that tells rows apart.  ``right`` has no column name of ``left``.
-    ``tasks`` is how many tasks the join needs if the session's shuffles have fewer.
+    ``tasks`` is how many tasks the join gets; with 0 Spark chooses.
     """
     part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(row), F.lit(spread))).otherwise(F.lit(0).cast("long"))
     there = right.withColumn("_there", F.lit(0).cast("long"))

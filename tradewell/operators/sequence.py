@@ -19,14 +19,13 @@ LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def sequence_per_key(df: DataFrame, key: str, order: list[Column], seq: str, cols: list[str],
-                     slices: int | None = None) -> DataFrame:
+                     slices: int = 0) -> DataFrame:
     """Add ``seq`` = 1..n per ``key``, and ``prev_<c>`` and ``next_<c>`` of the rows next to it.
 
     NULL keys form one key.  ``slices`` defaults to the session's shuffle partitions.
     """
-    slices = slices or session_partitions(df.sparkSession)
-    at = F.monotonically_increasing_id()
-    sliced = cut_lineage(df.repartitionByRange(slices, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+    at, ranges = F.monotonically_increasing_id(), slices or session_partitions(df.sparkSession)
+    sliced = cut_lineage(df.repartitionByRange(ranges, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
                          .withColumn("_at", at).withColumn("_slice", F.shiftright("_at", LOCAL_BITS)))
     here = Window.partitionBy(key, "_slice").orderBy("_at")
     rows = deal(sliced, slices, key, "_slice").withColumn("_n", F.row_number().over(here)).select(

@@ -57,8 +57,8 @@ def dedupe_events(joined: DataFrame, part: str | None = None, tasks: int = 0) ->
     """One row per event identity, NULL equal to NULL: earliest ``create_time``, then feed.
 
     A ``min`` over a struct, taken before and after the shuffle, so a hot identity never lands
-    whole in one task.  For more ``tasks`` than the session's shuffles have, ``joined`` needs the
-    column ``part`` of its join; each part then sends one row per identity.
+    whole in one task.  For ``tasks`` of its own ``joined`` needs the column ``part`` of its join;
+    each part then sends one row per identity.
     """
     values = ["create_time", "feed", *PARCEL_ATTRS, "pkg_status", "ds"]
     if part:
@@ -67,7 +67,7 @@ def dedupe_events(joined: DataFrame, part: str | None = None, tasks: int = 0) ->
     return joined.groupBy(*IDENTITY).agg(F.min(F.struct(*values)).alias("_k")).select(*IDENTITY, "_k.*")
 
 
-def sequence_events(clean: DataFrame, slices: int | None = None) -> DataFrame:
+def sequence_events(clean: DataFrame, slices: int = 0) -> DataFrame:
     """Number each waybill's events by time and attach neighbours and gaps."""
     timed = clean.withColumn("event_time", parse_event_time(F.col("change_time"))).withColumn(
         "invalid_event_time", F.when(F.col("event_time").isNull(), 1).otherwise(0).cast("long"))
@@ -138,7 +138,7 @@ class TrackingChain:
 
     @cached_property
     def tasks(self) -> int:
-        """Tasks that a shuffle of all events needs."""
+        """Tasks that a shuffle of all events needs; 0 if Spark may choose."""
         return task_count(self.spark, self.latest.count())
 
     @cached_property
