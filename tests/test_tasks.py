@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,8 @@ def test_a_table_for_several_tasks_stays_in_them(spark, monkeypatch):
     assert [tasks.task_count(spark, n) for n in (1000, 3000, 1000 * usual + 1)] == [0, usual, usual + 1]
     found = tasks.deal(spark.range(3000), tasks.task_count(spark, 3000), "id").groupBy("id").count()
     assert largest_task(found) < 1000
+
+
+def test_only_waybills_that_can_be_sampled_are_shuffled(spark, small_dir):
+    plan = tracking.sample_waybills(spark, small_dir)._jdf.queryExecution().toString()
+    assert re.search(r"WindowGroupLimit \[[^\]]*sample_type[^\n]*Partial", plan)

@@ -393,7 +393,8 @@ def sample_from(summary: DataFrame, sequenced: DataFrame, routes: DataFrame) ->
     quota = F.create_map(*[x for lvl, (rcv, snd) in SAMPLE_QUOTAS.items()
                            for x in (F.lit(f"{lvl}|RECEIVED"), F.lit(rcv), F.lit(f"{lvl}|SHIPPED"), F.lit(snd))])
     w = Window.partitionBy(*ROUTE, "sample_type").orderBy("express_no")
-    picked = (cand.withColumn("_rn", F.row_number().over(w))
+    most = max(max(pair) for pair in SAMPLE_QUOTAS.values())  # a plain number lets Spark drop the rest before the shuffle
+    picked = (cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= most)
               .where(F.col("_rn") <= F.try_element_at(quota, F.concat_ws("|", "sample_level", "sample_type")))
               .select("express_no", "sample_level", "sample_type"))
     return sequenced.join(F.broadcast(picked), "express_no", "inner").select(
