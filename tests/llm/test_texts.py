@@ -179,6 +179,16 @@ def test_classifiers_answer_odd_rows(spark, docs):
     assert quality.grade(docs, quality.fit(nothing)).where("kept").count() == len(odd_texts())
 
 
+def test_texts_that_are_passed_on_travel_once(spark, docs):
+    model = quality.fit(spark.createDataFrame([("good text", 1), ("bad text", 0)], "text string, label int"))
+    found = quality.grade(docs, model, payload=True)
+    assert found._jdf.queryExecution().analyzed().child().output().size() == 1
+    graded = ["doc_id", "expected_grade", "top_chance", "kept"]
+    key = lambda row: str(row)
+    assert sorted(found.select(graded).collect(), key=key) == sorted(quality.grade(docs, model).select(graded).collect(), key=key)
+    assert sorted(found.select("doc.*").collect(), key=key) == sorted(docs.collect(), key=key)
+
+
 def test_three_grades_are_ordered(spark):
     words = ["bad", "fair", "good"]
     sample = spark.createDataFrame([(f"{words[k % 3]} {k} text", k % 3) for k in range(300)], "text string, label int")

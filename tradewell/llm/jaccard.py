@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tradewell.llm.graph import connected_components
 from tradewell.llm.tables import mark_possible, row_key, stored
-from tradewell.llm.textblocks import LOWER, PrefixHash, blocks, find_words, mix
+from tradewell.llm.textblocks import LOWER, SMALL_BLOCK_BYTES, PrefixHash, blocks, find_words, mix
 
 PERCENT = 80
 WORDS = 5
@@ -249,7 +249,7 @@ def shared_parts(docs: DataFrame, percent: int, words: int) -> DataFrame:
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for _, data, offsets in blocks(batches):
+        for _, data, offsets in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             tokens, bounds = shingle_sets(data, offsets, words)
             node = set_ids(tokens, bounds)
             fresh = np.zeros(len(node), bool)
@@ -324,7 +324,7 @@ def _links_within(members: DataFrame, texts: DataFrame, percent: int, words: int
                                     "b": pa.array([nodes[j] for _, j in pairs], pa.int64())})
 
         block, held = None, {}
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             tokens, bounds = shingle_sets(data, offsets, words)
             for k, (here, node) in enumerate(zip(rows.column("block").to_pylist(), rows.column("node").to_pylist())):
                 if here != block:
@@ -378,7 +378,7 @@ def join_similar(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, bl
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             tokens, bounds = shingle_sets(data, offsets, words)
             size = np.diff(bounds)
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"), "n_shingles": size,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewell.llm.samples import labelled_sample
-from tradewell.llm.textblocks import LOWER, PrefixHash, blocks, find_words
+from tradewell.llm.textblocks import LOWER, SMALL_BLOCK_BYTES, PrefixHash, blocks, columns_of, find_words
 
 FEATURES = 1 << 16
 SAMPLE_ROWS = 12_000
@@ -79,7 +79,7 @@ def fit(sample: DataFrame) -> QualityModel:
     With fewer than two grades in the sample every text gets the one grade, or 0.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             row, feature, value = features(data, offsets)
             bounds = np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(v)) for v in
@@ -121,7 +121,9 @@ def grade(docs: DataFrame, model: QualityModel, keep_chance: float = KEEP_CHANCE
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.diff(np.array(model.grades, float))
-        for rows, data, offsets in blocks(batches):
+        if payload:
+            batches = columns_of(batches, "doc", ["doc_id", "text"])
+        for rows, data, offsets in blocks(batches, max_bytes=SMALL_BLOCK_BYTES):
             row, feature, value = features(data, offsets)
             place = np.bincount(row, weights=value * model.weights[feature], minlength=rows.num_rows)
             above = _sigmoid(place[:, None] - model.thresholds)
@@ -133,7 +135,7 @@ def grade(docs: DataFrame, model: QualityModel, keep_chance: float = KEEP_CHANCE
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns, schema = ["doc_id", "text"], f"doc_id {id_type}, expected_grade double, top_chance double, kept boolean"
     if payload:
-        columns.append(F.struct("*").alias("doc"))
+        columns = [F.struct("*").alias("doc")]
         schema += f", doc {docs.schema.simpleString()}"
     return docs.select(*columns).mapInArrow(predict, schema)
 
